@@ -1,0 +1,191 @@
+"""Reference SQL (DuckDB dialect) stating what the batch jobs return.
+
+Each constant is an independent formulation of one job over the input
+tables registered as views under their own names (``messages``,
+``tx_windows``, ...), with the session time zone set to UTC.  The tests run
+them in DuckDB and compare the results with the Spark jobs.
+"""
+
+from __future__ import annotations
+
+# Decoding: a body counts only if it is valid UTF-8 text holding one JSON
+# object; each field is kept only when its JSON type and text fit the
+# declared type (integers in 32 bits, finite floats, yyyy-MM-dd dates, ISO
+# date-times with up to six fraction digits and an optional offset).
+_INT = ("CASE WHEN json_type(j, '$.{f}') IN ('BIGINT', 'UBIGINT') "
+        "THEN TRY_CAST(json_extract_string(j, '$.{f}') AS INTEGER) END AS \"{f}\"")
+_FLOAT = ("CASE WHEN json_type(j, '$.{f}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+          "AND NOT isinf(TRY_CAST(json_extract_string(j, '$.{f}') AS FLOAT)) "
+          "THEN TRY_CAST(json_extract_string(j, '$.{f}') AS FLOAT) END AS \"{f}\"")
+_TEXT = "json_extract_string(j, '$.{f}') AS \"{f}\""
+_DATE = ("CASE WHEN regexp_full_match(json_extract_string(j, '$.{f}'), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+         "THEN TRY_CAST(json_extract_string(j, '$.{f}') AS DATE) END AS \"{f}\"")
+_TS = ("CASE WHEN regexp_full_match(json_extract_string(j, '$.{f}'), "
+       "'[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]{{1,6}})?([Zz]|[+-][0-9]{{2}}:[0-9]{{2}})?') "
+       "THEN TRY_CAST(json_extract_string(j, '$.{f}') AS TIMESTAMPTZ) END AS \"{f}\"")
+
+_FIELD_KINDS = [
+    ("transactionID", _INT), ("customerID", _INT), ("customerEmail", _TEXT),
+    ("customerFirstName", _TEXT), ("customerLastName", _TEXT), ("amount", _FLOAT),
+    ("lastTransactionDate", _DATE), ("type", _TEXT), ("logID", _INT), ("status", _TEXT),
+    ("message", _TEXT), ("logDate", _DATE), ("postID", _INT), ("pseudonym", _TEXT),
+    ("content", _TEXT), ("postDate", _DATE), ("timestamp", _TS),
+]
+_FIELDS_SQL = ",\n       ".join(kind.format(f=name) for name, kind in _FIELD_KINDS)
+
+DECODED_MESSAGES_SQL = f"""
+WITH texts AS (
+  SELECT sequence_number, partition_id, enqueued_at, body, TRY(decode(body)) AS txt
+  FROM messages
+), objects AS (
+  SELECT *, CASE WHEN json_valid(txt) THEN
+              CASE WHEN json_type(txt) = 'OBJECT' THEN txt::JSON END END AS j
+  FROM texts
+)
+SELECT sequence_number, partition_id, enqueued_at, body,
+       {_FIELDS_SQL}
+FROM objects
+"""
+
+_EVENT_COLUMNS = ", ".join(f'"{name}"' for name, _ in _FIELD_KINDS)
+
+EVENT_DECODE_SQL = f"SELECT {_EVENT_COLUMNS} FROM ({DECODED_MESSAGES_SQL})"
+
+EVENT_DECODE_MALFORMED_SQL = f"""
+SELECT sequence_number, partition_id, enqueued_at, body FROM ({DECODED_MESSAGES_SQL})
+WHERE {" AND ".join(f'"{name}" IS NULL' for name, _ in _FIELD_KINDS)}
+"""
+
+BRONZE_TRANSACTIONS_SQL = f"""
+SELECT customerID, customerEmail, customerFirstName, customerLastName, transactionID, amount,
+       lastTransactionDate, type, "timestamp"
+FROM ({DECODED_MESSAGES_SQL})
+"""
+
+BRONZE_LOGS_SQL = f"""
+SELECT customerID, customerEmail, logID, status, message, logDate, "timestamp"
+FROM ({DECODED_MESSAGES_SQL})
+"""
+
+BRONZE_POSTS_SQL = f"""
+SELECT customerID, customerEmail, pseudonym, postID, content, postDate, type, "timestamp"
+FROM ({DECODED_MESSAGES_SQL})
+"""
+
+TRANSACTIONS_DATE_RANGE_SQL = f"""
+SELECT * FROM ({BRONZE_TRANSACTIONS_SQL})
+WHERE lastTransactionDate BETWEEN DATE '2023-11-14' AND DATE '2024-01-14'
+"""
+
+# 30-minute windows aligned to the epoch.
+_WINDOW_START = 'to_timestamp((epoch_us("timestamp") // 1800000000) * 1800)'
+
+SILVER_TRANSACTIONS_SQL = f"""
+SELECT customerID, customerEmail, customerFirstName, customerLastName, lastTransactionDate,
+       {_WINDOW_START} AS window_start,
+       {_WINDOW_START} + INTERVAL 30 MINUTE AS window_end,
+       CAST(SUM(CAST(amount AS DECIMAL(18, 2))) AS DOUBLE) AS total_amount,
+       COUNT(transactionID) AS transaction_count
+FROM ({DECODED_MESSAGES_SQL})
+WHERE "timestamp" IS NOT NULL
+GROUP BY ALL
+"""
+
+SILVER_LOGS_SQL = f"""
+SELECT customerID, customerEmail, logDate,
+       {_WINDOW_START} AS window_start,
+       {_WINDOW_START} + INTERVAL 30 MINUTE AS window_end,
+       COUNT(logID) AS log_count
+FROM ({DECODED_MESSAGES_SQL})
+WHERE "timestamp" IS NOT NULL
+GROUP BY ALL
+"""
+
+SILVER_POSTS_SQL = f"""
+SELECT customerID, customerEmail,
+       {_WINDOW_START} AS window_start,
+       {_WINDOW_START} + INTERVAL 30 MINUTE AS window_end,
+       COUNT(postID) AS post_count
+FROM ({DECODED_MESSAGES_SQL})
+WHERE "timestamp" IS NOT NULL
+GROUP BY ALL
+"""
+
+
+def _gold_sql(tx: str, logs: str, posts: str) -> str:
+    return f"""
+SELECT t.customerID, t.customerEmail, t.customerFirstName, t.customerLastName,
+       t.lastTransactionDate, t.total_amount, t.transaction_count, l.log_count, p.post_count,
+       t.window_start, t.window_end
+FROM ({tx}) t
+JOIN ({logs}) l ON t.customerID = l.customerID AND t.window_start = l.window_start
+                AND t.window_end = l.window_end
+JOIN ({posts}) p ON t.customerID = p.customerID AND t.window_start = p.window_start
+                 AND t.window_end = p.window_end
+"""
+
+
+def _rollup_sql(gold: str, where: str = "") -> str:
+    return f"""
+SELECT customerID, MAX(customerEmail) AS customerEmail,
+       MAX(customerFirstName) AS customerFirstName, MAX(customerLastName) AS customerLastName,
+       MAX(lastTransactionDate) AS lastTransactionDate,
+       SUM(total_amount) AS total_amount, CAST(SUM(transaction_count) AS BIGINT) AS transaction_count,
+       CAST(SUM(log_count) AS BIGINT) AS log_count, CAST(SUM(post_count) AS BIGINT) AS post_count
+FROM ({gold}) g {where}
+GROUP BY customerID
+"""
+
+
+GOLD_FROM_WINDOWS_SQL = _gold_sql("SELECT * FROM tx_windows", "SELECT * FROM log_windows",
+                                  "SELECT * FROM post_windows")
+
+JOIN_TRANSACTIONS_LOGS_SQL = """
+SELECT t.customerID, t.customerEmail, t.customerFirstName, t.customerLastName,
+       t.lastTransactionDate, t.window_start, t.window_end, t.total_amount, t.transaction_count,
+       l.log_count
+FROM tx_windows t
+JOIN log_windows l ON t.customerID = l.customerID AND t.window_start = l.window_start
+                  AND t.window_end = l.window_end
+"""
+
+GOLD_CUSTOMER_LOOKUP_SQL = f"SELECT * FROM ({GOLD_FROM_WINDOWS_SQL}) WHERE customerID = 29"
+
+CUSTOMER_ROLLUP_SQL = _rollup_sql(GOLD_FROM_WINDOWS_SQL)
+
+CUSTOMER_ROLLUP_DATE_RANGE_SQL = _rollup_sql(
+    GOLD_FROM_WINDOWS_SQL,
+    "WHERE lastTransactionDate BETWEEN DATE '2023-11-14' AND DATE '2024-01-14'")
+
+CUSTOMER_ROLLUP_FROM_MESSAGES_SQL = _rollup_sql(
+    _gold_sql(SILVER_TRANSACTIONS_SQL, SILVER_LOGS_SQL, SILVER_POSTS_SQL))
+
+CUSTOMER_ROLLUP_NO_FANOUT_SQL = """
+WITH t AS (
+  SELECT customerID, window_start, window_end, SUM(total_amount) AS amount,
+         SUM(transaction_count) AS tcount
+  FROM tx_windows WHERE customerID IS NOT NULL GROUP BY ALL
+), l AS (
+  SELECT customerID, window_start, window_end, SUM(log_count) AS lcount
+  FROM log_windows WHERE customerID IS NOT NULL GROUP BY ALL
+), p AS (
+  SELECT customerID, window_start, window_end, SUM(post_count) AS pcount
+  FROM post_windows WHERE customerID IS NOT NULL GROUP BY ALL
+), kept AS (
+  SELECT t.*, l.lcount, p.pcount FROM t
+  JOIN l USING (customerID, window_start, window_end)
+  JOIN p USING (customerID, window_start, window_end)
+), names AS (
+  SELECT w.customerID, MAX(w.customerEmail) AS customerEmail,
+         MAX(w.customerFirstName) AS customerFirstName, MAX(w.customerLastName) AS customerLastName,
+         MAX(w.lastTransactionDate) AS lastTransactionDate
+  FROM tx_windows w JOIN kept k USING (customerID, window_start, window_end)
+  GROUP BY w.customerID
+)
+SELECT n.customerID, n.customerEmail, n.customerFirstName, n.customerLastName,
+       n.lastTransactionDate, SUM(k.amount) AS total_amount,
+       CAST(SUM(k.tcount) AS BIGINT) AS transaction_count,
+       CAST(SUM(k.lcount) AS BIGINT) AS log_count, CAST(SUM(k.pcount) AS BIGINT) AS post_count
+FROM kept k JOIN names n USING (customerID)
+GROUP BY ALL
+"""
