@@ -189,3 +189,49 @@ SELECT n.customerID, n.customerEmail, n.customerFirstName, n.customerLastName,
 FROM kept k JOIN names n USING (customerID)
 GROUP BY ALL
 """
+
+_TX_KEY = ("customerID", "customerEmail", "customerFirstName", "customerLastName",
+           "lastTransactionDate", "window_start", "window_end")
+_TX_KEY_EQ = " AND ".join(f"u.{k} IS NOT DISTINCT FROM w.{k}" for k in _TX_KEY)
+
+KEYED_UPSERT_SQL = f"""
+WITH latest AS (
+  SELECT * EXCLUDE (batch_id, rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY {", ".join(_TX_KEY)} ORDER BY batch_id DESC) AS rn
+    FROM tx_window_updates) WHERE rn = 1
+)
+SELECT customerID, customerEmail, customerFirstName, customerLastName, lastTransactionDate,
+       window_start, window_end, total_amount, transaction_count
+FROM tx_windows w WHERE NOT EXISTS (SELECT 1 FROM latest u WHERE {_TX_KEY_EQ})
+UNION ALL
+SELECT customerID, customerEmail, customerFirstName, customerLastName, lastTransactionDate,
+       window_start, window_end, total_amount, transaction_count
+FROM latest
+"""
+
+GOLD_REFRESH_AFTER_UPSERT_SQL = _gold_sql(KEYED_UPSERT_SQL, "SELECT * FROM log_windows",
+                                          "SELECT * FROM post_windows")
+
+TABLE_OVERWRITE_SQL = """
+SELECT customerID, customerEmail, customerFirstName, customerLastName, lastTransactionDate,
+       window_start, window_end, total_amount, transaction_count
+FROM tx_window_updates WHERE batch_id = (SELECT MAX(batch_id) FROM tx_window_updates)
+"""
+
+EVENT_DERIVE_FIELDS_SQL = """
+SELECT outbox_id, 'Processed transaction ' || CAST(transactionID AS VARCHAR) AS message,
+       'Lolo' || customerFirstName || '_' || customerLastName || 'Umami85' AS pseudonym,
+       lastTransactionDate AS logDate, lastTransactionDate AS postDate
+FROM tx_outbox
+"""
+
+OUTBOX_ROUNDTRIP_SQL = """
+SELECT customerID, customerEmail, customerFirstName, customerLastName, transactionID, amount,
+       lastTransactionDate, type, "timestamp"
+FROM tx_outbox
+"""
+
+TABLE_FILE_INVENTORY_ROWS_SQL = f"""
+SELECT lastTransactionDate, COUNT(*) AS row_count
+FROM ({DECODED_MESSAGES_SQL}) GROUP BY ALL
+"""
