@@ -80,7 +80,9 @@ def ingest_messages(messages: DataFrame, lake: Lake,
 
 
 def quarantined_messages(spark: SparkSession, lake: Lake) -> DataFrame:
-    return spark.read.parquet(lake.quarantine()).select(*BROKER_COLUMNS)
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in MESSAGE_SCHEMA.fields
+                       if f.name in BROKER_COLUMNS)
+    return spark.read.schema(schema).parquet(lake.quarantine()).select(*BROKER_COLUMNS)
 
 
 def event_decode_malformed(spark: SparkSession, folder: str) -> DataFrame:

@@ -98,7 +98,7 @@ def refresh_silver(new_events: DataFrame, lake: Lake, spec: TableSpec) -> None:
         if table_exists(spark, path):
             # One value per calendar day the new events span.
             days = [r[0] for r in delta.select(part).distinct().collect()]
-            stored = (spark.read.parquet(path).where(F.col(part).isin(days))
+            stored = (spark.read.schema(spec.ddl()).parquet(path).where(F.col(part).isin(days))
                       .select(*spec.columns))
             batch = combine_totals(delta, stored, spec)
         else:

@@ -42,6 +42,15 @@ MESSAGE_SCHEMA = T.StructType([
 WINDOW_DURATION = "30 minutes"
 
 
+# SQL types of every column stored in the lake.
+COLUMN_TYPES = {f.name: f.dataType.simpleString() for f in EVENT_SCHEMA.fields}
+COLUMN_TYPES.update({
+    "window_start": "timestamp", "window_end": "timestamp", "window_date": "date",
+    "total_amount": "double", "transaction_count": "bigint", "log_count": "bigint",
+    "post_count": "bigint", "late_count": "bigint",
+})
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """Columns, grain and layout of one lake table."""
@@ -53,6 +62,15 @@ class TableSpec:
     keys: tuple[str, ...] = field(default_factory=tuple)
     measures: tuple[str, ...] = field(default_factory=tuple)
 
+    def stored_columns(self) -> tuple[str, ...]:
+        """Columns as stored: the data columns, then the partition column."""
+        part = self.partition_column
+        return self.columns + ((part,) if part and part not in self.columns else ())
+
+    def ddl(self) -> str:
+        """Schema of the stored table as a DDL string (never inferred on read)."""
+        return ", ".join(f"`{c}` {COLUMN_TYPES[c]}" for c in self.stored_columns())
+
 
 BRONZE_TRANSACTIONS = TableSpec(
     "bronze_transactions", "bronze",

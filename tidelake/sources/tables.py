@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidelake.functions.windows import utc_date
 from tidelake.operators.upsert import assert_unique_keys, merge_by_key, null_safe_match
-from tidelake.schema import WINDOW_PARTITION, TableSpec
+from tidelake.schema import COLUMN_TYPES, WINDOW_PARTITION, TableSpec
 
 # A single output file holds at most this many rows; larger partitions are
 # split into several files of bounded size.
@@ -31,6 +31,21 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         or fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_spark_metadata")))
 
 
+def ensure_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` (and its parents) when it does not exist yet."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        fs.mkdirs(hpath)
+
+
+def empty_table(spark: SparkSession, spec: TableSpec) -> DataFrame:
+    """An empty DataFrame with the spec's columns."""
+    schema = ", ".join(f"`{c}` {COLUMN_TYPES[c]}" for c in spec.columns)
+    return spark.createDataFrame([], schema)
+
+
 def with_partition_column(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Add the window-date partition column when the spec uses one."""
     if spec.partition_column == WINDOW_PARTITION and WINDOW_PARTITION not in df.columns:
@@ -69,7 +84,7 @@ def write_table(df: DataFrame, path: str, spec: TableSpec, mode: str = "overwrit
 def read_table(spark: SparkSession, path: str, spec: TableSpec,
                with_partition: bool = False) -> DataFrame:
     """Read a stored table; columns come back in the spec's order."""
-    df = spark.read.parquet(path)
+    df = spark.read.schema(spec.ddl()).parquet(path)
     cols = list(spec.columns)
     if with_partition and spec.partition_column and spec.partition_column not in cols:
         cols.append(spec.partition_column)
@@ -103,7 +118,7 @@ def upsert_table(batch: DataFrame, path: str, spec: TableSpec,
     if not table_exists(spark, path):
         write_table(batch, path, spec, mode="overwrite")
         return len(touched)
-    stored = spark.read.parquet(path)
+    stored = spark.read.schema(spec.ddl()).parquet(path)
     in_touched = F.col(part).isin([v for v in touched if v is not None])
     if None in touched:
         in_touched = in_touched | F.col(part).isNull()
@@ -140,7 +155,7 @@ def replace_groups(rows: DataFrame, changed: DataFrame, path: str, spec: TableSp
     if not table_exists(spark, path):
         write_table(rows, path, spec, mode="overwrite")
         return
-    stored = spark.read.parquet(path)
+    stored = spark.read.schema(spec.ddl()).parquet(path)
     current = stored.where(F.col(part).isin(touched)).select(*spec.columns, part)
     c = changed.alias("c")
     s = current.alias("s")
