@@ -235,3 +235,37 @@ TABLE_FILE_INVENTORY_ROWS_SQL = f"""
 SELECT lastTransactionDate, COUNT(*) AS row_count
 FROM ({DECODED_MESSAGES_SQL}) GROUP BY ALL
 """
+
+GOLD_FROM_MESSAGES_SQL = _gold_sql(SILVER_TRANSACTIONS_SQL, SILVER_LOGS_SQL, SILVER_POSTS_SQL)
+
+BRONZE_INGEST_STREAM_SQL = f"""
+WITH d AS ({DECODED_MESSAGES_SQL})
+SELECT 'bronze_transactions' AS table_name, lastTransactionDate AS partition_date,
+       COUNT(*) AS row_count FROM d GROUP BY ALL
+UNION ALL
+SELECT 'bronze_logs', logDate, COUNT(*) FROM d GROUP BY ALL
+UNION ALL
+SELECT 'bronze_posts', postDate, COUNT(*) FROM d GROUP BY ALL
+"""
+
+SILVER_CHANGE_FEED_SQL = f"""
+SELECT DISTINCT 'transactions' AS silver_table, customerID, window_start
+FROM ({SILVER_TRANSACTIONS_SQL})
+UNION ALL
+SELECT DISTINCT 'logs', customerID, window_start FROM ({SILVER_LOGS_SQL})
+UNION ALL
+SELECT DISTINCT 'posts', customerID, window_start FROM ({SILVER_POSTS_SQL})
+"""
+
+STREAM_LATE_DATA_SQL = f"""
+SELECT customerID, customerEmail, customerFirstName, customerLastName, lastTransactionDate,
+       {_WINDOW_START} AS window_start,
+       {_WINDOW_START} + INTERVAL 30 MINUTE AS window_end,
+       CAST(SUM(CAST(amount AS DECIMAL(18, 2))) AS DOUBLE) AS total_amount,
+       COUNT(transactionID) AS transaction_count,
+       COUNT(*) FILTER (WHERE enqueued_at >= {_WINDOW_START} + INTERVAL 30 MINUTE) AS late_count
+FROM ({DECODED_MESSAGES_SQL})
+WHERE "timestamp" IS NOT NULL
+GROUP BY ALL
+HAVING late_count > 0
+"""

@@ -6,7 +6,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tidelake.layout import Lake
-from tidelake.schema import ALL_TABLES, BRONZE_TABLES, SILVER_TABLES
+from tidelake.schema import (ALL_TABLES, BRONZE_TABLES, BRONZE_TRANSACTIONS, SILVER_TABLES,
+                             SILVER_TRANSACTIONS)
 from tidelake.sources.catalog import ensure_schemas, register_table
 from tidelake.sources.tables import ensure_folder, table_exists
 from tidelake.streaming.bronze import start_bronze_fanout
@@ -84,3 +85,17 @@ def start_continuous(spark: SparkSession, source: str, lake: Lake, glob: str | N
     queries += [start_silver_stream(spark, lake, spec, trigger) for spec in SILVER_TABLES]
     queries.append(start_gold_stream(spark, lake, trigger))
     return queries
+
+
+def drain_transactions_chain(spark: SparkSession, source: str, lake: Lake,
+                             glob: str | None = None) -> None:
+    """Drain the bronze-to-silver transactions chain once and stop.
+
+    Both writers keep their checkpoints in the lake, so a later call picks
+    up exactly the messages that landed since: nothing counts twice, nothing
+    is skipped, and silver groups the new messages do not touch keep their
+    rows.
+    """
+    drain_bronze(spark, source, lake, glob, tables=(BRONZE_TRANSACTIONS,))
+    drain_silver(spark, lake, tables=(SILVER_TRANSACTIONS,))
+    register_written(spark, lake, (BRONZE_TRANSACTIONS, SILVER_TRANSACTIONS))
