@@ -53,25 +53,40 @@ def with_partition_column(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df
 
 
+def _write_parallelism(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def cluster_by_partition(df: DataFrame, part: str, files_per_partition: int = 1,
+                         slot_columns: tuple[str, ...] = ()) -> DataFrame:
+    """Shuffle rows so each partition value is written by few tasks.
+
+    Every row of a partition value goes to the same task (or to one of
+    ``files_per_partition`` tasks, chosen by a hash of ``slot_columns``), so a
+    write produces one file per value and slot instead of one per task and
+    value.  The shuffle uses an explicit partition count: adaptive execution
+    would otherwise coalesce a small input into one task, which then writes
+    every partition's file serially.
+    """
+    n = _write_parallelism(df.sparkSession)
+    if files_per_partition > 1 and slot_columns:
+        slot = F.pmod(F.xxhash64(*[F.col(c) for c in slot_columns]), F.lit(files_per_partition))
+        return df.repartition(n, F.col(part), slot)
+    return df.repartition(n, F.col(part))
+
+
 def write_table(df: DataFrame, path: str, spec: TableSpec, mode: str = "overwrite",
                 files_per_partition: int = 1) -> None:
     """Write ``df`` with the spec's columns and partitioning.
 
-    Rows are shuffled by the partition value (and, for very large partitions,
-    a hash-based file slot) so that each partition is written as few large
-    files rather than one small file per task.
+    Partitioned tables are written with one file per partition value (or
+    ``files_per_partition`` files for very large partitions), each file
+    capped at ``MAX_RECORDS_PER_FILE`` rows.  Overwriting replaces the whole
+    table.
     """
-    df = with_partition_column(df, spec)
+    df = with_partition_column(df, spec).select(*spec.stored_columns())
     part = spec.partition_column
-    cols = list(spec.columns) + ([part] if part and part not in spec.columns else [])
-    df = df.select(*cols)
-    writer_df = df
-    if part:
-        if files_per_partition > 1:
-            slot = F.pmod(F.xxhash64(*[F.col(c) for c in spec.columns]), F.lit(files_per_partition))
-            writer_df = df.repartition(F.col(part), slot)
-        else:
-            writer_df = df.repartition(F.col(part))
+    writer_df = cluster_by_partition(df, part, files_per_partition, spec.columns) if part else df
     writer = (writer_df.write.mode(mode)
               .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE))
     if part:
@@ -124,7 +139,7 @@ def upsert_table(batch: DataFrame, path: str, spec: TableSpec,
         in_touched = in_touched | F.col(part).isNull()
     current = stored.where(in_touched).select(*spec.columns, part)
     merged = merge_by_key(current, batch, keys)
-    (merged.repartition(F.col(part)).write.mode("overwrite")
+    (cluster_by_partition(merged, part).write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic")
            .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
            .partitionBy(part).parquet(path))
@@ -161,7 +176,7 @@ def replace_groups(rows: DataFrame, changed: DataFrame, path: str, spec: TableSp
     s = current.alias("s")
     kept = s.join(c, null_safe_match(s, c, group_keys), "left_anti")
     merged = kept.unionByName(rows.select(*spec.columns, part))
-    (merged.repartition(F.col(part)).write.mode("overwrite")
+    (cluster_by_partition(merged, part).write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic")
            .partitionBy(part).parquet(path))
 

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidelake.functions.decode import decode_messages
 from tidelake.layout import Lake
 from tidelake.operators.layers import bronze_view
 from tidelake.schema import BRONZE_TABLES, TableSpec
+from tidelake.sources.tables import cluster_by_partition
 from tidelake.sources.messages import stream_messages
 from tidelake.streaming.triggers import AVAILABLE_NOW
 
@@ -30,7 +30,7 @@ def start_bronze_writer(events: DataFrame, lake: Lake, spec: TableSpec,
     and restarts.
     """
     part = spec.partition_column
-    view = bronze_view(events, spec).repartition(F.col(part))
+    view = cluster_by_partition(bronze_view(events, spec), part)
     return (view.writeStream.format("parquet")
                 .partitionBy(part)
                 .option("checkpointLocation", lake.checkpoint(spec.name))
