@@ -26,6 +26,8 @@ CASES = [
      reference_sql.CUSTOMER_ROLLUP_NO_FANOUT_SQL),
     ("silver_logs_incremental", silver.silver_logs_incremental, reference_sql.SILVER_LOGS_SQL),
     ("silver_posts_incremental", silver.silver_posts_incremental, reference_sql.SILVER_POSTS_SQL),
+    ("silver_transactions_incremental", silver.silver_transactions_incremental,
+     reference_sql.SILVER_TRANSACTIONS_SQL),
     ("event_decode_malformed", ingest.event_decode_malformed,
      reference_sql.EVENT_DECODE_MALFORMED_SQL),
     ("transactions_date_range", ingest.transactions_date_range,

@@ -45,3 +45,11 @@ def test_external_table_is_idempotent(spark, small):
     assert [(r.schema_name, r.table_name) for r in found] == [
         ("tidelake_bronze", "bronze_transactions")]
     assert streams.catalog_find_table(spark, small, "no_such_table").count() == 0
+
+
+def test_catalog_schemas_lists_layers(spark, small):
+    rows = {r.schema_name: r for r in streams.catalog_schemas(spark, small).collect()}
+    assert {k: v.table_count for k, v in rows.items()} == {
+        "tidelake_bronze": 3, "tidelake_silver": 3, "tidelake_gold": 1}
+    n = spark.read.parquet(f"{small}/messages.parquet").count()
+    assert rows["tidelake_bronze"].row_count == 3 * n

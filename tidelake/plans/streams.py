@@ -17,7 +17,7 @@ from tidelake.plans.inputs import new_lake
 from tidelake.schema import (BRONZE_LOGS, BRONZE_POSTS, BRONZE_TABLES, BRONZE_TRANSACTIONS, GOLD,
                              SILVER_LOGS, SILVER_POSTS, SILVER_TABLES, SILVER_TRANSACTIONS,
                              TableSpec)
-from tidelake.sources.catalog import find_table, register_lake
+from tidelake.sources.catalog import find_table, layer_schemas, register_lake
 from tidelake.sources.tables import read_table, write_table
 from tidelake.streaming.late import LATE_TRANSACTIONS, start_late_stream
 from tidelake.streaming.pipeline import (await_all, drain_bronze, drain_silver, register_written,
@@ -172,3 +172,20 @@ def catalog_find_table(spark: SparkSession, folder: str,
     """Which layer schema holds a table of the given name."""
     build_streamed_lake(spark, folder, "find-table")
     return find_table(spark, table_name, "tidelake_*")
+
+
+def catalog_schemas(spark: SparkSession, folder: str) -> DataFrame:
+    """The lake's layer schemas after a full run, with their tables and rows.
+
+    Creating the schemas is idempotent; each is listed with the number of
+    lake tables registered in it and their total row count, counted through
+    the registered names.
+    """
+    lake = build_streamed_lake(spark, folder, "schemas")
+    registered = register_lake(spark, lake)
+    listed = layer_schemas(spark, lake)
+    totals = registered.groupBy("schema_name").agg(
+        F.count(F.lit(1)).alias("table_count"), F.sum("row_count").alias("row_count"))
+    return listed.join(totals, ["schema_name"], "left").select(
+        "schema_name", F.coalesce("table_count", F.lit(0)).alias("table_count"),
+        F.coalesce("row_count", F.lit(0)).alias("row_count"))
