@@ -4,10 +4,11 @@ from tidelake.functions.decode import decode_body, decode_messages, is_undecodab
 from tidelake.functions.derive import derive_log_post_fields
 from tidelake.functions.encode import encode_event
 from tidelake.functions.money import amount_cents_sum, rounded_amount
-from tidelake.functions.windows import split_window, utc_date, with_window
+from tidelake.functions.windows import (duration_micros, split_window, utc_date, window_end,
+                                       window_start, with_window)
 
 __all__ = [
     "amount_cents_sum", "decode_body", "decode_messages", "derive_log_post_fields",
-    "encode_event", "is_undecodable", "rounded_amount", "split_window", "utc_date",
-    "with_window",
+    "duration_micros", "encode_event", "is_undecodable", "rounded_amount", "split_window",
+    "utc_date", "window_end", "window_start", "with_window",
 ]

@@ -2,20 +2,45 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidelake.schema import WINDOW_DURATION
 
 _MICROS_PER_DAY = 86_400_000_000
+_UNIT_MICROS = {"microsecond": 1, "millisecond": 1_000, "second": 1_000_000,
+                "minute": 60_000_000, "hour": 3_600_000_000, "day": _MICROS_PER_DAY}
+
+
+def duration_micros(duration: str) -> int:
+    """Length of a duration such as ``"30 minutes"`` in microseconds."""
+    m = re.fullmatch(r"\s*(\d+)\s*([a-z]+?)s?\s*", duration.lower())
+    if not m or m.group(2) not in _UNIT_MICROS:
+        raise ValueError(f"unsupported duration {duration!r}")
+    return int(m.group(1)) * _UNIT_MICROS[m.group(2)]
+
+
+def window_start(ts: Column, duration: str = WINDOW_DURATION) -> Column:
+    """Start of the tumbling ``[start, start + duration)`` window holding
+    ``ts``, aligned to 1970-01-01T00:00Z; null when ``ts`` is null."""
+    size = F.lit(duration_micros(duration))
+    micros = F.unix_micros(ts)
+    return F.timestamp_micros(micros - F.pmod(micros, size))
+
+
+def window_end(start: Column, duration: str = WINDOW_DURATION) -> Column:
+    """End of the window starting at ``start`` (exclusive)."""
+    return F.timestamp_micros(F.unix_micros(start) + F.lit(duration_micros(duration)))
 
 
 def with_window(df: DataFrame, ts: str = "timestamp",
                 duration: str = WINDOW_DURATION) -> DataFrame:
-    """Tumbling ``[start, start + duration)`` window aligned to the epoch.
+    """Add Spark's ``window`` struct; rows without a timestamp are left out.
 
-    Rows without a timestamp have no window and are left out, as Spark's
-    window grouping does.
+    Used where the window must carry event-time metadata (watermarked
+    streams); elsewhere :func:`window_start` avoids the implicit filter.
     """
     return (df.where(F.col(ts).isNotNull())
               .withColumn("window", F.window(F.col(ts), duration)))

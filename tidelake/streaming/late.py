@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidelake.functions.money import amount_cents_sum
-from tidelake.functions.windows import with_window
+from tidelake.functions.windows import window_end, window_start
 from tidelake.layout import Lake
-from tidelake.operators.aggregates import flatten_silver
+from tidelake.operators.aggregates import TX_GROUP, windowed_aggregate
 from tidelake.schema import SILVER_TRANSACTIONS, TableSpec
 from tidelake.sources.tables import upsert_table
 from tidelake.streaming.bronze import decoded_stream
@@ -22,10 +22,6 @@ LATE_TRANSACTIONS = TableSpec(
     keys=SILVER_TRANSACTIONS.keys,
     measures=SILVER_TRANSACTIONS.measures + ("late_count",))
 
-_GROUP = ("customerID", "customerEmail", "customerFirstName", "customerLastName",
-          "lastTransactionDate")
-
-
 def late_totals(events: DataFrame) -> DataFrame:
     """Silver transaction totals plus the number of rows that arrived late.
 
@@ -33,12 +29,13 @@ def late_totals(events: DataFrame) -> DataFrame:
     There is no watermark, so late rows are never dropped: they update the
     old window's totals like any other row.
     """
-    windowed = with_window(events)
-    late = F.col("enqueued_at") >= F.col("window.end")
-    return windowed.groupBy(*_GROUP, "window").agg(
-        amount_cents_sum(F.col("amount")).alias("total_amount"),
-        F.count("transactionID").alias("transaction_count"),
-        F.count(F.when(late, F.lit(1))).alias("late_count"))
+    late = F.col("enqueued_at") >= window_end(window_start(F.col("timestamp")))
+    totals = windowed_aggregate(events, TX_GROUP, {
+        "total_amount": amount_cents_sum(F.col("amount")),
+        "transaction_count": F.count("transactionID"),
+        "late_count": F.count(F.when(late, F.lit(1))),
+    })
+    return totals.withColumn("total_amount", F.col("total_amount").cast("double"))
 
 
 def start_late_stream(spark: SparkSession, source: str, lake: Lake, glob: str | None = None,
@@ -47,8 +44,8 @@ def start_late_stream(spark: SparkSession, source: str, lake: Lake, glob: str |
     events = decoded_stream(spark, source, glob, keep=("enqueued_at",))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_table(flatten_silver(batch, LATE_TRANSACTIONS.columns),
-                     lake.table_path(LATE_TRANSACTIONS), LATE_TRANSACTIONS, check_unique=False)
+        upsert_table(batch, lake.table_path(LATE_TRANSACTIONS), LATE_TRANSACTIONS,
+                     check_unique=False)
 
     return (late_totals(events).writeStream.outputMode("update").foreachBatch(upsert)
             .option("checkpointLocation", lake.checkpoint(LATE_TRANSACTIONS.name))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidelake.layout import Lake
-from tidelake.operators.aggregates import flatten_silver
 from tidelake.plans.silver import SILVER_SOURCES
 from tidelake.schema import SILVER_LOGS, SILVER_POSTS, SILVER_TRANSACTIONS, TableSpec
 from tidelake.sources.tables import upsert_table
@@ -64,10 +63,10 @@ def start_silver_stream(spark: SparkSession, lake: Lake, spec: TableSpec,
     events = bronze_stream(spark, lake, bronze_spec)
     if watermark_delay:
         events = events.withWatermark("timestamp", watermark_delay)
-    running = aggregate(events, flat=False)
+    running = aggregate(events, event_time_window=bool(watermark_delay))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_micro_batch(flatten_silver(batch, spec.columns), lake, spec, batch_id)
+        upsert_micro_batch(batch, lake, spec, batch_id)
 
     return (running.writeStream.outputMode("update")
                    .foreachBatch(upsert)
