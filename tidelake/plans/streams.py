@@ -135,15 +135,15 @@ def stream_late_data(spark: SparkSession, folder: str) -> DataFrame:
     return table.where(F.col("late_count") > 0)
 
 
-def compact_table(spark: SparkSession, source: str, target: str, spec: TableSpec,
-                  files_per_partition: int = 1) -> DataFrame:
+def compact_table(spark: SparkSession, source: str, target: str,
+                  spec: TableSpec) -> DataFrame:
     """Rewrite a partitioned table into few large files at a new location.
 
     The source is read through its commit log when it has one, so only
     committed files are copied; it is left untouched.
     """
-    write_table(read_table(spark, source, spec), target, spec, mode="overwrite",
-                files_per_partition=files_per_partition)
+    write_table(read_table(spark, source, spec, with_partition=True), target, spec,
+                mode="overwrite")
     return read_table(spark, target, spec)
 
 

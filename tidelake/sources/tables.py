@@ -9,6 +9,8 @@ per table and is not atomic across partitions.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from tidelake.schema import COLUMN_TYPES, WINDOW_PARTITION, TableSpec
 # A single output file holds at most this many rows; larger partitions are
 # split into several files of bounded size.
 MAX_RECORDS_PER_FILE = 5_000_000
+# A partition value with more rows than this is written by several tasks.
+ROWS_PER_WRITE_TASK = 2_000_000
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -57,38 +61,62 @@ def _write_parallelism(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def cluster_by_partition(df: DataFrame, part: str, files_per_partition: int = 1,
-                         slot_columns: tuple[str, ...] = ()) -> DataFrame:
-    """Shuffle rows so each partition value is written by few tasks.
+def hot_partition_slots(counts: DataFrame, part: str,
+                        rows_per_task: int = ROWS_PER_WRITE_TASK) -> list[tuple]:
+    """``(value, slots)`` for partition values holding too many rows for one task.
 
-    Every row of a partition value goes to the same task (or to one of
-    ``files_per_partition`` tasks, chosen by a hash of ``slot_columns``), so a
-    write produces one file per value and slot instead of one per task and
-    value.  The shuffle uses an explicit partition count: adaptive execution
-    would otherwise coalesce a small input into one task, which then writes
-    every partition's file serially.
+    ``counts`` has the partition column and a ``count`` column (several rows
+    per value are summed).  Only values above ``rows_per_task`` come back, so
+    the list holds at most ``total rows / rows_per_task`` entries.
+    """
+    hot = (counts.groupBy(part).agg(F.sum("count").alias("rows"))
+                 .where(F.col("rows") > rows_per_task).collect())
+    return [(r[0], int(math.ceil(r[1] / rows_per_task))) for r in hot]
+
+
+def cluster_by_partition(df: DataFrame, part: str, slot_columns: tuple[str, ...] = (),
+                         hot: list[tuple] | None = None) -> DataFrame:
+    """Shuffle rows so each partition value is written by as few tasks as fit.
+
+    A partition value normally goes to a single task and becomes a single
+    file.  Values listed in ``hot`` (from :func:`hot_partition_slots`) are
+    split over that many tasks by a hash of ``slot_columns``, so one huge
+    date cannot stall the write.  The hot list is broadcast; its size is
+    known because it was collected.  The shuffle uses an explicit partition
+    count: adaptive execution would otherwise coalesce a small input into one
+    task, which then writes every partition's file serially.
     """
-    n = _write_parallelism(df.sparkSession)
-    if files_per_partition > 1 and slot_columns:
-        slot = F.pmod(F.xxhash64(*[F.col(c) for c in slot_columns]), F.lit(files_per_partition))
-        return df.repartition(n, F.col(part), slot)
-    return df.repartition(n, F.col(part))
+    spark = df.sparkSession
+    n = _write_parallelism(spark)
+    if not hot or not slot_columns:
+        return df.repartition(n, F.col(part))
+    part_type = df.schema[part].dataType.simpleString()
+    slots = spark.createDataFrame(hot, f"`_hot_value` {part_type}, `_slots` int")
+    joined = df.join(F.broadcast(slots), df[part].eqNullSafe(slots["_hot_value"]), "left")
+    slot = F.pmod(F.xxhash64(*[F.col(c) for c in slot_columns]),
+                  F.coalesce(F.col("_slots"), F.lit(1)))
+    return joined.repartition(n, F.col(part), slot).select(*df.columns)
+
+
+def partition_counts(df: DataFrame, part: str) -> DataFrame:
+    """Rows per partition value; for a Parquet table only metadata is read."""
+    return df.groupBy(part).count()
 
 
 def write_table(df: DataFrame, path: str, spec: TableSpec, mode: str = "overwrite",
-                files_per_partition: int = 1) -> None:
+                rows_per_task: int = ROWS_PER_WRITE_TASK) -> None:
     """Write ``df`` with the spec's columns and partitioning.
 
-    Partitioned tables are written with one file per partition value (or
-    ``files_per_partition`` files for very large partitions), each file
-    capped at ``MAX_RECORDS_PER_FILE`` rows.  Overwriting replaces the whole
-    table.
+    Partitioned tables get one file per partition value, or one per
+    ``rows_per_task`` rows for values that hold more, and no file exceeds
+    ``MAX_RECORDS_PER_FILE`` rows.  Overwriting replaces the whole table.
     """
     df = with_partition_column(df, spec).select(*spec.stored_columns())
     part = spec.partition_column
-    writer_df = cluster_by_partition(df, part, files_per_partition, spec.columns) if part else df
-    writer = (writer_df.write.mode(mode)
-              .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE))
+    if part:
+        hot = hot_partition_slots(partition_counts(df, part), part, rows_per_task)
+        df = cluster_by_partition(df, part, spec.columns, hot)
+    writer = df.write.mode(mode).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
     if part:
         writer = writer.partitionBy(part)
         if mode == "overwrite":
@@ -96,6 +124,18 @@ def write_table(df: DataFrame, path: str, spec: TableSpec, mode: str = "overwrit
     writer.parquet(path)
 
 
+def _overwrite_partitions(merged: DataFrame, stored_part: DataFrame, batch: DataFrame,
+                          path: str, spec: TableSpec, slot_columns: tuple[str, ...]) -> None:
+    """Replace the partitions present in ``merged`` (dynamic overwrite)."""
+    part = spec.partition_column
+    counts = partition_counts(stored_part, part).unionByName(partition_counts(batch, part))
+    hot = hot_partition_slots(counts, part)
+    (cluster_by_partition(merged, part, slot_columns, hot).write.mode("overwrite")
+           .option("partitionOverwriteMode", "dynamic")
+           .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+           .partitionBy(part).parquet(path))
+
+
 def read_table(spark: SparkSession, path: str, spec: TableSpec,
                with_partition: bool = False) -> DataFrame:
     """Read a stored table; columns come back in the spec's order."""
@@ -139,10 +179,7 @@ def upsert_table(batch: DataFrame, path: str, spec: TableSpec,
         in_touched = in_touched | F.col(part).isNull()
     current = stored.where(in_touched).select(*spec.columns, part)
     merged = merge_by_key(current, batch, keys)
-    (cluster_by_partition(merged, part).write.mode("overwrite")
-           .option("partitionOverwriteMode", "dynamic")
-           .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-           .partitionBy(part).parquet(path))
+    _overwrite_partitions(merged, stored.where(in_touched).select(part), batch, path, spec, keys)
     return len(touched)
 
 
@@ -176,9 +213,8 @@ def replace_groups(rows: DataFrame, changed: DataFrame, path: str, spec: TableSp
     s = current.alias("s")
     kept = s.join(c, null_safe_match(s, c, group_keys), "left_anti")
     merged = kept.unionByName(rows.select(*spec.columns, part))
-    (cluster_by_partition(merged, part).write.mode("overwrite")
-           .option("partitionOverwriteMode", "dynamic")
-           .partitionBy(part).parquet(path))
+    _overwrite_partitions(merged, current.select(part), rows.select(part), path, spec,
+                          group_keys)
 
 
 def overwrite_table(df: DataFrame, path: str, spec: TableSpec) -> None:

@@ -25,7 +25,8 @@ def start_bronze_writer(events: DataFrame, lake: Lake, spec: TableSpec,
     """Append the spec's view of a decoded stream to its partitioned table.
 
     Each micro-batch is shuffled by the partition date first, so it adds at
-    most one file per date instead of one per task and date.  The file sink
+    most one file per date instead of one per task and date; the trigger
+    bounds a micro-batch, so a hot date stays a bounded task.  The file sink
     and its checkpoint make every message land exactly once, across stops
     and restarts.
     """
