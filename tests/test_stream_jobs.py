@@ -53,3 +53,8 @@ def test_catalog_schemas_lists_layers(spark, small):
         "tidelake_bronze": 3, "tidelake_silver": 3, "tidelake_gold": 1}
     n = spark.read.parquet(f"{small}/messages.parquet").count()
     assert rows["tidelake_bronze"].row_count == 3 * n
+
+
+def test_stream_stream_join_equals_gold(spark, medium):
+    assert_same_rows(streams.stream_gold_join(spark, medium),
+                     reference_sql.GOLD_FROM_WINDOWS_SQL, medium)

@@ -14,7 +14,8 @@ from tidelake.operators.rollups import customer_rollup_over_gold
 from tidelake.plans.silver import silver_from_events
 from tidelake.schema import GOLD, SILVER_LOGS, SILVER_POSTS, SILVER_TRANSACTIONS
 from tidelake.sources.tables import read_table
-from tidelake.streaming.pipeline import drain_bronze, drain_gold, drain_silver, run_once
+from tidelake.streaming.pipeline import (drain_bronze, drain_gold, drain_silver, run_once,
+                                         start_continuous)
 from tidelake.streaming.silver import read_change_feed
 
 ALL = list(range(8))
@@ -97,3 +98,17 @@ def test_change_feed_names_every_silver_group(spark, scratch_dir):
             "customerID", "window_start").distinct()
         assert rows_of(feed) == rows_of(table)
         assert read_change_feed(spark, lake, spec).where(F.col("batch_id").isNull()).count() == 0
+
+
+def test_continuous_mode_settles_on_batch_result(spark, scratch_dir):
+    lake = Lake(scratch_dir + "/lake")
+    landing = scratch_dir + "/landing"
+    golden.land(spark, landing, [0, 1, 2, 3])
+    pipeline = start_continuous(spark, landing, lake, interval="1 second")
+    try:
+        pipeline.settle(timeout=300)
+        golden.land(spark, landing, [4, 5, 6, 7])
+        pipeline.settle(timeout=300)
+    finally:
+        pipeline.stop()
+    check_lake(spark, lake)

@@ -11,10 +11,11 @@ from tidelake.operators.upsert import DuplicateKeyError, latest_per_key
 from tidelake.plans.gold import build_gold, stored_windows
 from tidelake.plans.ingest import ingest_messages
 from tidelake.plans.inputs import input_path, new_lake, read_input
-from tidelake.schema import BRONZE_TRANSACTIONS, CUSTOMER_WINDOW, GOLD, SILVER_TRANSACTIONS, TableSpec
+from tidelake.schema import (BRONZE_TRANSACTIONS, CUSTOMER_WINDOW, GOLD, SILVER_TRANSACTIONS,
+                             WINDOW_PARTITION, TableSpec)
 from tidelake.sources.messages import read_messages
 from tidelake.sources.tables import (overwrite_table, read_table, replace_groups, upsert_table,
-                                     write_table)
+                                     with_partition_column, write_table)
 
 
 def assert_batches_unique(updates: DataFrame, keys: tuple[str, ...],
@@ -48,12 +49,13 @@ def upserted_transactions(spark: SparkSession, folder: str, lake: Lake) -> DataF
     tx, _, _ = stored_windows(spark, folder)
     write_table(tx, path, SILVER_TRANSACTIONS)
     apply_update_batches(read_input(spark, folder, "tx_window_updates"), path, SILVER_TRANSACTIONS)
-    return read_table(spark, path, SILVER_TRANSACTIONS)
+    return read_table(spark, path, SILVER_TRANSACTIONS, with_partition=True)
 
 
 def keyed_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Silver transactions after merging every batch of new window totals."""
-    return upserted_transactions(spark, folder, new_lake(spark, "keyed-upsert"))
+    merged = upserted_transactions(spark, folder, new_lake(spark, "keyed-upsert"))
+    return merged.select(*SILVER_TRANSACTIONS.columns)
 
 
 def restrict_to(df: DataFrame, groups: DataFrame, keys: tuple[str, ...]) -> DataFrame:
@@ -67,15 +69,23 @@ def refresh_gold(changed: DataFrame, tx: DataFrame, logs: DataFrame, posts: Data
     """Recompute the gold rows of the changed customer-windows only.
 
     ``changed`` names customer-windows whose silver rows changed; their gold
-    rows are rebuilt from current silver (restricted to those windows before
-    the join) and replace the stored ones.  Other gold rows and partitions are
-    left alone.
+    rows are rebuilt from current silver and replace the stored ones.  Silver
+    inputs that carry the window-date partition column are first pruned to
+    the days of the changed windows (a short list, one entry per day), so a
+    refresh reads only those partitions; the semi-join then keeps only the
+    changed windows.  Other gold rows and partitions are left alone.
     """
     groups = (changed.select(*CUSTOMER_WINDOW).where(F.col("customerID").isNotNull())
               .distinct())
-    fresh = gold_join(restrict_to(tx, groups, CUSTOMER_WINDOW),
-                      restrict_to(logs, groups, CUSTOMER_WINDOW),
-                      restrict_to(posts, groups, CUSTOMER_WINDOW))
+    days = [r[0] for r in with_partition_column(groups, GOLD)
+            .select(WINDOW_PARTITION).distinct().collect()]
+
+    def pruned(df: DataFrame) -> DataFrame:
+        if WINDOW_PARTITION in df.columns:
+            df = df.where(F.col(WINDOW_PARTITION).isin(days))
+        return restrict_to(df, groups, CUSTOMER_WINDOW)
+
+    fresh = gold_join(pruned(tx), pruned(logs), pruned(posts))
     replace_groups(fresh, groups, lake.table_path(GOLD), GOLD, CUSTOMER_WINDOW)
 
 

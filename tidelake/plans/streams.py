@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 
 from tidelake.layout import Lake
 from tidelake.plans.inputs import new_lake
-from tidelake.schema import (BRONZE_LOGS, BRONZE_POSTS, BRONZE_TABLES, BRONZE_TRANSACTIONS, GOLD,
-                             SILVER_LOGS, SILVER_POSTS, SILVER_TABLES, SILVER_TRANSACTIONS,
-                             TableSpec)
+from tidelake.schema import (BRONZE_LOGS, BRONZE_POSTS, BRONZE_TABLES, BRONZE_TRANSACTIONS,
+                             COLUMN_TYPES, GOLD, SILVER_LOGS, SILVER_POSTS, SILVER_TABLES,
+                             SILVER_TRANSACTIONS, TableSpec)
 from tidelake.sources.catalog import find_table, layer_schemas, register_lake
 from tidelake.sources.tables import read_table, write_table
+from tidelake.streaming.gold import start_gold_join_stream
 from tidelake.streaming.late import LATE_TRANSACTIONS, start_late_stream
-from tidelake.streaming.pipeline import (await_all, drain_bronze, drain_silver, register_written,
-                                         run_once)
+from tidelake.streaming.pipeline import (BRONZE_OF_SILVER, await_all, drain_bronze, drain_silver,
+                                         register_written, run_once)
 from tidelake.streaming.silver import read_change_feed
 
 MESSAGES_GLOB = "messages.parquet"
@@ -69,14 +70,10 @@ def bronze_posts_stream(spark: SparkSession, folder: str) -> DataFrame:
     return _bronze_one(spark, folder, BRONZE_POSTS)
 
 
-_BRONZE_OF = {SILVER_TRANSACTIONS.name: BRONZE_TRANSACTIONS, SILVER_LOGS.name: BRONZE_LOGS,
-              SILVER_POSTS.name: BRONZE_POSTS}
-
-
 def _silver_one(spark: SparkSession, folder: str, spec: TableSpec,
                 watermark_delay: str | None = None) -> DataFrame:
     lake = new_lake(spark, f"{spec.name}-stream")
-    bronze = _BRONZE_OF[spec.name]
+    bronze = BRONZE_OF_SILVER[spec.name]
     drain_bronze(spark, folder, lake, MESSAGES_GLOB, tables=(bronze,))
     drain_silver(spark, lake, tables=(spec,), watermark_delay=watermark_delay)
     register_written(spark, lake, (bronze, spec))
@@ -122,6 +119,25 @@ def gold_stream(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, lake.table_path(GOLD), GOLD)
 
 
+def window_table_stream(spark: SparkSession, folder: str, table: str,
+                        spec: TableSpec) -> DataFrame:
+    """A stored window table of ``folder`` read as an append-only stream."""
+    schema = ", ".join(f"`{c}` {COLUMN_TYPES[c]}" for c in spec.columns)
+    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet")
+                 .parquet(folder))
+
+
+def stream_gold_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold from the stored window tables through a stream-stream join."""
+    lake = new_lake(spark, "gold-join")
+    query = start_gold_join_stream(
+        window_table_stream(spark, folder, "tx_windows", SILVER_TRANSACTIONS),
+        window_table_stream(spark, folder, "log_windows", SILVER_LOGS),
+        window_table_stream(spark, folder, "post_windows", SILVER_POSTS), lake)
+    await_all([query])
+    return read_table(spark, lake.table_path(GOLD), GOLD)
+
+
 def end_to_end_stream(spark: SparkSession, folder: str) -> DataFrame:
     """All seven writers from the message stream to a current gold table."""
     return gold_stream(spark, folder)

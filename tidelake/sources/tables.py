@@ -26,13 +26,24 @@ ROWS_PER_WRITE_TASK = 2_000_000
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a table written by a completed job."""
+    """True when ``path`` holds a table with at least one committed write.
+
+    A batch write leaves ``_SUCCESS``; a streaming file sink keeps a commit
+    log in ``_spark_metadata`` that is created when the query starts and
+    holds one entry per committed micro-batch.
+    """
     jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and (
-        fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
-        or fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_spark_metadata")))
+    fs = hpath.getFileSystem(conf)
+    if not fs.exists(hpath):
+        return False
+    if fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")):
+        return True
+    log = jvm.org.apache.hadoop.fs.Path(path + "/_spark_metadata")
+    if not fs.exists(log):
+        return False
+    return any(not st.getPath().getName().startswith(".") for st in fs.listStatus(log))
 
 
 def ensure_folder(spark: SparkSession, path: str) -> None:

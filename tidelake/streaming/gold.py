@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tidelake.layout import Lake
+from tidelake.operators.gold import gold_join
 from tidelake.plans.maintenance import refresh_gold
-from tidelake.schema import SILVER_LOGS, SILVER_POSTS, SILVER_TABLES, SILVER_TRANSACTIONS, TableSpec
-from tidelake.sources.tables import empty_table, ensure_folder, read_table, table_exists
+from tidelake.schema import (GOLD, SILVER_LOGS, SILVER_POSTS, SILVER_TABLES, SILVER_TRANSACTIONS,
+                             TableSpec)
+from tidelake.sources.tables import (empty_table, ensure_folder, read_table, table_exists,
+                                     with_partition_column)
 from tidelake.streaming.silver import change_feed_stream
 from tidelake.streaming.triggers import AVAILABLE_NOW, LAKE_LOCK
 
@@ -20,7 +23,7 @@ def current_silver(spark: SparkSession, lake: Lake, spec: TableSpec) -> DataFram
     """The stored silver table, or no rows when nothing was written yet."""
     path = lake.table_path(spec)
     if table_exists(spark, path):
-        return read_table(spark, path, spec)
+        return read_table(spark, path, spec, with_partition=True)
     return empty_table(spark, spec)
 
 
@@ -58,3 +61,21 @@ def start_gold_stream(spark: SparkSession, lake: Lake,
                  .option("checkpointLocation", lake.checkpoint("gold"))
                  .trigger(**trigger)
                  .start())
+
+
+def start_gold_join_stream(tx: DataFrame, logs: DataFrame, posts: DataFrame, lake: Lake,
+                           trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
+    """Gold as a three-way stream-stream inner join, for append-only inputs.
+
+    Every row of each input is kept in join state (there is no time bound),
+    and each new row is matched against all rows seen so far on the other
+    sides, so the appended output is exactly the join of everything read.
+    Inputs whose rows get superseded (silver under upserts) must use the
+    change-feed refresh of :func:`start_gold_stream` instead.
+    """
+    joined = with_partition_column(gold_join(tx, logs, posts), GOLD)
+    return (joined.writeStream.format("parquet").outputMode("append")
+                  .partitionBy(GOLD.partition_column)
+                  .option("checkpointLocation", lake.checkpoint("gold_join"))
+                  .trigger(**trigger)
+                  .start(lake.table_path(GOLD)))

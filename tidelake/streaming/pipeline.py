@@ -2,19 +2,30 @@
 
 from __future__ import annotations
 
+import threading
+import time
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tidelake.layout import Lake
-from tidelake.schema import (ALL_TABLES, BRONZE_TABLES, BRONZE_TRANSACTIONS, SILVER_TABLES,
+from tidelake.schema import (ALL_TABLES, BRONZE_LOGS, BRONZE_POSTS, BRONZE_TABLES,
+                             BRONZE_TRANSACTIONS, SILVER_LOGS, SILVER_POSTS, SILVER_TABLES,
                              SILVER_TRANSACTIONS)
 from tidelake.sources.catalog import ensure_schemas, register_table
-from tidelake.sources.tables import ensure_folder, table_exists
+from tidelake.sources.tables import table_exists
 from tidelake.streaming.bronze import start_bronze_fanout
 from tidelake.streaming.gold import start_gold_stream
 from tidelake.streaming.silver import start_silver_stream
 from tidelake.streaming.triggers import AVAILABLE_NOW
 
+# Bronze table each silver table is aggregated from.
+BRONZE_OF_SILVER = {
+    SILVER_TRANSACTIONS.name: BRONZE_TRANSACTIONS,
+    SILVER_LOGS.name: BRONZE_LOGS,
+    SILVER_POSTS.name: BRONZE_POSTS,
+}
+
 # Upper bound on waiting for one layer to drain, in seconds.
 DRAIN_TIMEOUT = 3600
 
@@ -69,22 +80,84 @@ def run_once(spark: SparkSession, source: str, lake: Lake, glob: str | None = No
         register_written(spark, lake)
 
 
-def start_continuous(spark: SparkSession, source: str, lake: Lake, glob: str | None = None,
-                     interval: str = "30 seconds") -> list[StreamingQuery]:
-    """Start all seven writers with a processing-time trigger.
+class ContinuousPipeline:
+    """All seven writers running with a processing-time trigger.
 
-    Layers run concurrently; silver upserts and gold refreshes share the
-    lake lock, so gold never reads a silver partition mid-rewrite.  Returns
-    the running queries; stop them to end the pipeline.
+    Bronze writers and the gold stream start at once.  Each silver stream
+    starts as soon as its bronze table has committed its first files: a file
+    stream fixes its partition columns when it starts, so it must not start
+    on a bronze folder that has no partition folders yet.  Silver upserts and
+    gold refreshes share the lake lock, so gold never reads a silver partition
+    mid-rewrite.  All writers live in this application.
     """
-    trigger = {"processingTime": interval}
-    ensure_schemas(spark, lake)
-    for spec in BRONZE_TABLES:
-        ensure_folder(spark, lake.table_path(spec))
-    queries = start_bronze_fanout(spark, source, lake, glob, trigger)
-    queries += [start_silver_stream(spark, lake, spec, trigger) for spec in SILVER_TABLES]
-    queries.append(start_gold_stream(spark, lake, trigger))
-    return queries
+
+    def __init__(self, spark: SparkSession, source: str, lake: Lake, glob: str | None = None,
+                 interval: str = "30 seconds", poll_seconds: float = 1.0):
+        self.spark, self.source, self.lake, self.glob = spark, source, lake, glob
+        self.trigger = {"processingTime": interval}
+        self.poll_seconds = poll_seconds
+        self.bronze: list[StreamingQuery] = []
+        self.silver: dict[str, StreamingQuery] = {}
+        self.gold: StreamingQuery | None = None
+        self._stopping = threading.Event()
+        self._starter: threading.Thread | None = None
+        self._error: Exception | None = None
+
+    def start(self) -> "ContinuousPipeline":
+        ensure_schemas(self.spark, self.lake)
+        self.bronze = start_bronze_fanout(self.spark, self.source, self.lake, self.glob,
+                                          self.trigger)
+        self.gold = start_gold_stream(self.spark, self.lake, self.trigger)
+        self._starter = threading.Thread(target=self._start_silver_when_ready, daemon=True)
+        self._starter.start()
+        return self
+
+    def _start_silver_when_ready(self) -> None:
+        try:
+            pending = list(SILVER_TABLES)
+            while pending and not self._stopping.is_set():
+                for spec in list(pending):
+                    bronze = BRONZE_OF_SILVER[spec.name]
+                    if table_exists(self.spark, self.lake.table_path(bronze)):
+                        self.silver[spec.name] = start_silver_stream(
+                            self.spark, self.lake, spec, self.trigger)
+                        pending.remove(spec)
+                self._stopping.wait(self.poll_seconds)
+        except Exception as exc:
+            # Reported to the caller by settle().
+            self._error = exc
+
+    @property
+    def queries(self) -> list[StreamingQuery]:
+        return self.bronze + list(self.silver.values()) + ([self.gold] if self.gold else [])
+
+    def settle(self, timeout: float = DRAIN_TIMEOUT) -> None:
+        """Block until every layer has processed all input available now."""
+        for q in self.bronze:
+            q.processAllAvailable()
+        deadline = time.monotonic() + timeout
+        while len(self.silver) < len(SILVER_TABLES) and self._error is None:
+            if time.monotonic() > deadline:
+                raise TimeoutError("silver streams did not start")
+            time.sleep(self.poll_seconds / 4)
+        if self._error is not None:
+            raise RuntimeError("starting a silver stream failed") from self._error
+        for spec in SILVER_TABLES:
+            self.silver[spec.name].processAllAvailable()
+        self.gold.processAllAvailable()
+
+    def stop(self) -> None:
+        self._stopping.set()
+        if self._starter is not None:
+            self._starter.join()
+        for q in self.queries:
+            q.stop()
+
+
+def start_continuous(spark: SparkSession, source: str, lake: Lake, glob: str | None = None,
+                     interval: str = "30 seconds") -> ContinuousPipeline:
+    """Start the whole chain continuously; stop it with ``.stop()``."""
+    return ContinuousPipeline(spark, source, lake, glob, interval).start()
 
 
 def drain_transactions_chain(spark: SparkSession, source: str, lake: Lake,
