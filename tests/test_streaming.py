@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +14,8 @@ from tidelake.layout import Lake
 from tidelake.operators.gold import gold_join
 from tidelake.operators.rollups import customer_rollup_over_gold
 from tidelake.plans.silver import silver_from_events
-from tidelake.schema import GOLD, SILVER_LOGS, SILVER_POSTS, SILVER_TRANSACTIONS
+from tidelake.schema import (BRONZE_TRANSACTIONS, GOLD, MESSAGE_SCHEMA, SILVER_LOGS, SILVER_POSTS,
+                             SILVER_TRANSACTIONS)
 from tidelake.sources.tables import read_table
 from tidelake.streaming.pipeline import (drain_bronze, drain_gold, drain_silver, run_once,
                                          start_continuous)
@@ -112,3 +115,26 @@ def test_continuous_mode_settles_on_batch_result(spark, scratch_dir):
     finally:
         pipeline.stop()
     check_lake(spark, lake)
+
+
+def test_watermark_drops_events_later_than_the_delay(spark, scratch_dir):
+    landing = scratch_dir + "/landing"
+    # Made-up late arrival: a purchase at 10:00 arrives after one at 14:00.
+    early, late = list(golden.GOLDEN[3]), list(golden.GOLDEN[0])
+    early[9] = "14:00:00"
+    rows = [(1, "0", dt.datetime(2024, 1, 1, 15), None, "application/json", golden.body(early)),
+            (2, "0", dt.datetime(2024, 1, 1, 15, 1), None, "application/json", golden.body(late))]
+    # Each message lands and is drained as its own micro-batch.
+    for row in rows:
+        spark.createDataFrame([row], MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        for name, delay in (("plain", None), ("bounded", "1 hour")):
+            lake = Lake(f"{scratch_dir}/{name}")
+            drain_bronze(spark, landing, lake, tables=(BRONZE_TRANSACTIONS,))
+            drain_silver(spark, lake, tables=(SILVER_TRANSACTIONS,), watermark_delay=delay)
+    hours = {}
+    for name in ("plain", "bounded"):
+        lake = Lake(f"{scratch_dir}/{name}")
+        table = read_table(spark, lake.table_path(SILVER_TRANSACTIONS), SILVER_TRANSACTIONS)
+        hours[name] = {r.window_start.hour for r in table.collect()}
+    assert hours["plain"] == {10, 14}
+    assert hours["bounded"] == {14}
