@@ -31,6 +31,13 @@ RECOMMENDED_CONF = {
 }
 
 
+# Tasks of the job that lists a table's files and partition folders.  Spark's
+# default (10,000) suits the largest clusters; a bronze table with a couple of
+# thousand date folders then becomes thousands of tiny listing tasks.  Twice
+# the session's parallelism lists the same folders in a few waves.
+LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
 def build_session(master: str | None = None, app_name: str = "tidelake",
                   shuffle_partitions: int | None = None,
                   extra_conf: dict[str, str] | None = None) -> SparkSession:
@@ -45,7 +52,10 @@ def build_session(master: str | None = None, app_name: str = "tidelake",
     conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if LISTING_PARALLELISM not in conf:
+        spark.conf.set(LISTING_PARALLELISM, str(2 * spark.sparkContext.defaultParallelism))
+    return spark
 
 
 def work_root(spark: SparkSession) -> str:
