@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -135,7 +133,3 @@ def silver_transactions_incremental(spark: SparkSession, folder: str,
                                     cut: dt.datetime = DEFAULT_CUT) -> DataFrame:
     """Stored silver transactions refreshed with the messages arriving after ``cut``."""
     return _incremental(spark, folder, SILVER_TRANSACTIONS, cut)
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
