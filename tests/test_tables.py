@@ -55,3 +55,14 @@ def test_default_write_is_one_file_per_date(spark, scratch_dir):
     assert set(files.values()) == {1}
     assert read_table(spark, path, BRONZE_TRANSACTIONS).where(
         F.col("lastTransactionDate").isNull()).count() == 1
+
+
+def test_many_hot_values_split_without_broadcast(spark, scratch_dir, monkeypatch):
+    from tidelake.sources import tables
+    monkeypatch.setattr(tables, "MAX_BROADCAST_HOT_VALUES", 0)
+    src = bronze_rows(spark)
+    path = scratch_dir + "/bronze_transactions"
+    write_table(src, path, BRONZE_TRANSACTIONS, rows_per_task=10)
+    back = read_table(spark, path, BRONZE_TRANSACTIONS)
+    assert normalise(spark_rows(back)) == normalise(spark_rows(src))
+    assert files_per_date(back)[f"lastTransactionDate={HOT}"] > 2

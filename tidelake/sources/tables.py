@@ -23,6 +23,9 @@ from tidelake.schema import COLUMN_TYPES, WINDOW_PARTITION, TableSpec
 MAX_RECORDS_PER_FILE = 5_000_000
 # A partition value with more rows than this is written by several tasks.
 ROWS_PER_WRITE_TASK = 2_000_000
+# Most hot partition values whose slot counts are broadcast to the writers;
+# beyond it every value gets the largest slot count instead.
+MAX_BROADCAST_HOT_VALUES = 100_000
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -101,6 +104,11 @@ def cluster_by_partition(df: DataFrame, part: str, slot_columns: tuple[str, ...]
     n = _write_parallelism(spark)
     if not hot or not slot_columns:
         return df.repartition(n, F.col(part))
+    if len(hot) > MAX_BROADCAST_HOT_VALUES:
+        # Too many hot values to broadcast: split every value evenly.
+        widest = max(k for _, k in hot)
+        slot = F.pmod(F.xxhash64(*[F.col(c) for c in slot_columns]), F.lit(widest))
+        return df.repartition(n, F.col(part), slot)
     part_type = df.schema[part].dataType.simpleString()
     slots = spark.createDataFrame(hot, f"`_hot_value` {part_type}, `_slots` int")
     joined = df.join(F.broadcast(slots), df[part].eqNullSafe(slots["_hot_value"]), "left")
