@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB reference SQL as multisets."""
+"""Comparing Spark results with DuckDB formulations as multisets."""
 
 from __future__ import annotations
 

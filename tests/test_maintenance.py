@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, normalise, spark_rows
 from tidelake.layout import Lake
 from tidelake.operators.upsert import DuplicateKeyError
-from tidelake.plans import maintenance, reference_sql
+from tidelake.plans import maintenance, duckdb_sql
 from tidelake.schema import SILVER_TRANSACTIONS
 from tidelake.sources.tables import read_table, upsert_table
 
@@ -92,23 +92,23 @@ def test_update_batches_latest_wins_even_when_null(spark, scratch_dir):
     assert len(rows) == 1 and rows[0].total_amount is None and rows[0].transaction_count == 5
 
 
-def test_keyed_upsert_matches_reference(spark, medium):
-    assert_same_rows(maintenance.keyed_upsert(spark, medium), reference_sql.KEYED_UPSERT_SQL, medium)
+def test_keyed_upsert_matches_sql(spark, medium):
+    assert_same_rows(maintenance.keyed_upsert(spark, medium), duckdb_sql.KEYED_UPSERT_SQL, medium)
 
 
 def test_keyed_upsert_odd(spark, data_root):
     odd = str(data_root / "odd")
-    assert_same_rows(maintenance.keyed_upsert(spark, odd), reference_sql.KEYED_UPSERT_SQL, odd)
+    assert_same_rows(maintenance.keyed_upsert(spark, odd), duckdb_sql.KEYED_UPSERT_SQL, odd)
 
 
-def test_gold_refresh_matches_reference(spark, medium):
+def test_gold_refresh_matches_sql(spark, medium):
     assert_same_rows(maintenance.gold_refresh_after_upsert(spark, medium),
-                     reference_sql.GOLD_REFRESH_AFTER_UPSERT_SQL, medium)
+                     duckdb_sql.GOLD_REFRESH_AFTER_UPSERT_SQL, medium)
 
 
 def test_table_overwrite(spark, medium):
     assert_same_rows(maintenance.table_overwrite(spark, medium),
-                     reference_sql.TABLE_OVERWRITE_SQL, medium)
+                     duckdb_sql.TABLE_OVERWRITE_SQL, medium)
 
 
 def test_file_inventory_counts_rows(spark, small):
@@ -116,4 +116,4 @@ def test_file_inventory_counts_rows(spark, small):
     rows = inv.collect()
     assert all(r.file_count >= 1 and r.total_bytes > 0 for r in rows)
     assert_same_rows(inv.select("lastTransactionDate", "row_count"),
-                     reference_sql.TABLE_FILE_INVENTORY_ROWS_SQL, small)
+                     duckdb_sql.TABLE_FILE_INVENTORY_ROWS_SQL, small)

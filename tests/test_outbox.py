@@ -5,13 +5,13 @@ from __future__ import annotations
 import json
 
 from tests.compare import assert_same_rows
-from tidelake.plans import outbox, reference_sql
+from tidelake.plans import outbox, duckdb_sql
 from tidelake.schema import EVENT_FIELDS
 
 
 def test_derive_fields(spark, medium):
     assert_same_rows(outbox.event_derive_fields(spark, medium),
-                     reference_sql.EVENT_DERIVE_FIELDS_SQL, medium)
+                     duckdb_sql.EVENT_DERIVE_FIELDS_SQL, medium)
 
 
 def test_publish_writes_all_seventeen_fields(spark, small):
@@ -25,11 +25,11 @@ def test_publish_writes_all_seventeen_fields(spark, small):
 
 
 def test_roundtrip_gives_back_outbox_fields(spark, medium):
-    assert_same_rows(outbox.outbox_roundtrip(spark, medium), reference_sql.OUTBOX_ROUNDTRIP_SQL,
+    assert_same_rows(outbox.outbox_roundtrip(spark, medium), duckdb_sql.OUTBOX_ROUNDTRIP_SQL,
                      medium, places=6)
 
 
 def test_roundtrip_odd(spark, data_root):
     odd = str(data_root / "odd")
-    assert_same_rows(outbox.outbox_roundtrip(spark, odd), reference_sql.OUTBOX_ROUNDTRIP_SQL,
+    assert_same_rows(outbox.outbox_roundtrip(spark, odd), duckdb_sql.OUTBOX_ROUNDTRIP_SQL,
                      odd, places=6)

@@ -7,13 +7,13 @@ import json
 from collections import defaultdict
 
 from tests.compare import duck, normalise
-from tidelake.plans import gold, reference_sql
+from tidelake.plans import gold, duckdb_sql
 from tidelake.schema import SERVING_COLUMNS
 
 
 def gold_rows(folder):
     return duck(folder).execute(
-        f"SELECT {', '.join(SERVING_COLUMNS)} FROM ({reference_sql.GOLD_FROM_WINDOWS_SQL})"
+        f"SELECT {', '.join(SERVING_COLUMNS)} FROM ({duckdb_sql.GOLD_FROM_WINDOWS_SQL})"
     ).fetchall()
 
 

@@ -1,27 +1,27 @@
-"""Streaming jobs over the message table compared with the batch reference."""
+"""Streaming jobs over the message table compared with their DuckDB formulations."""
 
 from __future__ import annotations
 
 import pytest
 
 from tests.compare import assert_same_rows
-from tidelake.plans import reference_sql, streams
+from tidelake.plans import duckdb_sql, streams
 
 CASES = [
-    ("bronze_ingest_stream", streams.bronze_ingest_stream, reference_sql.BRONZE_INGEST_STREAM_SQL),
-    ("bronze_logs_stream", streams.bronze_logs_stream, reference_sql.BRONZE_LOGS_SQL),
+    ("bronze_ingest_stream", streams.bronze_ingest_stream, duckdb_sql.BRONZE_INGEST_STREAM_SQL),
+    ("bronze_logs_stream", streams.bronze_logs_stream, duckdb_sql.BRONZE_LOGS_SQL),
     ("silver_transactions_stream", streams.silver_transactions_stream,
-     reference_sql.SILVER_TRANSACTIONS_SQL),
-    ("silver_posts_stream", streams.silver_posts_stream, reference_sql.SILVER_POSTS_SQL),
-    ("silver_change_feed", streams.silver_change_feed, reference_sql.SILVER_CHANGE_FEED_SQL),
-    ("stream_late_data", streams.stream_late_data, reference_sql.STREAM_LATE_DATA_SQL),
-    ("end_to_end_stream", streams.end_to_end_stream, reference_sql.GOLD_FROM_MESSAGES_SQL),
-    ("table_compaction", streams.table_compaction, reference_sql.BRONZE_TRANSACTIONS_SQL),
+     duckdb_sql.SILVER_TRANSACTIONS_SQL),
+    ("silver_posts_stream", streams.silver_posts_stream, duckdb_sql.SILVER_POSTS_SQL),
+    ("silver_change_feed", streams.silver_change_feed, duckdb_sql.SILVER_CHANGE_FEED_SQL),
+    ("stream_late_data", streams.stream_late_data, duckdb_sql.STREAM_LATE_DATA_SQL),
+    ("end_to_end_stream", streams.end_to_end_stream, duckdb_sql.GOLD_FROM_MESSAGES_SQL),
+    ("table_compaction", streams.table_compaction, duckdb_sql.BRONZE_TRANSACTIONS_SQL),
 ]
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_stream_job_matches_reference(spark, small, name, job, sql):
+def test_stream_job_matches_sql(spark, small, name, job, sql):
     assert_same_rows(job(spark, small), sql, small)
 
 
@@ -57,4 +57,4 @@ def test_catalog_schemas_lists_layers(spark, small):
 
 def test_stream_stream_join_equals_gold(spark, medium):
     assert_same_rows(streams.stream_gold_join(spark, medium),
-                     reference_sql.GOLD_FROM_WINDOWS_SQL, medium)
+                     duckdb_sql.GOLD_FROM_WINDOWS_SQL, medium)

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the batch jobs return.
+"""DuckDB SQL stating what the jobs return.
 
 Each constant is an independent formulation of one job over the input
 tables registered as views under their own names (``messages``,
