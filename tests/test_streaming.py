@@ -38,8 +38,9 @@ def rows_of(df):
 def check_lake(spark, lake):
     gold, silvers = batch_gold(spark)
     for spec, want in zip((SILVER_TRANSACTIONS, SILVER_LOGS, SILVER_POSTS), silvers):
-        assert rows_of(read_table(spark, lake.table_path(spec), spec)) == rows_of(want), spec.name
-    stored = read_table(spark, lake.table_path(GOLD), GOLD)
+        stored = read_table(spark, lake.table_path(spec), lake.spec(spec))
+        assert rows_of(stored) == rows_of(want), spec.name
+    stored = read_table(spark, lake.table_path(GOLD), lake.spec(GOLD))
     assert rows_of(stored) == rows_of(gold)
     assert stored.count() == 10
     assert set(rows_of(customer_rollup_over_gold(stored))) == set(
@@ -61,6 +62,18 @@ def test_stream_equals_batch(spark, scratch_dir, chunks):
     check_lake(spark, lake)
 
 
+def test_hourly_partitioned_lake(spark, scratch_dir):
+    lake = Lake(scratch_dir + "/lake", window_granularity="hour")
+    landing = scratch_dir + "/landing"
+    for chunk in ([0, 1, 2], [3, 4, 5, 6, 7]):
+        golden.land(spark, landing, chunk)
+        run_once(spark, landing, lake, register=False)
+    check_lake(spark, lake)
+    gold_files = read_table(spark, lake.table_path(GOLD), lake.spec(GOLD)).inputFiles()
+    assert {f.rsplit("/", 2)[1] for f in gold_files} == {
+        "window_hour=2024-01-01T10"}
+
+
 def test_restart_resumes_from_checkpoints(spark, scratch_dir):
     lake = Lake(scratch_dir + "/lake")
     landing = scratch_dir + "/landing"

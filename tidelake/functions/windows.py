@@ -52,6 +52,14 @@ def split_window(window: str = "window") -> list[Column]:
             F.col(f"{window}.end").alias("window_end")]
 
 
+def utc_hour(ts: Column) -> Column:
+    """UTC hour of an instant as text, ``yyyy-MM-ddTHH``, whatever the session
+    time zone; sorts in time order."""
+    micros = F.unix_micros(ts)
+    hour = F.pmod(F.floor(micros / 3_600_000_000), F.lit(24)).cast("int")
+    return F.concat(utc_date(ts).cast("string"), F.lit("T"), F.lpad(hour.cast("string"), 2, "0"))
+
+
 def utc_date(ts: Column) -> Column:
     """Calendar date of an instant in UTC, whatever the session time zone.
 

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from tidelake.schema import TableSpec
+from tidelake.schema import WINDOW_HOUR_PARTITION, WINDOW_PARTITION, WINDOW_PARTITIONS, TableSpec
 
 
 def _join(*parts: str) -> str:
@@ -18,6 +18,15 @@ class Lake:
 
     root: str
     namespace: str = "tidelake"
+    # "day" or "hour": how finely silver and gold are partitioned by window.
+    window_granularity: str = "day"
+
+    def spec(self, spec: TableSpec) -> TableSpec:
+        """The spec as stored in this lake (its window partition granularity)."""
+        if spec.partition_column not in WINDOW_PARTITIONS:
+            return spec
+        column = WINDOW_HOUR_PARTITION if self.window_granularity == "hour" else WINDOW_PARTITION
+        return replace(spec, partition_column=column)
 
     def table_path(self, spec: TableSpec | str, layer: str | None = None) -> str:
         if isinstance(spec, TableSpec):

@@ -27,7 +27,7 @@ def build_lake(messages: DataFrame, lake: Lake) -> DataFrame:
     decoded = decode_messages(messages, keep=BROKER_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_bronze(decoded, lake)
-        for spec in SILVER_TABLES:
+        for spec in map(lake.spec, SILVER_TABLES):
             write_table(silver_from_events(decoded, spec), lake.table_path(spec), spec)
     finally:
         decoded.unpersist()
@@ -45,5 +45,5 @@ def customer_rollup_from_messages(spark: SparkSession, folder: str) -> DataFrame
     """
     lake = new_lake(spark, "chain")
     build_lake(read_messages(spark, input_path(folder, "messages")), lake)
-    gold = read_table(spark, lake.table_path(GOLD), GOLD)
+    gold = read_table(spark, lake.table_path(GOLD), lake.spec(GOLD))
     return customer_rollup_over_gold(gold)

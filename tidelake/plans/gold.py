@@ -44,8 +44,9 @@ def join_transactions_logs(spark: SparkSession, folder: str) -> DataFrame:
 def build_gold(tx: DataFrame, logs: DataFrame, posts: DataFrame, lake: Lake) -> DataFrame:
     """Write the gold table of the three silver inputs and read it back."""
     spark = tx.sparkSession
-    write_table(gold_join(tx, logs, posts), lake.table_path(GOLD), GOLD)
-    return read_table(spark, lake.table_path(GOLD), GOLD)
+    gold = lake.spec(GOLD)
+    write_table(gold_join(tx, logs, posts), lake.table_path(gold), gold)
+    return read_table(spark, lake.table_path(gold), gold)
 
 
 def gold_enriched(spark: SparkSession, folder: str) -> DataFrame:

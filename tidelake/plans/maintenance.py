@@ -11,8 +11,7 @@ from tidelake.operators.upsert import DuplicateKeyError, latest_per_key
 from tidelake.plans.gold import build_gold, stored_windows
 from tidelake.plans.ingest import ingest_messages
 from tidelake.plans.inputs import input_path, new_lake, read_input
-from tidelake.schema import (BRONZE_TRANSACTIONS, CUSTOMER_WINDOW, GOLD, SILVER_TRANSACTIONS,
-                             WINDOW_PARTITION, TableSpec)
+from tidelake.schema import BRONZE_TRANSACTIONS, CUSTOMER_WINDOW, GOLD, SILVER_TRANSACTIONS, TableSpec
 from tidelake.sources.messages import read_messages
 from tidelake.sources.tables import (overwrite_table, read_table, replace_groups, upsert_table,
                                      with_partition_column, write_table)
@@ -45,11 +44,12 @@ def apply_update_batches(updates: DataFrame, path: str, spec: TableSpec,
 
 def upserted_transactions(spark: SparkSession, folder: str, lake: Lake) -> DataFrame:
     """Stored silver transactions (from ``tx_windows``) after the update batches."""
-    path = lake.table_path(SILVER_TRANSACTIONS)
+    spec = lake.spec(SILVER_TRANSACTIONS)
+    path = lake.table_path(spec)
     tx, _, _ = stored_windows(spark, folder)
-    write_table(tx, path, SILVER_TRANSACTIONS)
-    apply_update_batches(read_input(spark, folder, "tx_window_updates"), path, SILVER_TRANSACTIONS)
-    return read_table(spark, path, SILVER_TRANSACTIONS, with_partition=True)
+    write_table(tx, path, spec)
+    apply_update_batches(read_input(spark, folder, "tx_window_updates"), path, spec)
+    return read_table(spark, path, spec, with_partition=True)
 
 
 def keyed_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,18 +75,21 @@ def refresh_gold(changed: DataFrame, tx: DataFrame, logs: DataFrame, posts: Data
     refresh reads only those partitions; the semi-join then keeps only the
     changed windows.  Other gold rows and partitions are left alone.
     """
+    gold = lake.spec(GOLD)
+    part = gold.partition_column
     groups = (changed.select(*CUSTOMER_WINDOW).where(F.col("customerID").isNotNull())
               .distinct())
-    days = [r[0] for r in with_partition_column(groups, GOLD)
-            .select(WINDOW_PARTITION).distinct().collect()]
+    # One value per day (or hour) the changed windows fall in.
+    touched = [r[0] for r in with_partition_column(groups, gold)
+               .select(part).distinct().collect()]
 
     def pruned(df: DataFrame) -> DataFrame:
-        if WINDOW_PARTITION in df.columns:
-            df = df.where(F.col(WINDOW_PARTITION).isin(days))
+        if part in df.columns:
+            df = df.where(F.col(part).isin(touched))
         return restrict_to(df, groups, CUSTOMER_WINDOW)
 
     fresh = gold_join(pruned(tx), pruned(logs), pruned(posts))
-    replace_groups(fresh, groups, lake.table_path(GOLD), GOLD, CUSTOMER_WINDOW)
+    replace_groups(fresh, groups, lake.table_path(gold), gold, CUSTOMER_WINDOW)
 
 
 def gold_refresh_after_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,7 +100,7 @@ def gold_refresh_after_upsert(spark: SparkSession, folder: str) -> DataFrame:
     tx_now = upserted_transactions(spark, folder, lake)
     changed = read_input(spark, folder, "tx_window_updates")
     refresh_gold(changed, tx_now, logs, posts, lake)
-    return read_table(spark, lake.table_path(GOLD), GOLD)
+    return read_table(spark, lake.table_path(GOLD), lake.spec(GOLD))
 
 
 def latest_batch(updates: DataFrame, batch_col: str = "batch_id") -> DataFrame:
@@ -109,10 +112,11 @@ def latest_batch(updates: DataFrame, batch_col: str = "batch_id") -> DataFrame:
 def table_overwrite(spark: SparkSession, folder: str) -> DataFrame:
     """A silver transactions table replaced by the latest micro-batch alone."""
     lake = new_lake(spark, "overwrite")
-    path = lake.table_path(SILVER_TRANSACTIONS)
+    spec = lake.spec(SILVER_TRANSACTIONS)
+    path = lake.table_path(spec)
     batch = latest_batch(read_input(spark, folder, "tx_window_updates"))
-    overwrite_table(batch.select(*SILVER_TRANSACTIONS.columns), path, SILVER_TRANSACTIONS)
-    return read_table(spark, path, SILVER_TRANSACTIONS)
+    overwrite_table(batch.select(*spec.columns), path, spec)
+    return read_table(spark, path, spec)
 
 
 def file_inventory(spark: SparkSession, path: str, partition_column: str) -> DataFrame:

@@ -88,6 +88,7 @@ def refresh_silver(new_events: DataFrame, lake: Lake, spec: TableSpec) -> None:
     partitions without new events are neither read nor written.
     """
     spark = new_events.sparkSession
+    spec = lake.spec(spec)
     path = lake.table_path(spec)
     part = spec.partition_column
     delta = with_partition_column(silver_from_events(new_events, spec), spec)
@@ -112,9 +113,10 @@ def _incremental(spark: SparkSession, folder: str, spec: TableSpec,
     before = decode_messages(messages.where(F.col("enqueued_at") < F.lit(cut)))
     after = decode_messages(messages.where(F.col("enqueued_at") >= F.lit(cut)))
     lake = new_lake(spark, f"{spec.name}-incremental")
-    write_table(silver_from_events(before, spec), lake.table_path(spec), spec)
+    stored = lake.spec(spec)
+    write_table(silver_from_events(before, spec), lake.table_path(stored), stored)
     refresh_silver(after, lake, spec)
-    return read_table(spark, lake.table_path(spec), spec)
+    return read_table(spark, lake.table_path(stored), stored)
 
 
 def silver_logs_incremental(spark: SparkSession, folder: str,

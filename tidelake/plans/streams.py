@@ -77,7 +77,7 @@ def _silver_one(spark: SparkSession, folder: str, spec: TableSpec,
     drain_bronze(spark, folder, lake, MESSAGES_GLOB, tables=(bronze,))
     drain_silver(spark, lake, tables=(spec,), watermark_delay=watermark_delay)
     register_written(spark, lake, (bronze, spec))
-    return read_table(spark, lake.table_path(spec), spec)
+    return read_table(spark, lake.table_path(spec), lake.spec(spec))
 
 
 def silver_transactions_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,7 +116,7 @@ def gold_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The gold table after bronze, silver and gold streams drain."""
     lake = new_lake(spark, "gold-stream")
     run_once(spark, folder, lake, MESSAGES_GLOB)
-    return read_table(spark, lake.table_path(GOLD), GOLD)
+    return read_table(spark, lake.table_path(GOLD), lake.spec(GOLD))
 
 
 def window_table_stream(spark: SparkSession, folder: str, table: str,
@@ -135,7 +135,7 @@ def stream_gold_join(spark: SparkSession, folder: str) -> DataFrame:
         window_table_stream(spark, folder, "log_windows", SILVER_LOGS),
         window_table_stream(spark, folder, "post_windows", SILVER_POSTS), lake)
     await_all([query])
-    return read_table(spark, lake.table_path(GOLD), GOLD)
+    return read_table(spark, lake.table_path(GOLD), lake.spec(GOLD))
 
 
 def end_to_end_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,7 +147,7 @@ def stream_late_data(spark: SparkSession, folder: str) -> DataFrame:
     """Windows that received late events, with totals including them."""
     lake = new_lake(spark, "late")
     await_all([start_late_stream(spark, folder, lake, MESSAGES_GLOB)])
-    table = read_table(spark, lake.table_path(LATE_TRANSACTIONS), LATE_TRANSACTIONS)
+    table = read_table(spark, lake.table_path(LATE_TRANSACTIONS), lake.spec(LATE_TRANSACTIONS))
     return table.where(F.col("late_count") > 0)
 
 

@@ -46,6 +46,7 @@ WINDOW_DURATION = "30 minutes"
 COLUMN_TYPES = {f.name: f.dataType.simpleString() for f in EVENT_SCHEMA.fields}
 COLUMN_TYPES.update({
     "window_start": "timestamp", "window_end": "timestamp", "window_date": "date",
+    "window_hour": "string",
     "total_amount": "double", "transaction_count": "bigint", "log_count": "bigint",
     "post_count": "bigint", "late_count": "bigint",
 })
@@ -89,7 +90,11 @@ BRONZE_POSTS = TableSpec(
 
 # Silver and gold are partitioned by the UTC date of window_start, a function
 # of the key, so that an upsert rewrites only the partitions its keys fall in.
+# Lakes fed by high-rate streams can partition by the UTC hour instead, so a
+# micro-batch rewrites an hour of windows rather than a whole day.
 WINDOW_PARTITION = "window_date"
+WINDOW_HOUR_PARTITION = "window_hour"
+WINDOW_PARTITIONS = (WINDOW_PARTITION, WINDOW_HOUR_PARTITION)
 
 SILVER_TRANSACTIONS = TableSpec(
     "silver_transactions", "silver",

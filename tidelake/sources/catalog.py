@@ -54,6 +54,7 @@ def register_table(spark: SparkSession, lake: Lake, spec: TableSpec) -> str:
     A registration pointing at another folder (an earlier lake) is replaced;
     the partitions of a partitioned table are discovered from its folders.
     """
+    spec = lake.spec(spec)
     schema = lake.schema_name(spec.layer)
     qualified = f"{_quote(schema)}.{_quote(spec.name)}"
     path = lake.table_path(spec)
@@ -82,7 +83,8 @@ def register_lake(spark: SparkSession, lake: Lake,
     for spec in tables:
         qualified = register_table(spark, lake, spec)
         count = spark.table(qualified).count()
-        rows.append((lake.schema_name(spec.layer), spec.name, spec.partition_column, count))
+        rows.append((lake.schema_name(spec.layer), spec.name, lake.spec(spec).partition_column,
+                     count))
     return spark.createDataFrame(
         rows, "schema_name string, table_name string, partition_column string, row_count bigint")
 

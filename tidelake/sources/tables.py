@@ -14,9 +14,9 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelake.functions.windows import utc_date
+from tidelake.functions.windows import utc_date, utc_hour
 from tidelake.operators.upsert import assert_unique_keys, merge_by_key, null_safe_match
-from tidelake.schema import COLUMN_TYPES, WINDOW_PARTITION, TableSpec
+from tidelake.schema import COLUMN_TYPES, WINDOW_HOUR_PARTITION, WINDOW_PARTITION, TableSpec
 
 # A single output file holds at most this many rows; larger partitions are
 # split into several files of bounded size.
@@ -65,9 +65,12 @@ def empty_table(spark: SparkSession, spec: TableSpec) -> DataFrame:
 
 
 def with_partition_column(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Add the window-date partition column when the spec uses one."""
-    if spec.partition_column == WINDOW_PARTITION and WINDOW_PARTITION not in df.columns:
-        return df.withColumn(WINDOW_PARTITION, utc_date(F.col("window_start")))
+    """Add the window partition column (UTC day or hour) when the spec uses one."""
+    part = spec.partition_column
+    if part == WINDOW_PARTITION and part not in df.columns:
+        return df.withColumn(part, utc_date(F.col("window_start")))
+    if part == WINDOW_HOUR_PARTITION and part not in df.columns:
+        return df.withColumn(part, utc_hour(F.col("window_start")))
     return df
 
 

@@ -21,6 +21,7 @@ from tidelake.streaming.triggers import AVAILABLE_NOW, LAKE_LOCK
 
 def current_silver(spark: SparkSession, lake: Lake, spec: TableSpec) -> DataFrame:
     """The stored silver table, or no rows when nothing was written yet."""
+    spec = lake.spec(spec)
     path = lake.table_path(spec)
     if table_exists(spark, path):
         return read_table(spark, path, spec, with_partition=True)
@@ -73,9 +74,10 @@ def start_gold_join_stream(tx: DataFrame, logs: DataFrame, posts: DataFrame, lak
     Inputs whose rows get superseded (silver under upserts) must use the
     change-feed refresh of :func:`start_gold_stream` instead.
     """
-    joined = with_partition_column(gold_join(tx, logs, posts), GOLD)
+    gold = lake.spec(GOLD)
+    joined = with_partition_column(gold_join(tx, logs, posts), gold)
     return (joined.writeStream.format("parquet").outputMode("append")
-                  .partitionBy(GOLD.partition_column)
+                  .partitionBy(gold.partition_column)
                   .option("checkpointLocation", lake.checkpoint("gold_join"))
                   .trigger(**trigger)
                   .start(lake.table_path(GOLD)))

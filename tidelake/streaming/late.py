@@ -43,9 +43,10 @@ def start_late_stream(spark: SparkSession, source: str, lake: Lake, glob: str |
     """Stream messages into the late-arrival table, upserting each micro-batch."""
     events = decoded_stream(spark, source, glob, keep=("enqueued_at",))
 
+    spec = lake.spec(LATE_TRANSACTIONS)
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_table(batch, lake.table_path(LATE_TRANSACTIONS), LATE_TRANSACTIONS,
-                     check_unique=False)
+        upsert_table(batch, lake.table_path(spec), spec, check_unique=False)
 
     return (late_totals(events).writeStream.outputMode("update").foreachBatch(upsert)
             .option("checkpointLocation", lake.checkpoint(LATE_TRANSACTIONS.name))

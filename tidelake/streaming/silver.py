@@ -38,6 +38,7 @@ def record_changes(rows: DataFrame, lake: Lake, spec: TableSpec, batch_id: int)
 
 def upsert_micro_batch(rows: DataFrame, lake: Lake, spec: TableSpec, batch_id: int) -> None:
     """Upsert one micro-batch of new group totals and record what changed."""
+    spec = lake.spec(spec)
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         with LAKE_LOCK:
