@@ -33,3 +33,9 @@ def test_roundtrip_odd(spark, data_root):
     odd = str(data_root / "odd")
     assert_same_rows(outbox.outbox_roundtrip(spark, odd), duckdb_sql.OUTBOX_ROUNDTRIP_SQL,
                      odd, places=6)
+
+
+def test_pseudonym_template_is_a_parameter(spark, small):
+    rows = outbox.event_derive_fields(spark, small, prefix="<", suffix=">").collect()
+    named = [r.pseudonym for r in rows if r.pseudonym is not None]
+    assert named and all(p.startswith("<") and p.endswith(">") and "_" in p for p in named)

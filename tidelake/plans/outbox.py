@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelake.functions.decode import decode_messages
-from tidelake.functions.derive import derive_log_post_fields
+from tidelake.functions.derive import PSEUDONYM_PREFIX, PSEUDONYM_SUFFIX, derive_log_post_fields
 from tidelake.functions.encode import encode_event
 from tidelake.plans.inputs import new_lake, read_input
 from tidelake.schema import BRONZE_TRANSACTIONS, EVENT_FIELDS, MESSAGE_SCHEMA
@@ -15,20 +15,22 @@ from tidelake.schema import BRONZE_TRANSACTIONS, EVENT_FIELDS, MESSAGE_SCHEMA
 BROKER_PARTITIONS = 16
 
 
-def event_derive_fields(spark: SparkSession, folder: str) -> DataFrame:
+def event_derive_fields(spark: SparkSession, folder: str, prefix: str = PSEUDONYM_PREFIX,
+                        suffix: str = PSEUDONYM_SUFFIX) -> DataFrame:
     """Log message, post pseudonym and log and post dates of each outbox record."""
     outbox = read_input(spark, folder, "tx_outbox")
-    return derive_log_post_fields(outbox).select(
+    return derive_log_post_fields(outbox, prefix, suffix).select(
         "outbox_id", "message", "pseudonym", "logDate", "postDate")
 
 
-def outbox_messages(outbox: DataFrame) -> DataFrame:
+def outbox_messages(outbox: DataFrame, prefix: str = PSEUDONYM_PREFIX,
+                    suffix: str = PSEUDONYM_SUFFIX) -> DataFrame:
     """One broker message per outbox record, with the full event as its body.
 
     Messages carry the customer id as partition key; the broker partition
     is derived from it.  ``outbox_id`` stays alongside as the message id.
     """
-    events = derive_log_post_fields(outbox)
+    events = derive_log_post_fields(outbox, prefix, suffix)
     key = F.col("customerID").cast("string")
     return events.select(
         F.col("outbox_id"),
