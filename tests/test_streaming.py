@@ -74,6 +74,21 @@ def test_hourly_partitioned_lake(spark, scratch_dir):
         "window_hour=2024-01-01T10"}
 
 
+def test_one_file_per_micro_batch(spark, scratch_dir):
+    lake = Lake(scratch_dir + "/lake")
+    landing = scratch_dir + "/landing"
+    for chunk in ([3], [0, 1], [2, 4, 5], [6, 7]):
+        golden.land(spark, landing, chunk)
+    run_once(spark, landing, lake, register=False, max_files_per_trigger=1)
+    check_lake(spark, lake)
+    # Four landed files became four bronze micro-batches.
+    log = lake.table_path("bronze_transactions", "bronze") + "/_spark_metadata"
+    batches = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(log)
+    fs = batches.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = {st.getPath().getName() for st in fs.listStatus(batches)}
+    assert {"0", "1", "2", "3"} <= names
+
+
 def test_restart_resumes_from_checkpoints(spark, scratch_dir):
     lake = Lake(scratch_dir + "/lake")
     landing = scratch_dir + "/landing"

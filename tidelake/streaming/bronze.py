@@ -15,9 +15,15 @@ from tidelake.streaming.triggers import AVAILABLE_NOW
 
 
 def decoded_stream(spark: SparkSession, source: str, glob: str | None = None,
-                   keep: tuple[str, ...] = ()) -> DataFrame:
-    """Messages landing in ``source``, decoded against the fixed event schema."""
-    return decode_messages(stream_messages(spark, source, glob), keep=keep)
+                   keep: tuple[str, ...] = (),
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Messages landing in ``source``, decoded against the fixed event schema.
+
+    ``max_files_per_trigger`` bounds each micro-batch, which bounds the work
+    (and the largest write task) of every micro-batch downstream.
+    """
+    messages = stream_messages(spark, source, glob, max_files_per_trigger)
+    return decode_messages(messages, keep=keep)
 
 
 def start_bronze_writer(events: DataFrame, lake: Lake, spec: TableSpec,
@@ -41,13 +47,14 @@ def start_bronze_writer(events: DataFrame, lake: Lake, spec: TableSpec,
 
 def start_bronze_fanout(spark: SparkSession, source: str, lake: Lake, glob: str | None = None,
                         trigger: dict = AVAILABLE_NOW,
-                        tables: tuple[TableSpec, ...] = BRONZE_TABLES) -> list[StreamingQuery]:
+                        tables: tuple[TableSpec, ...] = BRONZE_TABLES,
+                        max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """One writer per bronze table over the same message stream.
 
     The writers are independent queries with their own checkpoints, so each
     table commits on its own and can be restarted alone.
     """
-    events = decoded_stream(spark, source, glob)
+    events = decoded_stream(spark, source, glob, max_files_per_trigger=max_files_per_trigger)
     return [start_bronze_writer(events, lake, spec, trigger) for spec in tables]
 
 

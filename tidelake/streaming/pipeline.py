@@ -50,8 +50,9 @@ def register_written(spark: SparkSession, lake: Lake, tables=ALL_TABLES) -> None
 
 
 def drain_bronze(spark: SparkSession, source: str, lake: Lake, glob: str | None = None,
-                 tables=BRONZE_TABLES) -> None:
-    await_all(start_bronze_fanout(spark, source, lake, glob, AVAILABLE_NOW, tables))
+                 tables=BRONZE_TABLES, max_files_per_trigger: int | None = None) -> None:
+    await_all(start_bronze_fanout(spark, source, lake, glob, AVAILABLE_NOW, tables,
+                                  max_files_per_trigger))
 
 
 def drain_silver(spark: SparkSession, lake: Lake, tables=SILVER_TABLES,
@@ -65,7 +66,7 @@ def drain_gold(spark: SparkSession, lake: Lake) -> None:
 
 
 def run_once(spark: SparkSession, source: str, lake: Lake, glob: str | None = None,
-             register: bool = True) -> None:
+             register: bool = True, max_files_per_trigger: int | None = None) -> None:
     """Drain every layer in order and stop: bronze, then silver, then gold.
 
     Each layer only starts once the one below has committed everything it
@@ -73,7 +74,7 @@ def run_once(spark: SparkSession, source: str, lake: Lake, glob: str | None = No
     calling this again processes only messages that arrived since.
     """
     ensure_schemas(spark, lake)
-    drain_bronze(spark, source, lake, glob)
+    drain_bronze(spark, source, lake, glob, max_files_per_trigger=max_files_per_trigger)
     drain_silver(spark, lake)
     drain_gold(spark, lake)
     if register:
@@ -92,8 +93,10 @@ class ContinuousPipeline:
     """
 
     def __init__(self, spark: SparkSession, source: str, lake: Lake, glob: str | None = None,
-                 interval: str = "30 seconds", poll_seconds: float = 1.0):
+                 interval: str = "30 seconds", poll_seconds: float = 1.0,
+                 max_files_per_trigger: int | None = None):
         self.spark, self.source, self.lake, self.glob = spark, source, lake, glob
+        self.max_files_per_trigger = max_files_per_trigger
         self.trigger = {"processingTime": interval}
         self.poll_seconds = poll_seconds
         self.bronze: list[StreamingQuery] = []
@@ -106,7 +109,8 @@ class ContinuousPipeline:
     def start(self) -> "ContinuousPipeline":
         ensure_schemas(self.spark, self.lake)
         self.bronze = start_bronze_fanout(self.spark, self.source, self.lake, self.glob,
-                                          self.trigger)
+                                          self.trigger,
+                                          max_files_per_trigger=self.max_files_per_trigger)
         self.gold = start_gold_stream(self.spark, self.lake, self.trigger)
         self._starter = threading.Thread(target=self._start_silver_when_ready, daemon=True)
         self._starter.start()
@@ -155,9 +159,11 @@ class ContinuousPipeline:
 
 
 def start_continuous(spark: SparkSession, source: str, lake: Lake, glob: str | None = None,
-                     interval: str = "30 seconds") -> ContinuousPipeline:
+                     interval: str = "30 seconds",
+                     max_files_per_trigger: int | None = None) -> ContinuousPipeline:
     """Start the whole chain continuously; stop it with ``.stop()``."""
-    return ContinuousPipeline(spark, source, lake, glob, interval).start()
+    return ContinuousPipeline(spark, source, lake, glob, interval,
+                              max_files_per_trigger=max_files_per_trigger).start()
 
 
 def drain_transactions_chain(spark: SparkSession, source: str, lake: Lake,
