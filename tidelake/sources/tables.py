@@ -75,7 +75,10 @@ def with_partition_column(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def _write_parallelism(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Tasks of the shuffle before a partitioned write: the session's shuffle
+    partition count, or twice its parallelism when that is not a number."""
+    setting = spark.conf.get("spark.sql.shuffle.partitions")
+    return int(setting) if setting.isdigit() else 2 * spark.sparkContext.defaultParallelism
 
 
 def hot_partition_slots(counts: DataFrame, part: str,
