@@ -15,9 +15,11 @@ EXPORT_OPTIONS = {
 }
 
 
-def export_json_records(df: DataFrame, folder: str) -> None:
+def export_json_records(df: DataFrame, folder: str, mode: str = "errorifexists") -> None:
     """Write one JSON object per row as JSON lines files, in parallel.
 
-    Each task writes its own file; nothing is gathered on the driver.
+    Each task writes its own file; nothing is gathered on the driver.  An
+    existing export folder is left alone (the write fails) unless ``mode``
+    says otherwise.
     """
-    df.write.mode("overwrite").options(**EXPORT_OPTIONS).json(folder)
+    df.write.mode(mode).options(**EXPORT_OPTIONS).json(folder)
