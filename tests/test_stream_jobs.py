@@ -58,3 +58,10 @@ def test_catalog_schemas_lists_layers(spark, small):
 def test_stream_stream_join_equals_gold(spark, medium):
     assert_same_rows(streams.stream_gold_join(spark, medium),
                      duckdb_sql.GOLD_FROM_WINDOWS_SQL, medium)
+
+
+@pytest.mark.parametrize("name,job,sql", [CASES[0], CASES[5], CASES[6]],
+                         ids=["bronze_ingest_stream", "stream_late_data", "end_to_end_stream"])
+def test_stream_job_on_odd_rows(spark, data_root, name, job, sql):
+    odd = str(data_root / "odd")
+    assert_same_rows(job(spark, odd), sql, odd)
