@@ -167,14 +167,15 @@ def start_continuous(spark: SparkSession, source: str, lake: Lake, glob: str | N
 
 
 def drain_transactions_chain(spark: SparkSession, source: str, lake: Lake,
-                             glob: str | None = None) -> None:
+                             glob: str | None = None,
+                             watermark_delay: str | None = None) -> None:
     """Drain the bronze-to-silver transactions chain once and stop.
 
     Both writers keep their checkpoints in the lake, so a later call picks
     up exactly the messages that landed since: nothing counts twice, nothing
     is skipped, and silver groups the new messages do not touch keep their
-    rows.
+    rows.  ``watermark_delay`` switches silver to its bounded-state form.
     """
     drain_bronze(spark, source, lake, glob, tables=(BRONZE_TRANSACTIONS,))
-    drain_silver(spark, lake, tables=(SILVER_TRANSACTIONS,))
+    drain_silver(spark, lake, tables=(SILVER_TRANSACTIONS,), watermark_delay=watermark_delay)
     register_written(spark, lake, (BRONZE_TRANSACTIONS, SILVER_TRANSACTIONS))
