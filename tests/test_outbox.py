@@ -39,3 +39,13 @@ def test_pseudonym_template_is_a_parameter(spark, small):
     rows = outbox.event_derive_fields(spark, small, prefix="<", suffix=">").collect()
     named = [r.pseudonym for r in rows if r.pseudonym is not None]
     assert named and all(p.startswith("<") and p.endswith(">") and "_" in p for p in named)
+
+
+def test_streamed_outbox_feeds_bronze(spark, small, scratch_dir):
+    lake = Lake(scratch_dir + "/lake")
+    landing = scratch_dir + "/landing"
+    await_all([start_outbox_publisher(outbox_stream(spark, small, "tx_outbox.parquet"), landing,
+                                      lake.checkpoint("publisher"))])
+    drain_bronze(spark, landing, lake, tables=(BRONZE_TRANSACTIONS,))
+    bronze = read_table(spark, lake.table_path(BRONZE_TRANSACTIONS), BRONZE_TRANSACTIONS)
+    assert_same_rows(bronze, duckdb_sql.OUTBOX_ROUNDTRIP_SQL, small, places=6)
