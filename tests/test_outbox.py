@@ -5,8 +5,12 @@ from __future__ import annotations
 import json
 
 from tests.compare import assert_same_rows
-from tidelake.plans import outbox, duckdb_sql
-from tidelake.schema import EVENT_FIELDS
+from tidelake.layout import Lake
+from tidelake.plans import duckdb_sql, outbox
+from tidelake.schema import BRONZE_TRANSACTIONS, EVENT_FIELDS
+from tidelake.sources.tables import read_table
+from tidelake.streaming.pipeline import await_all, drain_bronze
+from tidelake.streaming.publish import outbox_stream, start_outbox_publisher
 
 
 def test_derive_fields(spark, medium):
