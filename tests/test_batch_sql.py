@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same_rows
-from tidelake.plans import chain, duckdb_sql, gold, ingest, silver  CASES = [
+from tidelake.plans import chain, duckdb_sql, gold, ingest, silver
+
+CASES = [
     ("event_decode", ingest.event_decode, duckdb_sql.EVENT_DECODE_SQL),
     ("bronze_transactions", ingest.bronze_transactions, duckdb_sql.BRONZE_TRANSACTIONS_SQL),
     ("bronze_logs", ingest.bronze_logs, duckdb_sql.BRONZE_LOGS_SQL),

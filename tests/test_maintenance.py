@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, normalise, spark_rows
 from tidelake.layout import Lake
 from tidelake.operators.upsert import DuplicateKeyError
-from tidelake.plans import (0, 1, 1, 10, duckdb_sql from tidelake.schema import SILVER_TRANSACTIONS from tidelake.sources.tables import read_table, maintenance,
-                            upsert_table  W0 = dt.datetime(2024)
+from tidelake.plans import duckdb_sql, maintenance
+from tidelake.schema import SILVER_TRANSACTIONS
+from tidelake.sources.tables import read_table, upsert_table
+
+W0 = dt.datetime(2024, 1, 1, 10, 0)
 W1 = dt.datetime(2024, 1, 1, 10, 30)
 W2 = dt.datetime(2024, 1, 2, 10, 30)
 HALF = dt.timedelta(minutes=30)

@@ -7,7 +7,10 @@ import json
 from collections import defaultdict
 
 from tests.compare import duck, normalise
-from tidelake.plans import duckdb_sql from tidelake.schema import SERVING_COLUMNS, gold
+from tidelake.plans import duckdb_sql, gold
+from tidelake.schema import SERVING_COLUMNS
+
+
 def gold_rows(folder):
     return duck(folder).execute(
         f"SELECT {', '.join(SERVING_COLUMNS)} FROM ({duckdb_sql.GOLD_FROM_WINDOWS_SQL})"
