@@ -29,6 +29,7 @@ def tx_rows(spark, rows):
 
 
 D = dt.date(2023, 11, 14)
+# Made-up stored window rows for the tests, with null key parts.
 BASE = [
     (1, "a@example.com", "Ann", "Lee", D, W0, 30.5, 2),
     (None, "d@example.com", "Sam", "Fox", D, W0, 1.0, 1),
