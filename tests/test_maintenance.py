@@ -1,4 +1,7 @@
-"""Keyed upsert, gold refresh, overwrite and inventory."""
+"""Keyed upsert, gold refresh, overwrite and inventory.
+
+The names, e-mails and amounts in the rows built here are made up for the tests.
+"""
 
 from __future__ import annotations
 
