@@ -50,3 +50,9 @@ def test_no_python_udf(spark, small, job):
     plan = physical(job(spark, small))
     for marker in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "MapInPandas"):
         assert marker not in plan
+
+
+def test_every_job_has_a_docstring():
+    from tidelake.plans.jobs import JOBS
+    assert len(JOBS) >= 45
+    assert all(job.__doc__ for job in JOBS.values())
