@@ -56,3 +56,17 @@ def test_every_job_has_a_docstring():
     from tidelake.plans.jobs import JOBS
     assert len(JOBS) >= 45
     assert all(job.__doc__ for job in JOBS.values())
+
+
+@pytest.mark.parametrize("job", [
+    gold.gold_enriched, gold.customer_rollup, gold.customer_rollup_no_fanout,
+    gold.join_transactions_logs, silver.silver_posts,
+])
+def test_no_nested_loop_or_cartesian_join(spark, small, job):
+    plan = physical(job(spark, small))
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_gold_join_shuffles_each_input_once(spark, small):
+    plan = physical(gold.gold_customer_lookup(spark, small, customer_id=-1))
+    assert plan.count("Exchange hashpartitioning(customerID") == 3
