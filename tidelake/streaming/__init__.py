@@ -7,6 +7,11 @@
   also recording the customer-windows it changed in a change feed;
 * gold: a query over the change feeds that recomputes the changed
   customer-windows from current silver and replaces their gold rows.
+
+Also here: a stream-stream gold join for append-only inputs (``gold``),
+late-arrival totals (``late``), an outbox publisher that feeds the message
+landing folder (``publish``), and the runners that drain the layers in order
+or keep all seven writers running (``pipeline``).
 """
 
 from tidelake.streaming.triggers import AVAILABLE_NOW, processing_time
