@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelake.layout import Lake
-from tidelake.plans.inputs import new_lake
+from tidelake.plans.chain import build_lake
+from tidelake.plans.inputs import input_path, new_lake
 from tidelake.schema import (BRONZE_LOGS, BRONZE_POSTS, BRONZE_TABLES, BRONZE_TRANSACTIONS,
                              COLUMN_TYPES, GOLD, SILVER_LOGS, SILVER_POSTS, SILVER_TABLES,
                              SILVER_TRANSACTIONS, TableSpec)
 from tidelake.sources.catalog import find_table, layer_schemas, register_lake
+from tidelake.sources.messages import read_messages
 from tidelake.sources.tables import read_table, write_table
 from tidelake.streaming.gold import start_gold_join_stream
 from tidelake.streaming.late import LATE_TRANSACTIONS, start_late_stream
@@ -191,13 +193,14 @@ def catalog_find_table(spark: SparkSession, folder: str,
 
 
 def catalog_schemas(spark: SparkSession, folder: str) -> DataFrame:
-    """The lake's layer schemas after a full run, with their tables and rows.
+    """The lake's layer schemas after a full batch run, with their tables and rows.
 
     Creating the schemas is idempotent; each is listed with the number of
     lake tables registered in it and their total row count, counted through
     the registered names.
     """
-    lake = build_streamed_lake(spark, folder, "schemas")
+    lake = new_lake(spark, "schemas")
+    build_lake(read_messages(spark, input_path(folder, "messages")), lake)
     registered = register_lake(spark, lake)
     listed = layer_schemas(spark, lake)
     totals = registered.groupBy("schema_name").agg(
