@@ -1,4 +1,5 @@
-"""Streaming jobs over a folder holding the message table.
+"""Streaming jobs over a folder holding the message table, and the table and
+catalog jobs that work on the lake they build.
 
 The message table is read as a stream (its rows are in arrival order), every
 layer is drained with a drain-then-stop trigger, and the job returns the
