@@ -93,20 +93,26 @@ def _window_starts(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(fits), text[fits]
 
 
-def _rows(piece: pa.RecordBatch, text: np.ndarray, words: Words, **columns: np.ndarray) -> pa.RecordBatch:
-    """Rows for texts of a piece; ``start`` and ``stop`` become positions within the text."""
-    for name in ("start", "stop"):
-        columns[name] = (columns[name] - words.bounds[text]).astype(np.int32)
-    made = {"id": piece.column("id").take(pa.array(text)), "mark": piece.column("mark").take(pa.array(text))}
-    made |= {k: pa.array(v.view(np.int64) if v.dtype == np.uint64 else v) for k, v in columns.items()}
-    return pa.RecordBatch.from_pydict(made)
+def _rows(piece: pa.RecordBatch, text: np.ndarray, words: Words, flag: np.ndarray, hashes: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pa.RecordBatch:
+    """Rows (flag, id, mark, hash, span) for ranges in texts of a piece.
+
+    The span holds the start within the text and, from bit 32, the length.
+    Millions of these rows are shuffled; with what differs from row to row in
+    the last two columns they compress best.
+    """
+    span = (start - words.bounds[text]) | (stop - start) << 32
+    of_text = pa.array(text)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(flag), piece.column("id").take(of_text), piece.column("mark").take(of_text), pa.array(hashes.view(np.int64)), pa.array(span)],
+        ["flag", "id", "mark", "hash", "span"])
 
 
 def _likely(window: int):
     """Per anchor of the chosen windows: its name and the windows that chose it.
 
-    Of anchors that occur twice or more in the piece, one row stands for all
-    (``seen`` 2, no windows) and their windows follow under names of their own.
+    The flag is how often the anchor is known to occur, 2 meaning 2 or more.  Of
+    anchors that occur twice or more in the piece, one row without windows
+    stands for all, and their windows follow under names of their own.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,9 +133,9 @@ def _likely(window: int):
             _, one, group, count = np.unique(names, return_index=True, return_inverse=True, return_counts=True)
             seen = np.where(named, np.minimum(count[group], 2), 2).astype(np.int32)
             stand = one[(count > 1)]
-            yield _rows(piece, text[stand], words, name=names[stand], start=start[stand], stop=start[stand], seen=seen[stand])
+            yield _rows(piece, text[stand], words, seen[stand], names[stand], start[stand], start[stand])
             apart = np.where(seen > 1, mix(names + start.astype(np.uint64)), names)
-            yield _rows(piece, text, words, name=apart, start=start, stop=stop, seen=seen)
+            yield _rows(piece, text, words, seen, apart, start, stop)
 
     return run
 
@@ -143,20 +149,21 @@ def _order(piece: pa.RecordBatch) -> np.ndarray:
     return place
 
 
-def _spread(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The values of a list column and the row each comes from."""
+def _spread(lists: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(start, stop, row) of the spans in a list column."""
     sizes = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-    return lists.flatten().to_numpy(zero_copy_only=False), np.repeat(np.arange(len(sizes)), sizes)
+    spans = lists.flatten().to_numpy(zero_copy_only=False)
+    start = spans & 0xFFFFFFFF
+    return start, start + (spans >> 32), np.repeat(np.arange(len(sizes)), sizes)
 
 
 def _compare(window: int):
-    """The hash of every likely window; what a piece shows to be a repeat comes out as such, in ranges."""
+    """The hash of every likely window; what a piece shows to be a repeat comes out flagged, in ranges."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text", PIECE_BYTES):
             words = hash_words(piece.column("text"))
-            start, text = _spread(piece.column("starts"))
-            stop, _ = _spread(piece.column("stops"))
+            start, stop, text = _spread(piece.column("spans"))
             size = (stop - start).astype(np.int64)
             text = np.repeat(text, size)
             start = np.repeat(start - (np.cumsum(size) - size), size) + np.arange(size.sum()) + words.bounds[text]
@@ -165,14 +172,13 @@ def _compare(window: int):
             start, text, hashes = start[order], text[order], hashes[order]
             again = np.append(False, hashes[1:] == hashes[:-1])[: len(hashes)]
             once = ~again
-            yield _rows(piece, text[once], words, window=hashes[once], start=start[once], stop=start[once] + window, again=again[once])
+            yield _rows(piece, text[once], words, again[once], hashes[once], start[once], start[once] + window)
             start = np.sort(start[again])
             if len(start):
                 text = np.searchsorted(words.bounds, start, "right") - 1
                 new = np.flatnonzero(np.append(True, (np.diff(start) > window) | (np.diff(text) > 0)))
                 stop = start[np.append(new[1:], len(start)) - 1] + window
-                yield _rows(piece, text[new], words, window=mix(start[new].astype(np.uint64) + words.hashes[start[new]]),
-                            start=start[new], stop=stop, again=np.ones(len(new), bool))
+                yield _rows(piece, text[new], words, np.ones(len(new), bool), mix(start[new].astype(np.uint64) + words.hashes[start[new]]), start[new], stop)
 
     return run
 
@@ -181,8 +187,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Drop the words in the given ranges and join the others by one space."""
     for piece in pieces(batches, "text", PIECE_BYTES):
         words = hash_words(piece.column("text"))
-        start, text = _spread(piece.column("starts"))
-        stop, _ = _spread(piece.column("stops"))
+        start, stop, text = _spread(piece.column("spans"))
         change = np.zeros(len(words.hashes) + 1, np.int64)
         np.add.at(change, start + words.bounds[text], 1)
         np.add.at(change, stop + words.bounds[text], -1)
@@ -213,17 +218,15 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     64-bit hashes.
     """
     given = docs.select(F.col(id_col).cast("bigint").alias("id"), F.hash(F.col(text_col)).alias("mark"), F.col(text_col).alias("text"))
-    by_name = Window.partitionBy("name")
-    likely = (
-        given.mapInArrow(_likely(window), "id bigint, mark int, name bigint, start int, stop int, seen int")
-        .withColumn("total", F.sum("seen").over(by_name)).where("total > 1 and stop > start"))
-    repeats = (
-        _with_ranges(given, likely, "inner").mapInArrow(_compare(window), "id bigint, mark int, window bigint, start int, stop int, again boolean")
-        .withColumn("place", F.row_number().over(Window.partitionBy("window").orderBy("id", "mark"))).where("again or place > 1"))
-    return _with_ranges(given, repeats, "left").mapInArrow(_cut, "id bigint, n_words bigint, n_removed bigint, kept_text string").withColumnRenamed("id", id_col)
-
-
-def _with_ranges(given: DataFrame, ranges: DataFrame, how: str) -> DataFrame:
-    lists = ranges.groupBy(F.col("id").alias("of_id"), F.col("mark").alias("of_mark")).agg(
-        F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
-    return given.join(lists, F.col("id").eqNullSafe(F.col("of_id")) & (F.col("mark") == F.col("of_mark")), how).select("id", "mark", "text", "starts", "stops")
+    columns = "id bigint, mark int, hash bigint, span bigint"
+    by_hash = Window.partitionBy("hash")
+    likely = (given.mapInArrow(_likely(window), f"flag int, {columns}")
+              .withColumn("seen", F.sum("flag").over(by_hash)).where("seen > 1 and span >= 4294967296"))
+    repeats = (_with_spans(given, likely, "inner").mapInArrow(_compare(window), f"flag boolean, {columns}")
+               .withColumn("place", F.row_number().over(by_hash.orderBy("id", "mark"))).where("flag or place > 1"))
+    return _with_spans(given, repeats, "left").mapInArrow(_cut, "id bigint, n_words bigint, n_removed bigint, kept_text string").withColumnRenamed("id", id_col)
+
+
+def _with_spans(given: DataFrame, ranges: DataFrame, how: str) -> DataFrame:
+    lists = ranges.groupBy(F.col("id").alias("of_id"), F.col("mark").alias("of_mark")).agg(F.collect_list("span").alias("spans"))
+    return given.join(lists, F.col("id").eqNullSafe(F.col("of_id")) & (F.col("mark") == F.col("of_mark")), how).select("id", "mark", "text", "spans")
