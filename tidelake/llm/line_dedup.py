@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidelake.llm.tables import stored
@@ -136,6 +136,8 @@ def _compare_block(least: float):
     """The sets of a block that match an earlier one, found by counting common runs for all pairs at once."""
 
     def run(table: pa.Table) -> pa.Table:
+        # Repeated rows of a document repeat its sets.
+        table = table.take(pa.array(np.unique(table.column("set").to_numpy(), return_index=True)[1]))
         lists = table.column("all_runs").combine_chunks()
         lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
         size = lists.value_lengths().to_numpy().astype(np.float32)
@@ -161,13 +163,14 @@ def _compare_block(least: float):
 def _later_matches(lines: DataFrame, given: DataFrame, counts: np.ndarray, least: float) -> DataFrame:
     """The sets that match a set which occurs earlier."""
     first = stored(lines.groupBy("set").agg(F.min(F.struct("id", "mark", "line")).alias("at"), F.max("size").alias("size")), "line-sets")
-    index = lines.select("set", "size", F.posexplode("runs").alias("place", "run"))
-    shared = index.groupBy("run").agg(F.min("set").alias("a"), F.max("set").alias("b"), F.count("*").alias("n")).where("a <> b").select("run", "n")
-    members = stored(index.join(shared, "run").groupBy("run", "set").agg(F.first("size").alias("size"), F.first("place").alias("place"), F.max("n").alias("n")), "shared-runs")
+    index = lines.select("size", F.posexplode("runs").alias("place", "run"), "set").select("size", "place", "run", "set")
+    by_run = Window.partitionBy("run")
+    shared = index.withColumn("n", F.count("*").over(by_run)).where("n > 1").groupBy("run", "set").agg(F.min("size").alias("size"), F.min("place").alias("place"))
+    members = stored(shared.withColumn("n", F.count("*").over(by_run)).where("n > 1"), "shared-runs")
     wanted = members.select("set").distinct().join(first, "set").select("set", "at.*").groupBy(F.col("id").alias("of_id"), F.col("mark").alias("of_mark")).agg(
         F.collect_list("line").alias("lines"), F.collect_list("set").alias("sets"))
     runs = stored(
-        given.join(wanted, F.col("id").eqNullSafe(F.col("of_id")) & (F.col("mark") == F.col("of_mark"))).dropDuplicates(["id", "mark"]).select("text", "lines", "sets")
+        given.join(wanted, F.col("id").eqNullSafe(F.col("of_id")) & (F.col("mark") == F.col("of_mark"))).select("text", "lines", "sets")
         .mapInArrow(_runs_of(counts), "set bigint, all_runs array<bigint>").join(first.select("set", "at.*"), "set"), "line-runs")
 
     few = members.where(F.col("n") <= MOST_PAIRED)
