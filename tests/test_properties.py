@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.compare import normalise, spark_rows
-from tidelake.functions.decode import decode_body
+from tidelake.functions.decode import decode_messages
 from tidelake.functions.encode import encode_event
 from tidelake.operators.upsert import latest_per_key, merge_by_key
 from tidelake.schema import EVENT_FIELDS, EVENT_SCHEMA
@@ -34,7 +34,7 @@ EVENT = st.tuples(*[KINDS[repr(f.dataType)] for f in EVENT_SCHEMA.fields])
 def test_encode_then_decode_gives_every_field_back(spark, events):
     df = spark.createDataFrame(events, EVENT_SCHEMA)
     body = df.select(encode_event(EVENT_FIELDS).cast("binary").alias("body"))
-    back = body.select(decode_body(F.col("body")).alias("e")).select("e.*")
+    back = decode_messages(body)
     assert normalise(spark_rows(back), 6) == normalise(spark_rows(df), 6)
 
 

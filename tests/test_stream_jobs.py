@@ -65,3 +65,9 @@ def test_stream_stream_join_equals_gold(spark, medium):
 def test_stream_job_on_odd_rows(spark, data_root, name, job, sql):
     odd = str(data_root / "odd")
     assert_same_rows(job(spark, odd), sql, odd)
+
+
+def test_messages_stored_as_a_folder_of_files_are_all_streamed(spark, small, scratch_dir):
+    spark.read.parquet(f"{small}/messages.parquet").repartition(3).write.parquet(f"{scratch_dir}/messages.parquet")
+    streamed = streams.bronze_transactions_stream(spark, scratch_dir)
+    assert streamed.count() == spark.read.parquet(f"{small}/messages.parquet").count()

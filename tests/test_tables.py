@@ -8,8 +8,10 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tests.compare import normalise, spark_rows
-from tidelake.schema import BRONZE_TRANSACTIONS
-from tidelake.sources.tables import hot_partition_slots, read_table, write_table
+from tidelake.functions.money import amount_cents_sum
+from tidelake.layout import Lake
+from tidelake.schema import BRONZE_TRANSACTIONS, SILVER_LOGS
+from tidelake.sources.tables import hot_partition_slots, read_table, upsert_table, write_table
 
 HOT = dt.date(2024, 1, 1)
 
@@ -66,3 +68,23 @@ def test_many_hot_values_split_without_broadcast(spark, scratch_dir, monkeypatch
     back = read_table(spark, path, BRONZE_TRANSACTIONS)
     assert normalise(spark_rows(back)) == normalise(spark_rows(src))
     assert files_per_date(back)[f"lastTransactionDate={HOT}"] > 2
+
+
+def test_upserts_keep_all_rows_without_success_markers(spark, scratch_dir):
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        path = f"{scratch_dir}/unmarked"
+        for customer in (1, 2):
+            batch = spark.createDataFrame(
+                [(customer, "e", dt.date(2025, 3, 3), dt.datetime(2025, 3, 3), dt.datetime(2025, 3, 3, 0, 30), 1)],
+                "customerID int, customerEmail string, logDate date, window_start timestamp, window_end timestamp, log_count bigint")
+            upsert_table(batch, path, Lake(scratch_dir).spec(SILVER_LOGS))
+        assert read_table(spark, path, SILVER_LOGS).count() == 2
+    finally:
+        conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+
+
+def test_very_large_amounts_stay_in_the_sum(spark):
+    sums = spark.sql("select float(a) a from values (1e17), (2), (null) t(a)").agg(amount_cents_sum(F.col("a")).alias("s"))
+    assert abs(sums.first().s - 1e17) < 1e10

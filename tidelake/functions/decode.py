@@ -13,38 +13,60 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidelake.schema import EVENT_FIELDS, EVENT_SCHEMA
 
-# Parser settings: dates strictly yyyy-MM-dd; timestamps ISO-8601 with up to
-# six fraction digits and an optional Z or +hh:mm offset; no offset means UTC,
-# whatever the session time zone.  Setting explicit formats also switches off
-# the lenient fallback parser, so "2024-5-7" or "03/03/2025 05:36" are null.
+# Parser settings: double quotes only, and dates strictly yyyy-MM-dd.  Setting
+# the format also switches off the lenient fallback parser, so "2024-5-7" is null.
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "dateFormat": "yyyy-MM-dd",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]",
-    "timeZone": "UTC",
     "allowNonNumericNumbers": "false",
+    "allowSingleQuotes": "false",
 }
 
+# The event time is read as text: the parser would take a bare number for one.
+TEXT_SCHEMA = T.StructType([
+    T.StructField(f.name, T.StringType() if f.name == "timestamp" else f.dataType, True)
+    for f in EVENT_SCHEMA.fields])
+
+# ISO-8601 with up to six fraction digits and an optional offset.
+EVENT_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
+
 
 def body_text(body: Column) -> Column:
     """UTF-8 text of a binary body, invalid byte sequences replaced by U+FFFD."""
     return F.make_valid_utf8(body.cast("string"))
 
 
-def decode_body(body: Column) -> Column:
-    """Struct column with the 17 decoded event fields of a binary body."""
-    return F.from_json(body_text(body), EVENT_SCHEMA, JSON_OPTIONS)
+def event_time(text: Column) -> Column:
+    """The instant an ISO-8601 text names, null for any other text.
+
+    No offset means UTC, whatever the session time zone.
+    """
+    utc = F.when(text.rlike(r"(Z|[+-]\d{2}:\d{2})$"), text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(text.rlike(EVENT_TIME), utc.try_cast("timestamp"))
+
+
+def parse_body(body: Column) -> Column:
+    """All values of a binary body, as an array of events.
+
+    Read as an array, a body with text or another object after the first is
+    malformed or gives two events, where a plain parser would stop after one.
+    """
+    text = F.concat(F.lit("["), body_text(body), F.lit("]"))
+    return F.from_json(text, T.ArrayType(TEXT_SCHEMA), JSON_OPTIONS)
 
 
 def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One event row per message row; broker columns dropped unless kept."""
-    decoded = messages.select(*keep, decode_body(F.col("body")).alias("event"))
+    decoded = messages.select(*keep, parse_body(F.col("body")).alias("events"))
     event_cols = []
     for name in EVENT_FIELDS:
-        c = F.col(f"event.{name}")
+        c = F.when(F.size("events") == 1, F.get("events", F.lit(0))[name])
+        if name == "timestamp":
+            c = event_time(c)
         if name == "amount":
             # NaN and infinities only come from quoted "NaN"/"Infinity" text or
             # numbers beyond the float range; neither is a valid amount.

@@ -18,11 +18,18 @@ CENTS = "decimal(18,2)"
 def rounded_amount(amount: Column) -> Column:
     """The amount rounded half-up to two decimals, as an exact decimal.
 
-    Values beyond the decimal range become null instead of failing the job.
+    Null beyond the decimal range, where a 32-bit float has no cents.
     """
     return amount.try_cast(CENTS)
 
 
 def amount_cents_sum(amount: Column) -> Column:
-    """Exact sum of the rounded amounts of a group, null when all are null."""
-    return F.sum(rounded_amount(amount))
+    """Sum of the rounded amounts of a group, null when all are null.
+
+    The sum is exact but for amounts beyond the decimal range, which are added
+    as doubles.
+    """
+    exact = rounded_amount(amount)
+    cents = F.sum(exact).cast("double")
+    rest = F.sum(F.when(exact.isNull(), amount.cast("double")))
+    return F.when(rest.isNull(), cents).otherwise(rest + F.coalesce(cents, F.lit(0.0)))

@@ -67,10 +67,10 @@ def combine_totals(delta: DataFrame, stored: DataFrame, spec: TableSpec) -> Data
     for c in spec.columns:
         if c in spec.measures:
             if c == "total_amount":
-                total = F.when(F.col(f"s.{c}").isNull(), F.col(f"d.{c}")).when(
-                    F.col(f"d.{c}").isNull(), F.col(f"s.{c}")).otherwise(
-                    (F.col(f"s.{c}").cast("decimal(28,2)") + F.col(f"d.{c}").cast("decimal(28,2)"))
-                    .cast("double"))
+                before, new = F.col(f"s.{c}"), F.col(f"d.{c}")
+                cents = before.try_cast("decimal(28,2)") + new.try_cast("decimal(28,2)")
+                total = F.when(before.isNull(), new).when(new.isNull(), before).otherwise(
+                    F.coalesce(cents.cast("double"), before + new))
             else:
                 total = F.coalesce(F.col(f"s.{c}"), F.lit(0)) + F.col(f"d.{c}")
             cols.append(total.alias(c))

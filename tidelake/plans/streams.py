@@ -28,7 +28,8 @@ from tidelake.streaming.pipeline import (BRONZE_OF_SILVER, await_all, drain_bron
                                          register_written, run_once)
 from tidelake.streaming.silver import read_change_feed
 
-MESSAGES_GLOB = "messages.parquet"
+# A pattern, so that a stream reads the table whether it is a file or a folder of files.
+MESSAGES_GLOB = "messages.parque[t]"
 # Allowed event-time delay of the bounded-state silver variant.
 DEFAULT_WATERMARK_DELAY = "1 hour"
 
@@ -126,8 +127,7 @@ def window_table_stream(spark: SparkSession, folder: str, table: str,
                         spec: TableSpec) -> DataFrame:
     """A stored window table of ``folder`` read as an append-only stream."""
     schema = ", ".join(f"`{c}` {COLUMN_TYPES[c]}" for c in spec.columns)
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet")
-                 .parquet(folder))
+    return spark.readStream.schema(schema).parquet(f"{folder.rstrip('/')}/{table}.parque[t]")
 
 
 def stream_gold_join(spark: SparkSession, folder: str) -> DataFrame:

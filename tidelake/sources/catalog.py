@@ -31,10 +31,10 @@ def ensure_schemas(spark: SparkSession, lake: Lake) -> list[str]:
     return names
 
 
-def _location(spark: SparkSession, qualified: str) -> str | None:
+def _detail(spark: SparkSession, qualified: str, name: str) -> str | None:
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").collect()
     for r in rows:
-        if r[0] == "Location":
+        if r[0] == name:
             return r[1]
     return None
 
@@ -51,20 +51,24 @@ def _same_path(a: str | None, b: str) -> bool:
 def register_table(spark: SparkSession, lake: Lake, spec: TableSpec) -> str:
     """Register a written table folder as an external table, idempotently.
 
-    A registration pointing at another folder (an earlier lake) is replaced;
-    the partitions of a partitioned table are discovered from its folders.
+    The registration of an external table at another folder (an earlier lake)
+    is replaced, which leaves that folder's files alone.  A managed table of
+    that name owns its files, so it is never dropped but raises an error.  The
+    partitions of a partitioned table are discovered from its folders.
     """
     spec = lake.spec(spec)
     schema = lake.schema_name(spec.layer)
     qualified = f"{_quote(schema)}.{_quote(spec.name)}"
     path = lake.table_path(spec)
     if spark.catalog.tableExists(f"{schema}.{spec.name}"):
-        if _same_path(_location(spark, qualified), path):
+        if _same_path(_detail(spark, qualified, "Location"), path):
             if spec.partition_column:
                 spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
             else:
                 spark.sql(f"REFRESH TABLE {qualified}")
             return qualified
+        if _detail(spark, qualified, "Type") != "EXTERNAL":
+            raise ValueError(f"{qualified} exists and is not an external table of this lake")
         spark.sql(f"DROP TABLE {qualified}")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} USING parquet LOCATION '{path}'")
     if spec.partition_column:

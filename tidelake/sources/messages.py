@@ -17,12 +17,10 @@ def stream_messages(spark: SparkSession, folder: str, glob: str | None = None,
     """Messages landing as Parquet files in ``folder``, read as a stream.
 
     Files are picked up in modification-time order and each is read once;
-    the schema is fixed, never inferred.  ``glob`` restricts the files read
-    (for example to one table's file in a shared folder).
+    the schema is fixed, never inferred.  ``glob`` restricts what is read to
+    matching files and subfolders (for example to one table in a shared folder).
     """
     reader = spark.readStream.schema(MESSAGE_SCHEMA).option("latestFirst", "false")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{glob}" if glob else folder)

@@ -24,16 +24,17 @@ MAX_RECORDS_PER_FILE = 5_000_000
 # A partition value with more rows than this is written by several tasks.
 ROWS_PER_WRITE_TASK = 2_000_000
 # Most hot partition values whose slot counts are broadcast to the writers;
-# beyond it every value gets the largest slot count instead.
+# more are joined in without a broadcast.
 MAX_BROADCAST_HOT_VALUES = 100_000
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a table with at least one committed write.
 
-    A batch write leaves ``_SUCCESS``; a streaming file sink keeps a commit
-    log in ``_spark_metadata`` that is created when the query starts and
-    holds one entry per committed micro-batch.
+    A batch write leaves data files or partition folders; names that begin
+    with ``_`` or ``.`` are markers and unfinished writes.  A streaming file
+    sink keeps a commit log in ``_spark_metadata`` that is created when the
+    query starts and holds one entry per committed micro-batch.
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -41,11 +42,9 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     fs = hpath.getFileSystem(conf)
     if not fs.exists(hpath):
         return False
-    if fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")):
-        return True
     log = jvm.org.apache.hadoop.fs.Path(path + "/_spark_metadata")
     if not fs.exists(log):
-        return False
+        return any(st.getPath().getName()[0] not in "_." for st in fs.listStatus(hpath))
     return any(not st.getPath().getName().startswith(".") for st in fs.listStatus(log))
 
 
@@ -100,9 +99,9 @@ def cluster_by_partition(df: DataFrame, part: str, slot_columns: tuple[str, ...]
 
     A partition value normally goes to a single task and becomes a single
     file.  Values listed in ``hot`` (from :func:`hot_partition_slots`) are
-    split over that many tasks by a hash of ``slot_columns``, so one huge
-    date cannot stall the write.  The hot list is broadcast; its size is
-    known because it was collected.  The shuffle uses an explicit partition
+    split over that many tasks by a hash of ``slot_columns`` and of the task
+    they come from, so neither one huge date nor many equal rows can stall the
+    write.  The hot list is broadcast while it is short.  The shuffle uses an explicit partition
     count: adaptive execution would otherwise coalesce a small input into one
     task, which then writes every partition's file serially.
     """
@@ -110,17 +109,15 @@ def cluster_by_partition(df: DataFrame, part: str, slot_columns: tuple[str, ...]
     n = _write_parallelism(spark)
     if not hot or not slot_columns:
         return df.repartition(n, F.col(part))
-    if len(hot) > MAX_BROADCAST_HOT_VALUES:
-        # Too many hot values to broadcast: split every value evenly.
-        widest = max(k for _, k in hot)
-        slot = F.pmod(F.xxhash64(*[F.col(c) for c in slot_columns]), F.lit(widest))
-        return df.repartition(n, F.col(part), slot)
     part_type = df.schema[part].dataType.simpleString()
     slots = spark.createDataFrame(hot, f"`_hot_value` {part_type}, `_slots` int")
-    joined = df.join(F.broadcast(slots), df[part].eqNullSafe(slots["_hot_value"]), "left")
-    slot = F.pmod(F.xxhash64(*[F.col(c) for c in slot_columns]),
+    if len(hot) <= MAX_BROADCAST_HOT_VALUES:
+        slots = F.broadcast(slots)
+    df = df.withColumn("_task", F.spark_partition_id())
+    joined = df.join(slots, df[part].eqNullSafe(F.col("_hot_value")), "left")
+    slot = F.pmod(F.xxhash64("_task", *[F.col(c) for c in slot_columns]),
                   F.coalesce(F.col("_slots"), F.lit(1)))
-    return joined.repartition(n, F.col(part), slot).select(*df.columns)
+    return joined.repartition(n, F.col(part), slot).drop("_task", "_hot_value", "_slots")
 
 
 def partition_counts(df: DataFrame, part: str) -> DataFrame:

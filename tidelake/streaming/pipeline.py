@@ -26,15 +26,15 @@ BRONZE_OF_SILVER = {
     SILVER_POSTS.name: BRONZE_POSTS,
 }
 
-# Upper bound on waiting for one layer to drain, in seconds.
-DRAIN_TIMEOUT = 3600
 
+def await_all(queries: list[StreamingQuery], timeout: int | None = None) -> None:
+    """Wait for drain-then-stop queries to finish; re-raise a failure.
 
-def await_all(queries: list[StreamingQuery], timeout: int = DRAIN_TIMEOUT) -> None:
-    """Wait for drain-then-stop queries to finish; re-raise a failure."""
+    There is no limit to the wait unless ``timeout`` (seconds) sets one.
+    """
     for q in queries:
         finished = q.awaitTermination(timeout)
-        if not finished:
+        if timeout is not None and not finished:
             q.stop()
             raise TimeoutError(f"stream {q.id} did not drain within {timeout}s")
         if q.exception() is not None:
@@ -135,7 +135,7 @@ class ContinuousPipeline:
     def queries(self) -> list[StreamingQuery]:
         return self.bronze + list(self.silver.values()) + ([self.gold] if self.gold else [])
 
-    def settle(self, timeout: float = DRAIN_TIMEOUT) -> None:
+    def settle(self, timeout: float = 3600) -> None:
         """Block until every layer has processed all input available now."""
         for q in self.bronze:
             q.processAllAvailable()

@@ -32,8 +32,7 @@ def record_changes(rows: DataFrame, lake: Lake, spec: TableSpec, batch_id: int)
     """
     changes = (rows.select("customerID", "window_start", "window_end").distinct()
                .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-    (changes.coalesce(1).write.mode("overwrite")
-            .parquet(f"{lake.change_feed(spec)}/batch={batch_id}"))
+    changes.write.mode("overwrite").parquet(f"{lake.change_feed(spec)}/batch={batch_id}")
 
 
 def upsert_micro_batch(rows: DataFrame, lake: Lake, spec: TableSpec, batch_id: int) -> None:
