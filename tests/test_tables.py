@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tests.compare import normalise, spark_rows
 from tidelake.functions.money import amount_cents_sum
 from tidelake.layout import Lake
-from tidelake.schema import BRONZE_TRANSACTIONS, SILVER_LOGS
-from tidelake.sources.tables import hot_partition_slots, read_table, upsert_table, write_table
+from tidelake.plans.silver import refresh_silver
+from tidelake.schema import BRONZE_TRANSACTIONS, COLUMN_TYPES, EVENT_FIELDS, EVENT_SCHEMA, SILVER_LOGS
+from tidelake.sources.tables import read_table, upsert_table, write_table
 
 HOT = dt.date(2024, 1, 1)
 
@@ -33,21 +34,34 @@ def files_per_date(df):
     return Counter(f.rsplit("/", 2)[1] for f in df.inputFiles())
 
 
-def test_hot_partition_is_split_and_rows_kept(spark, scratch_dir):
-    src = bronze_rows(spark)
+def test_a_hot_partition_is_split_and_rows_kept(spark, scratch_dir):
+    nulls = [f"cast(null as {COLUMN_TYPES[c]}) {c}" for c in BRONZE_TRANSACTIONS.columns if c != "customerEmail"]
+    # Rows without a date share one partition; the made-up e-mails only give them size.
+    blank = spark.range(0, 40000, 1, 8).selectExpr(*nulls, "sha2(string(id), 256) customerEmail")
+    src = bronze_rows(spark).unionByName(blank)
     path = scratch_dir + "/bronze_transactions"
-    write_table(src, path, BRONZE_TRANSACTIONS, rows_per_task=10)
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(setting, "256KB")
+    try:
+        write_table(src, path, BRONZE_TRANSACTIONS)
+    finally:
+        spark.conf.unset(setting)
     back = read_table(spark, path, BRONZE_TRANSACTIONS)
     assert normalise(spark_rows(back)) == normalise(spark_rows(src))
-    files = files_per_date(back)
-    assert 2 < files[f"lastTransactionDate={HOT}"] <= 6
-    assert all(n == 1 for d, n in files.items() if d != f"lastTransactionDate={HOT}")
+    assert files_per_date(back)["lastTransactionDate=__HIVE_DEFAULT_PARTITION__"] > 2
 
 
-def test_hot_slots_only_lists_large_values(spark):
-    counts = bronze_rows(spark).groupBy("lastTransactionDate").count()
-    assert hot_partition_slots(counts, "lastTransactionDate", 10) == [(HOT, 6)]
-    assert hot_partition_slots(counts, "lastTransactionDate", 100) == []
+def test_a_written_input_is_computed_once(spark, scratch_dir):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    src = bronze_rows(spark)
+    write_table(src.mapInPandas(count, src.schema), scratch_dir + "/t", BRONZE_TRANSACTIONS)
+    assert seen.value == src.count()
 
 
 def test_default_write_is_one_file_per_date(spark, scratch_dir):
@@ -59,17 +73,6 @@ def test_default_write_is_one_file_per_date(spark, scratch_dir):
         F.col("lastTransactionDate").isNull()).count() == 1
 
 
-def test_many_hot_values_split_without_broadcast(spark, scratch_dir, monkeypatch):
-    from tidelake.sources import tables
-    monkeypatch.setattr(tables, "MAX_BROADCAST_HOT_VALUES", 0)
-    src = bronze_rows(spark)
-    path = scratch_dir + "/bronze_transactions"
-    write_table(src, path, BRONZE_TRANSACTIONS, rows_per_task=10)
-    back = read_table(spark, path, BRONZE_TRANSACTIONS)
-    assert normalise(spark_rows(back)) == normalise(spark_rows(src))
-    assert files_per_date(back)[f"lastTransactionDate={HOT}"] > 2
-
-
 def test_upserts_keep_all_rows_without_success_markers(spark, scratch_dir):
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
@@ -88,3 +91,14 @@ def test_upserts_keep_all_rows_without_success_markers(spark, scratch_dir):
 def test_very_large_amounts_stay_in_the_sum(spark):
     sums = spark.sql("select float(a) a from values (1e17), (2), (null) t(a)").agg(amount_cents_sum(F.col("a")).alias("s"))
     assert abs(sums.first().s - 1e17) < 1e10
+
+
+def test_a_repeated_refresh_adds_nothing_twice(spark, scratch_dir):
+    lake = Lake(scratch_dir)
+    event = {"customerID": 1, "customerEmail": "e", "logID": 7, "logDate": dt.date(2025, 3, 3), "timestamp": dt.datetime(2025, 3, 3, 10)}
+    events = spark.createDataFrame([tuple(event.get(f) for f in EVENT_FIELDS)], EVENT_SCHEMA)
+    counts = []
+    for since in (1, 1, 2, 2, 1):
+        refresh_silver(events, lake, SILVER_LOGS, dt.datetime(2025, 3, since))
+        counts.append(read_table(spark, lake.table_path(SILVER_LOGS), lake.spec(SILVER_LOGS)).first().log_count)
+    assert counts == [1, 1, 2, 2, 2]

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from tidelake.functions.decode import decode_messages
 from tidelake.layout import Lake
 from tidelake.operators.rollups import customer_rollup_over_gold
 from tidelake.plans.gold import build_gold
-from tidelake.plans.ingest import BROKER_COLUMNS, write_bronze
+from tidelake.plans.ingest import decode_for_lake, write_bronze
 from tidelake.plans.inputs import input_path, new_lake
 from tidelake.plans.silver import silver_from_events
 from tidelake.schema import GOLD, SILVER_LOGS, SILVER_POSTS, SILVER_TABLES, SILVER_TRANSACTIONS
@@ -24,7 +22,7 @@ def build_lake(messages: DataFrame, lake: Lake) -> DataFrame:
     the quarantine table and the three silver aggregates.
     """
     spark = messages.sparkSession
-    decoded = decode_messages(messages, keep=BROKER_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    decoded = decode_for_lake(messages)
     try:
         write_bronze(decoded, lake)
         for spec in map(lake.spec, SILVER_TABLES):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +50,16 @@ def bronze_posts(spark: SparkSession, folder: str) -> DataFrame:
     return bronze_view(decoded_events(spark, folder), BRONZE_POSTS)
 
 
+def decode_for_lake(messages: DataFrame) -> DataFrame:
+    """Decoded messages with their broker columns, to be kept while the lake is written.
+
+    Only bodies that gave nothing keep their bytes, for the quarantine table.
+    """
+    decoded = decode_messages(messages, keep=BROKER_COLUMNS)
+    return (decoded.withColumn("body", F.when(is_undecodable(), F.col("body")))
+                   .persist(StorageLevel.MEMORY_AND_DISK))
+
+
 def write_bronze(decoded: DataFrame, lake: Lake,
                  tables: tuple[TableSpec, ...] = BRONZE_TABLES,
                  quarantine: bool = True) -> None:
@@ -57,22 +68,27 @@ def write_bronze(decoded: DataFrame, lake: Lake,
     ``decoded`` holds the broker columns and the 17 event fields.  Every
     message lands in each bronze table, undecodable ones as all-null rows.
     Messages whose body gave no field at all are also copied, with their
-    broker columns, to the quarantine table for inspection.
+    broker columns, to the quarantine table for inspection.  The tables are
+    written at the same time, after one pass that fills the cache.
     """
-    for spec in tables:
+    def write_view(spec: TableSpec) -> None:
         write_table(bronze_view(decoded, spec), lake.table_path(spec), spec)
+
     if quarantine:
         (decoded.where(is_undecodable()).select(*BROKER_COLUMNS)
                 .write.mode("overwrite").parquet(lake.quarantine()))
+    with ThreadPoolExecutor(len(tables)) as writers:
+        list(writers.map(write_view, tables))
 
 
 def ingest_messages(messages: DataFrame, lake: Lake,
                     tables: tuple[TableSpec, ...] = BRONZE_TABLES,
                     quarantine: bool = True) -> None:
     """Decode raw messages once and write the bronze and quarantine tables."""
-    decoded = decode_messages(messages, keep=BROKER_COLUMNS)
-    if len(tables) + int(quarantine) > 1:
-        decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
+    if len(tables) + int(quarantine) == 1:
+        write_bronze(decode_messages(messages), lake, tables, quarantine)
+        return
+    decoded = decode_for_lake(messages)
     try:
         write_bronze(decoded, lake, tables, quarantine)
     finally:

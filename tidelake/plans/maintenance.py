@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,7 +79,7 @@ def refresh_gold(changed: DataFrame, tx: DataFrame, logs: DataFrame, posts: Data
     gold = lake.spec(GOLD)
     part = gold.partition_column
     groups = (changed.select(*CUSTOMER_WINDOW).where(F.col("customerID").isNotNull())
-              .distinct())
+              .distinct().persist(StorageLevel.MEMORY_AND_DISK))
     # One value per day (or hour) the changed windows fall in.
     touched = [r[0] for r in with_partition_column(groups, gold)
                .select(part).distinct().collect()]
@@ -88,8 +89,11 @@ def refresh_gold(changed: DataFrame, tx: DataFrame, logs: DataFrame, posts: Data
             df = df.where(F.col(part).isin(touched))
         return restrict_to(df, groups, CUSTOMER_WINDOW)
 
-    fresh = gold_join(pruned(tx), pruned(logs), pruned(posts))
-    replace_groups(fresh, groups, lake.table_path(gold), gold, CUSTOMER_WINDOW)
+    try:
+        fresh = gold_join(pruned(tx), pruned(logs), pruned(posts))
+        replace_groups(fresh, groups, lake.table_path(gold), gold, CUSTOMER_WINDOW)
+    finally:
+        groups.unpersist()
 
 
 def gold_refresh_after_upsert(spark: SparkSession, folder: str) -> DataFrame:

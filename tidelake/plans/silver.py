@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +26,9 @@ from tidelake.sources.tables import (read_table, table_exists, upsert_table,
 # as the refresh.
 DEFAULT_CUT = dt.datetime(2025, 3, 17, tzinfo=dt.timezone.utc)
 
+# Stored with a silver row: start of the latest incremental refresh it took.
+REFRESHED = "refreshed_since"
+
 # Which bronze view and aggregate build each silver table.
 SILVER_SOURCES = {
     SILVER_TRANSACTIONS.name: (BRONZE_TRANSACTIONS, aggregate_transactions),
@@ -55,6 +60,9 @@ def silver_posts(spark: SparkSession, folder: str) -> DataFrame:
 def combine_totals(delta: DataFrame, stored: DataFrame, spec: TableSpec) -> DataFrame:
     """New totals of the groups in ``delta``: stored total plus the delta.
 
+    Groups that already took this refresh, or a later one, keep their stored
+    totals, so a refresh can be repeated.
+
     Sums and counts are additive, so a group's total over all messages is
     its stored total over the earlier messages plus the total of the new
     ones; a group absent from the table starts from nothing.  A null sum
@@ -63,6 +71,7 @@ def combine_totals(delta: DataFrame, stored: DataFrame, spec: TableSpec) -> Data
     d = delta.alias("d")
     s = stored.alias("s")
     joined = d.join(s, null_safe_match(d, s, spec.keys), "left")
+    applied = F.coalesce(F.col(f"s.{REFRESHED}") >= F.col(f"d.{REFRESHED}"), F.lit(False))
     cols = []
     for c in spec.columns:
         if c in spec.measures:
@@ -73,15 +82,21 @@ def combine_totals(delta: DataFrame, stored: DataFrame, spec: TableSpec) -> Data
                     F.coalesce(cents.cast("double"), before + new))
             else:
                 total = F.coalesce(F.col(f"s.{c}"), F.lit(0)) + F.col(f"d.{c}")
-            cols.append(total.alias(c))
+            cols.append(F.when(applied, F.col(f"s.{c}")).otherwise(total).alias(c))
+        elif c == REFRESHED:
+            cols.append(F.greatest(f"s.{c}", f"d.{c}").alias(c))
         else:
             cols.append(F.col(f"d.{c}").alias(c))
     return joined.select(*cols)
 
 
-def refresh_silver(new_events: DataFrame, lake: Lake, spec: TableSpec) -> None:
+def refresh_silver(new_events: DataFrame, lake: Lake, spec: TableSpec, since: dt.datetime) -> None:
     """Upsert the groups touched by newly arrived events into stored silver.
 
+    ``since`` is the arrival time from which ``new_events`` were taken.  It is
+    stored with each group, so running a refresh again after a failure adds
+    nothing twice; refreshes must be run in the order of their ``since``.
+
     Only the new events are aggregated; each touched group's stored row is
     looked up in the partitions the new events touch and replaced by the
     combined total.  Groups without new events are not rewritten, and
@@ -89,9 +104,11 @@ def refresh_silver(new_events: DataFrame, lake: Lake, spec: TableSpec) -> None:
     """
     spark = new_events.sparkSession
     spec = lake.spec(spec)
+    spec = replace(spec, columns=spec.columns + (REFRESHED,))
     path = lake.table_path(spec)
     part = spec.partition_column
     delta = with_partition_column(silver_from_events(new_events, spec), spec)
+    delta = delta.withColumn(REFRESHED, F.lit(since).cast("timestamp"))
     delta = delta.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if table_exists(spark, path):
@@ -115,7 +132,7 @@ def _incremental(spark: SparkSession, folder: str, spec: TableSpec,
     lake = new_lake(spark, f"{spec.name}-incremental")
     stored = lake.spec(spec)
     write_table(silver_from_events(before, spec), lake.table_path(stored), stored)
-    refresh_silver(after, lake, spec)
+    refresh_silver(after, lake, spec, cut)
     return read_table(spark, lake.table_path(stored), stored)
 
 

@@ -9,6 +9,7 @@ and tests).
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -23,6 +24,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a hot customer-window in the gold join too, where that adds a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Small tables still use every core when they are written.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
@@ -62,15 +67,17 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for materialised tables and stream checkpoints.
 
     Uses the session's checkpoint folder (``spark.checkpoint.dir``).  When the
-    session has none, as in local runs, a fresh local folder is created and
-    installed as the checkpoint folder so that ``DataFrame.checkpoint`` works
-    too.
+    session has none, a local run gets a fresh local folder, installed as the
+    checkpoint folder so that ``DataFrame.checkpoint`` works too.  A cluster's
+    executors could not reach such a folder, so there it is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if not current:
         current = sc.getConf().get("spark.checkpoint.dir", None)
     if not current:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="tidelake-")
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir() or current

@@ -9,8 +9,7 @@ per table and is not atomic across partitions.
 
 from __future__ import annotations
 
-import math
-
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,12 +20,6 @@ from tidelake.schema import COLUMN_TYPES, WINDOW_HOUR_PARTITION, WINDOW_PARTITIO
 # A single output file holds at most this many rows; larger partitions are
 # split into several files of bounded size.
 MAX_RECORDS_PER_FILE = 5_000_000
-# A partition value with more rows than this is written by several tasks.
-ROWS_PER_WRITE_TASK = 2_000_000
-# Most hot partition values whose slot counts are broadcast to the writers;
-# more are joined in without a broadcast.
-MAX_BROADCAST_HOT_VALUES = 100_000
-
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a table with at least one committed write.
@@ -73,71 +66,28 @@ def with_partition_column(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df
 
 
-def _write_parallelism(spark: SparkSession) -> int:
-    """Tasks of the shuffle before a partitioned write: the session's shuffle
-    partition count, or twice its parallelism when that is not a number."""
-    setting = spark.conf.get("spark.sql.shuffle.partitions")
-    return int(setting) if setting.isdigit() else 2 * spark.sparkContext.defaultParallelism
-
-
-def hot_partition_slots(counts: DataFrame, part: str,
-                        rows_per_task: int = ROWS_PER_WRITE_TASK) -> list[tuple]:
-    """``(value, slots)`` for partition values holding too many rows for one task.
+def cluster_by_partition(df: DataFrame, part: str) -> DataFrame:
+    """Shuffle rows so each partition value is written by as few tasks as fit.
 
-    ``counts`` has the partition column and a ``count`` column (several rows
-    per value are summed).  Only values above ``rows_per_task`` come back, so
-    the list holds at most ``total rows / rows_per_task`` entries.
+    Adaptive execution sizes the tasks from the shuffle it has just written:
+    small partition values share a task, and one that exceeds
+    ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` is split over several,
+    whatever its rows hold.  Nothing is counted beforehand.
     """
-    hot = (counts.groupBy(part).agg(F.sum("count").alias("rows"))
-                 .where(F.col("rows") > rows_per_task).collect())
-    return [(r[0], int(math.ceil(r[1] / rows_per_task))) for r in hot]
+    return df.hint("rebalance", part)
 
 
-def cluster_by_partition(df: DataFrame, part: str, slot_columns: tuple[str, ...] = (),
-                         hot: list[tuple] | None = None) -> DataFrame:
-    """Shuffle rows so each partition value is written by as few tasks as fit.
+def write_table(df: DataFrame, path: str, spec: TableSpec, mode: str = "overwrite") -> None:
+    """Write ``df`` with the spec's columns and partitioning, computing it once.
 
-    A partition value normally goes to a single task and becomes a single
-    file.  Values listed in ``hot`` (from :func:`hot_partition_slots`) are
-    split over that many tasks by a hash of ``slot_columns`` and of the task
-    they come from, so neither one huge date nor many equal rows can stall the
-    write.  The hot list is broadcast while it is short.  The shuffle uses an explicit partition
-    count: adaptive execution would otherwise coalesce a small input into one
-    task, which then writes every partition's file serially.
-    """
-    spark = df.sparkSession
-    n = _write_parallelism(spark)
-    if not hot or not slot_columns:
-        return df.repartition(n, F.col(part))
-    part_type = df.schema[part].dataType.simpleString()
-    slots = spark.createDataFrame(hot, f"`_hot_value` {part_type}, `_slots` int")
-    if len(hot) <= MAX_BROADCAST_HOT_VALUES:
-        slots = F.broadcast(slots)
-    df = df.withColumn("_task", F.spark_partition_id())
-    joined = df.join(slots, df[part].eqNullSafe(F.col("_hot_value")), "left")
-    slot = F.pmod(F.xxhash64("_task", *[F.col(c) for c in slot_columns]),
-                  F.coalesce(F.col("_slots"), F.lit(1)))
-    return joined.repartition(n, F.col(part), slot).drop("_task", "_hot_value", "_slots")
-
-
-def partition_counts(df: DataFrame, part: str) -> DataFrame:
-    """Rows per partition value; for a Parquet table only metadata is read."""
-    return df.groupBy(part).count()
-
-
-def write_table(df: DataFrame, path: str, spec: TableSpec, mode: str = "overwrite",
-                rows_per_task: int = ROWS_PER_WRITE_TASK) -> None:
-    """Write ``df`` with the spec's columns and partitioning.
-
-    Partitioned tables get one file per partition value, or one per
-    ``rows_per_task`` rows for values that hold more, and no file exceeds
-    ``MAX_RECORDS_PER_FILE`` rows.  Overwriting replaces the whole table.
+    Partitioned tables get one file per partition value, or several for values
+    too large for one task, and no file exceeds ``MAX_RECORDS_PER_FILE`` rows.
+    Overwriting replaces the whole table.
     """
     df = with_partition_column(df, spec).select(*spec.stored_columns())
     part = spec.partition_column
     if part:
-        hot = hot_partition_slots(partition_counts(df, part), part, rows_per_task)
-        df = cluster_by_partition(df, part, spec.columns, hot)
+        df = cluster_by_partition(df, part)
     writer = df.write.mode(mode).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
     if part:
         writer = writer.partitionBy(part)
@@ -146,13 +96,9 @@ def write_table(df: DataFrame, path: str, spec: TableSpec, mode: str = "overwrit
     writer.parquet(path)
 
 
-def _overwrite_partitions(merged: DataFrame, stored_part: DataFrame, batch: DataFrame,
-                          path: str, spec: TableSpec, slot_columns: tuple[str, ...]) -> None:
+def _overwrite_partitions(merged: DataFrame, path: str, part: str) -> None:
     """Replace the partitions present in ``merged`` (dynamic overwrite)."""
-    part = spec.partition_column
-    counts = partition_counts(stored_part, part).unionByName(partition_counts(batch, part))
-    hot = hot_partition_slots(counts, part)
-    (cluster_by_partition(merged, part, slot_columns, hot).write.mode("overwrite")
+    (cluster_by_partition(merged, part).write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic")
            .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
            .partitionBy(part).parquet(path))
@@ -183,26 +129,28 @@ def upsert_table(batch: DataFrame, path: str, spec: TableSpec,
     """
     spark = batch.sparkSession
     keys = tuple(keys or spec.keys)
-    batch = with_partition_column(batch.select(*spec.columns), spec)
     part = spec.partition_column
-    if check_unique:
-        assert_unique_keys(batch, keys)
-    # The distinct partition values of one batch: one per calendar day it
-    # spans, a short list whatever the batch size.
-    touched = [r[0] for r in batch.select(part).distinct().collect()]
-    if not touched:
-        return 0
-    if not table_exists(spark, path):
-        write_table(batch, path, spec, mode="overwrite")
+    batch = with_partition_column(batch.select(*spec.columns), spec).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if check_unique:
+            assert_unique_keys(batch, keys)
+        # The distinct partition values of one batch: one per calendar day it
+        # spans, a short list whatever the batch size.
+        touched = [r[0] for r in batch.select(part).distinct().collect()]
+        if not touched:
+            return 0
+        if not table_exists(spark, path):
+            write_table(batch, path, spec)
+            return len(touched)
+        in_touched = F.col(part).isin([v for v in touched if v is not None])
+        if None in touched:
+            in_touched = in_touched | F.col(part).isNull()
+        current = (spark.read.schema(spec.ddl()).parquet(path).where(in_touched)
+                   .select(*spec.columns, part))
+        _overwrite_partitions(merge_by_key(current, batch, keys), path, part)
         return len(touched)
-    stored = spark.read.schema(spec.ddl()).parquet(path)
-    in_touched = F.col(part).isin([v for v in touched if v is not None])
-    if None in touched:
-        in_touched = in_touched | F.col(part).isNull()
-    current = stored.where(in_touched).select(*spec.columns, part)
-    merged = merge_by_key(current, batch, keys)
-    _overwrite_partitions(merged, stored.where(in_touched).select(part), batch, path, spec, keys)
-    return len(touched)
+    finally:
+        batch.unpersist()
 
 
 def replace_groups(rows: DataFrame, changed: DataFrame, path: str, spec: TableSpec,
@@ -235,8 +183,7 @@ def replace_groups(rows: DataFrame, changed: DataFrame, path: str, spec: TableSp
     s = current.alias("s")
     kept = s.join(c, null_safe_match(s, c, group_keys), "left_anti")
     merged = kept.unionByName(rows.select(*spec.columns, part))
-    _overwrite_partitions(merged, current.select(part), rows.select(part), path, spec,
-                          group_keys)
+    _overwrite_partitions(merged, path, part)
 
 
 def overwrite_table(df: DataFrame, path: str, spec: TableSpec) -> None:
