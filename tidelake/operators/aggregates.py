@@ -81,15 +81,3 @@ def aggregate_posts(bronze: DataFrame, duration: str = WINDOW_DURATION,
     agg = windowed_aggregate(bronze, POST_GROUP, {"post_count": F.count("postID")},
                              duration, event_time_window)
     return agg.select(*SILVER_POSTS.columns)
-
-
-SILVER_AGGREGATES = {
-    SILVER_TRANSACTIONS.name: aggregate_transactions,
-    SILVER_LOGS.name: aggregate_logs,
-    SILVER_POSTS.name: aggregate_posts,
-}
-
-
-def silver_aggregate(name: str):
-    """The aggregate function that builds the named silver table."""
-    return SILVER_AGGREGATES[name]

@@ -22,10 +22,12 @@ from tidelake.schema import (BRONZE_LOGS, BRONZE_POSTS, BRONZE_TABLES, BRONZE_TR
 from tidelake.sources.catalog import find_table, layer_schemas, register_lake
 from tidelake.sources.messages import read_messages
 from tidelake.sources.tables import read_table, write_table
+from tidelake.streaming.bronze import decoded_stream, start_bronze_writers
 from tidelake.streaming.gold import start_gold_join_stream
 from tidelake.streaming.late import LATE_TRANSACTIONS, start_late_stream
-from tidelake.streaming.pipeline import (BRONZE_OF_SILVER, await_all, drain_bronze, drain_silver,
-                                         register_written, run_once)
+from tidelake.streaming.pipeline import (BRONZE_OF_SILVER, await_all, drain_bronze, drain_gold,
+                                         drain_silver, register_written, run_once)
+from tidelake.streaming.publish import outbox_stream, start_outbox_publisher
 from tidelake.streaming.silver import read_change_feed
 
 # A pattern, so that a stream reads the table whether it is a file or a folder of files.
@@ -146,6 +148,24 @@ def end_to_end_stream(spark: SparkSession, folder: str) -> DataFrame:
     return gold_stream(spark, folder)
 
 
+def outbox_to_gold_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold after waiting purchases were published and joined the message stream.
+
+    The published messages travel as ORC files; one bronze layer takes both
+    streams, so events of both that share a group add up.
+    """
+    lake = new_lake(spark, "outbox-gold")
+    landing = lake.outbox()
+    await_all([start_outbox_publisher(outbox_stream(spark, folder, "tx_outbox.parque[t]"), landing,
+                                      lake.checkpoint("publisher"), format="orc")])
+    events = decoded_stream(spark, folder, MESSAGES_GLOB).unionByName(
+        decoded_stream(spark, landing, format="orc"))
+    await_all(start_bronze_writers(events, lake))
+    drain_silver(spark, lake)
+    drain_gold(spark, lake)
+    return read_table(spark, lake.table_path(GOLD), lake.spec(GOLD))
+
+
 def stream_late_data(spark: SparkSession, folder: str) -> DataFrame:
     """Windows that received late events, with totals including them."""
     lake = new_lake(spark, "late")

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidelake.schema import MESSAGE_SCHEMA
 
+# Input of one micro-batch unless the caller sets a number of files.
+BYTES_PER_TRIGGER = 256 * 2**30
+
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
     """Messages stored as Parquet (a file or a folder of files)."""
@@ -13,14 +16,19 @@ def read_messages(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_messages(spark: SparkSession, folder: str, glob: str | None = None,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Messages landing as Parquet files in ``folder``, read as a stream.
+                    max_files_per_trigger: int | None = None, format: str = "parquet",
+                    options: dict[str, str] | None = None) -> DataFrame:
+    """Messages landing as files in ``folder``, read as a stream.
 
     Files are picked up in modification-time order and each is read once;
     the schema is fixed, never inferred.  ``glob`` restricts what is read to
     matching files and subfolders (for example to one table in a shared folder).
+    ``format`` and ``options`` name any file source Spark has.
     """
-    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("latestFirst", "false")
+    reader = spark.readStream.format(format).schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(f"{folder.rstrip('/')}/{glob}" if glob else folder)
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(BYTES_PER_TRIGGER))
+    path = f"{folder.rstrip('/')}/{glob}" if glob else folder
+    return reader.options(**(options or {})).load(path)

@@ -50,6 +50,12 @@ def ensure_folder(spark: SparkSession, path: str) -> None:
         fs.mkdirs(hpath)
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job has written itself."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def empty_table(spark: SparkSession, spec: TableSpec) -> DataFrame:
     """An empty DataFrame with the spec's columns."""
     schema = ", ".join(f"`{c}` {COLUMN_TYPES[c]}" for c in spec.columns)

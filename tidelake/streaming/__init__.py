@@ -14,6 +14,6 @@ landing folder (``publish``), and the runners that drain the layers in order
 or keep all seven writers running (``pipeline``).
 """
 
-from tidelake.streaming.triggers import AVAILABLE_NOW, processing_time
+from tidelake.streaming.triggers import AVAILABLE_NOW
 
-__all__ = ["AVAILABLE_NOW", "processing_time"]
+__all__ = ["AVAILABLE_NOW"]

@@ -3,26 +3,30 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidelake.functions.decode import decode_messages
 from tidelake.layout import Lake
 from tidelake.operators.layers import bronze_view
 from tidelake.schema import BRONZE_TABLES, TableSpec
-from tidelake.sources.tables import cluster_by_partition
 from tidelake.sources.messages import stream_messages
 from tidelake.streaming.triggers import AVAILABLE_NOW
 
+# Source tasks whose rows of one date may share a write task.
+TASKS_PER_FILE = 16
+
 
 def decoded_stream(spark: SparkSession, source: str, glob: str | None = None,
                    keep: tuple[str, ...] = (),
-                   max_files_per_trigger: int | None = None) -> DataFrame:
+                   max_files_per_trigger: int | None = None, format: str = "parquet",
+                   options: dict[str, str] | None = None) -> DataFrame:
     """Messages landing in ``source``, decoded against the fixed event schema.
 
     ``max_files_per_trigger`` bounds each micro-batch, which bounds the work
     (and the largest write task) of every micro-batch downstream.
     """
-    messages = stream_messages(spark, source, glob, max_files_per_trigger)
+    messages = stream_messages(spark, source, glob, max_files_per_trigger, format, options)
     return decode_messages(messages, keep=keep)
 
 
@@ -30,14 +34,16 @@ def start_bronze_writer(events: DataFrame, lake: Lake, spec: TableSpec,
                         trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """Append the spec's view of a decoded stream to its partitioned table.
 
-    Each micro-batch is shuffled by the partition date first, so it adds at
-    most one file per date instead of one per task and date; the trigger
-    bounds a micro-batch, so a hot date stays a bounded task.  The file sink
+    Each micro-batch is shuffled by the partition date first, so a date gets
+    one file for every ``TASKS_PER_FILE`` tasks that read the batch instead of
+    one per task; that also bounds what a hot date sends to one task.  The file sink
     and its checkpoint make every message land exactly once, across stops
     and restarts.
     """
     part = spec.partition_column
-    view = cluster_by_partition(bronze_view(events, spec), part)
+    view = (bronze_view(events, spec)
+            .withColumn("_readers", F.floor(F.spark_partition_id() / TASKS_PER_FILE))
+            .repartition(part, "_readers").drop("_readers"))
     return (view.writeStream.format("parquet")
                 .partitionBy(part)
                 .option("checkpointLocation", lake.checkpoint(spec.name))
@@ -45,6 +51,12 @@ def start_bronze_writer(events: DataFrame, lake: Lake, spec: TableSpec,
                 .start(lake.table_path(spec)))
 
 
+def start_bronze_writers(events: DataFrame, lake: Lake, trigger: dict = AVAILABLE_NOW,
+                         tables: tuple[TableSpec, ...] = BRONZE_TABLES) -> list[StreamingQuery]:
+    """One writer per bronze table over a decoded stream, which may unite several sources."""
+    return [start_bronze_writer(events, lake, spec, trigger) for spec in tables]
+
+
 def start_bronze_fanout(spark: SparkSession, source: str, lake: Lake, glob: str | None = None,
                         trigger: dict = AVAILABLE_NOW,
                         tables: tuple[TableSpec, ...] = BRONZE_TABLES,
@@ -55,7 +67,7 @@ def start_bronze_fanout(spark: SparkSession, source: str, lake: Lake, glob: str
     table commits on its own and can be restarted alone.
     """
     events = decoded_stream(spark, source, glob, max_files_per_trigger=max_files_per_trigger)
-    return [start_bronze_writer(events, lake, spec, trigger) for spec in tables]
+    return start_bronze_writers(events, lake, trigger, tables)
 
 
 def bronze_stream(spark: SparkSession, lake: Lake, spec: TableSpec) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,8 @@ from tidelake.schema import (GOLD, SILVER_LOGS, SILVER_POSTS, SILVER_TABLES, SIL
 from tidelake.sources.tables import (empty_table, ensure_folder, read_table, table_exists,
                                      with_partition_column)
 from tidelake.streaming.silver import change_feed_stream
-from tidelake.streaming.triggers import AVAILABLE_NOW, LAKE_LOCK
-
+from tidelake.streaming.staging import staged
+from tidelake.streaming.triggers import AVAILABLE_NOW, SILVER_LOCKS
 
 
 def current_silver(spark: SparkSession, lake: Lake, spec: TableSpec) -> DataFrame:
@@ -31,17 +32,31 @@ def current_silver(spark: SparkSession, lake: Lake, spec: TableSpec) -> DataFram
 def refresh_gold_batch(changes: DataFrame, lake: Lake) -> None:
     """Replace the gold rows of the customer-windows named in ``changes``.
 
-    Holds the lake lock, so silver cannot be rewritten while it is read.
+    Holds the locks of all silver tables, so none is rewritten while it is read.
     Duplicate change records (one window changed in several tables or
     batches) are harmless: each customer-window is recomputed once.
     """
     spark = changes.sparkSession
-    with LAKE_LOCK:
+    with ExitStack() as held:
+        for spec in SILVER_TABLES:
+            held.enter_context(SILVER_LOCKS[spec.name])
         tx, logs, posts = (current_silver(spark, lake, s)
                            for s in (SILVER_TRANSACTIONS, SILVER_LOGS, SILVER_POSTS))
         refresh_gold(changes, tx, logs, posts, lake)
 
 
+def assert_gold_current(spark: SparkSession, lake: Lake) -> None:
+    """Raise an error unless stored gold equals the join of current silver, row for row."""
+    gold = lake.spec(GOLD)
+    path = lake.table_path(gold)
+    stored = (read_table(spark, path, gold) if table_exists(spark, path)
+              else empty_table(spark, gold))
+    joined = gold_join(*[current_silver(spark, lake, s)
+                         for s in (SILVER_TRANSACTIONS, SILVER_LOGS, SILVER_POSTS)])
+    if not (stored.exceptAll(joined).isEmpty() and joined.exceptAll(stored).isEmpty()):
+        raise ValueError(f"gold at {path} differs from the join of current silver")
+
+
 def start_gold_stream(spark: SparkSession, lake: Lake,
                       trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """Follow the three silver change feeds and refresh the changed gold rows.
@@ -56,7 +71,8 @@ def start_gold_stream(spark: SparkSession, lake: Lake,
                    [change_feed_stream(spark, lake, s) for s in SILVER_TABLES])
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        refresh_gold_batch(batch, lake)
+        with staged(batch, spark, lake, "gold") as changes:
+            refresh_gold_batch(changes, lake)
 
     return (feeds.writeStream.foreachBatch(refresh)
                  .option("checkpointLocation", lake.checkpoint("gold"))

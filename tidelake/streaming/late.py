@@ -13,6 +13,7 @@ from tidelake.operators.aggregates import TX_GROUP, windowed_aggregate
 from tidelake.schema import SILVER_TRANSACTIONS, TableSpec
 from tidelake.sources.tables import upsert_table
 from tidelake.streaming.bronze import decoded_stream
+from tidelake.streaming.staging import staged
 from tidelake.streaming.triggers import AVAILABLE_NOW
 
 LATE_TRANSACTIONS = TableSpec(
@@ -42,11 +43,11 @@ def start_late_stream(spark: SparkSession, source: str, lake: Lake, glob: str |
                       trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """Stream messages into the late-arrival table, upserting each micro-batch."""
     events = decoded_stream(spark, source, glob, keep=("enqueued_at",))
-
     spec = lake.spec(LATE_TRANSACTIONS)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_table(batch, lake.table_path(spec), spec, check_unique=False)
+        with staged(batch, spark, lake, spec.name) as totals:
+            upsert_table(totals, lake.table_path(spec), spec, check_unique=False)
 
     return (late_totals(events).writeStream.outputMode("update").foreachBatch(upsert)
             .option("checkpointLocation", lake.checkpoint(LATE_TRANSACTIONS.name))

@@ -18,22 +18,21 @@ OUTBOX_SCHEMA = (
 
 def outbox_stream(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
     """Outbox records landing as Parquet files, read as a stream."""
-    reader = spark.readStream.schema(OUTBOX_SCHEMA)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.parquet(folder)
+    path = f"{folder.rstrip('/')}/{glob}" if glob else folder
+    return spark.readStream.schema(OUTBOX_SCHEMA).parquet(path)
 
 
 def start_outbox_publisher(outbox: DataFrame, target: str, checkpoint: str,
-                           trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
+                           trigger: dict = AVAILABLE_NOW, format: str = "parquet",
+                           options: dict[str, str] | None = None) -> StreamingQuery:
     """Append one message per outbox record to a landing folder.
 
     The file sink and its checkpoint publish every record exactly once; the
     landing folder has the broker's columns, so the bronze writers read it as
-    their message stream.
+    their message stream.  ``format`` and ``options`` name any file sink.
     """
     messages = outbox_messages(outbox).select(*MESSAGE_SCHEMA.fieldNames())
-    return (messages.writeStream.format("parquet")
+    return (messages.writeStream.format(format).options(**(options or {}))
                     .option("checkpointLocation", checkpoint)
                     .trigger(**trigger)
                     .start(target))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,7 +11,8 @@ from tidelake.plans.silver import SILVER_SOURCES
 from tidelake.schema import SILVER_LOGS, SILVER_POSTS, SILVER_TRANSACTIONS, TableSpec
 from tidelake.sources.tables import upsert_table
 from tidelake.streaming.bronze import bronze_stream
-from tidelake.streaming.triggers import AVAILABLE_NOW, LAKE_LOCK
+from tidelake.streaming.staging import staged
+from tidelake.streaming.triggers import AVAILABLE_NOW, SILVER_LOCKS
 
 CHANGE_SCHEMA = "customerID int, window_start timestamp, window_end timestamp, batch_id bigint"
 
@@ -35,17 +35,15 @@ def record_changes(rows: DataFrame, lake: Lake, spec: TableSpec, batch_id: int)
     changes.write.mode("overwrite").parquet(f"{lake.change_feed(spec)}/batch={batch_id}")
 
 
-def upsert_micro_batch(rows: DataFrame, lake: Lake, spec: TableSpec, batch_id: int) -> None:
+def upsert_micro_batch(rows: DataFrame, spark: SparkSession, lake: Lake, spec: TableSpec,
+                       batch_id: int) -> None:
     """Upsert one micro-batch of new group totals and record what changed."""
     spec = lake.spec(spec)
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        with LAKE_LOCK:
-            touched = upsert_table(rows, lake.table_path(spec), spec, check_unique=False)
-            if touched:
-                record_changes(rows, lake, spec, batch_id)
-    finally:
-        rows.unpersist()
+    with staged(rows, spark, lake, spec.name) as totals:
+        with SILVER_LOCKS[spec.name]:
+            touched = upsert_table(totals, lake.table_path(spec), spec, check_unique=False)
+        if touched:
+            record_changes(totals, lake, spec, batch_id)
 
 
 def start_silver_stream(spark: SparkSession, lake: Lake, spec: TableSpec,
@@ -66,7 +64,7 @@ def start_silver_stream(spark: SparkSession, lake: Lake, spec: TableSpec,
     running = aggregate(events, event_time_window=bool(watermark_delay))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_micro_batch(batch, lake, spec, batch_id)
+        upsert_micro_batch(batch, spark, lake, spec, batch_id)
 
     return (running.writeStream.outputMode("update")
                    .foreachBatch(upsert)

@@ -1,20 +1,16 @@
-"""Trigger settings and a lock shared by the lake's writers."""
+"""Trigger settings and the locks shared by the lake's writers."""
 
 from __future__ import annotations
 
 import threading
 
+from tidelake.schema import SILVER_TABLES
+
 # Drain everything available, then stop.
 AVAILABLE_NOW = {"availableNow": True}
 
-
-def processing_time(interval: str = "10 seconds") -> dict:
-    """Run continuously, starting a micro-batch every ``interval``."""
-    return {"processingTime": interval}
-
-
-# Silver upserts rewrite whole partitions, which is not atomic.  Every silver
-# upsert and every gold refresh (which reads silver) holds this lock, so a
-# gold refresh never reads a silver partition halfway through its rewrite when
-# the layers run concurrently in one application.
-LAKE_LOCK = threading.RLock()
+# A silver upsert rewrites whole partitions, which is not atomic.  It holds its
+# table's lock while it does, and a gold refresh, which reads silver, holds all
+# three.  So gold never reads a silver partition halfway through its rewrite
+# when the layers run concurrently in one application.
+SILVER_LOCKS = {spec.name: threading.RLock() for spec in SILVER_TABLES}
