@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidelake.plans import chain, gold, ingest, maintenance, outbox, silver, streams
+from tidelake.plans import audit, chain, gold, ingest, maintenance, outbox, silver, streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -40,6 +40,10 @@ JOBS: dict[str, Job] = {
     "gold_refresh_after_upsert": maintenance.gold_refresh_after_upsert,
     "table_overwrite": maintenance.table_overwrite,
     "table_file_inventory": maintenance.table_file_inventory,
+    # Reports on the lake.
+    "event_field_audit": audit.event_field_audit,
+    "lake_reconciliation": audit.lake_reconciliation,
+    "gold_window_history": audit.gold_window_history,
     # Outbox.
     "event_derive_fields": outbox.event_derive_fields,
     "event_publish": outbox.event_publish,
@@ -58,6 +62,7 @@ JOBS: dict[str, Job] = {
     "gold_stream": streams.gold_stream,
     "stream_gold_join": streams.stream_gold_join,
     "end_to_end_stream": streams.end_to_end_stream,
+    "outbox_to_gold_stream": streams.outbox_to_gold_stream,
     "table_compaction": streams.table_compaction,
     "external_table": streams.external_table,
     "catalog_find_table": streams.catalog_find_table,

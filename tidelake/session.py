@@ -26,8 +26,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot customer-window in the gold join too, where that adds a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Small tables still use every core when they are written.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",

@@ -20,6 +20,9 @@ from tidelake.schema import COLUMN_TYPES, WINDOW_HOUR_PARTITION, WINDOW_PARTITIO
 # A single output file holds at most this many rows; larger partitions are
 # split into several files of bounded size.
 MAX_RECORDS_PER_FILE = 5_000_000
+# Smallest input adaptive execution gives a task.  Creating files costs more than
+# their rows do in a small table of many dates, so it is set low unless configured.
+SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a table with at least one committed write.
@@ -80,6 +83,9 @@ def cluster_by_partition(df: DataFrame, part: str) -> DataFrame:
     ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` is split over several,
     whatever its rows hold.  Nothing is counted beforehand.
     """
+    spark = df.sparkSession
+    if not spark.sparkContext.getConf().contains(SMALLEST_TASK):
+        spark.conf.set(SMALLEST_TASK, "1KB")
     return df.hint("rebalance", part)
 
 
