@@ -2,35 +2,56 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
 from tests.compare import assert_same_rows
+from tidelake.layout import Lake
 from tidelake.plans import duckdb_sql, streams
+from tidelake.schema import BRONZE_TRANSACTIONS
+from tidelake.sources.tables import read_table
 
 CASES = [
     ("bronze_ingest_stream", streams.bronze_ingest_stream, duckdb_sql.BRONZE_INGEST_STREAM_SQL),
+    ("bronze_transactions_stream", streams.bronze_transactions_stream,
+     duckdb_sql.BRONZE_TRANSACTIONS_SQL),
+    ("bronze_posts_stream", streams.bronze_posts_stream, duckdb_sql.BRONZE_POSTS_SQL),
     ("bronze_logs_stream", streams.bronze_logs_stream, duckdb_sql.BRONZE_LOGS_SQL),
     ("silver_transactions_stream", streams.silver_transactions_stream,
      duckdb_sql.SILVER_TRANSACTIONS_SQL),
+    ("silver_logs_stream", streams.silver_logs_stream, duckdb_sql.SILVER_LOGS_SQL),
     ("silver_posts_stream", streams.silver_posts_stream, duckdb_sql.SILVER_POSTS_SQL),
     ("silver_change_feed", streams.silver_change_feed, duckdb_sql.SILVER_CHANGE_FEED_SQL),
     ("stream_late_data", streams.stream_late_data, duckdb_sql.STREAM_LATE_DATA_SQL),
     ("end_to_end_stream", streams.end_to_end_stream, duckdb_sql.GOLD_FROM_MESSAGES_SQL),
-    ("table_compaction", streams.table_compaction, duckdb_sql.BRONZE_TRANSACTIONS_SQL),
+    ("stream_restart", streams.stream_restart, duckdb_sql.SILVER_TRANSACTIONS_SQL),
+    ("pipeline_continuous", streams.pipeline_continuous, duckdb_sql.PIPELINE_CONTINUOUS_SQL),
 ]
 
+ODD = ["bronze_ingest_stream", "stream_late_data", "end_to_end_stream"]
+
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_stream_job_matches_sql(spark, small, name, job, sql):
     assert_same_rows(job(spark, small), sql, small)
 
 
-def test_compaction_writes_one_file_per_date(spark, small):
-    df = streams.table_compaction(spark, small)
-    dirs = [f.rsplit("/", 2)[1] for f in df.inputFiles()]
-    assert all(d.startswith("lastTransactionDate=") for d in dirs)
-    assert len(dirs) == len(set(dirs))
-    assert len(set(dirs)) == df.select("lastTransactionDate").distinct().count()
+def files_of_dates(df):
+    return Counter(f.rsplit("/", 2)[1] for f in df.inputFiles())
+
+
+def test_compaction_turns_many_files_of_a_date_into_one(spark, small, scratch_dir):
+    lake = Lake(scratch_dir)
+    source = streams.stream_in_slices(spark, small, lake, BRONZE_TRANSACTIONS)
+    before = read_table(spark, source, BRONZE_TRANSACTIONS)
+    files = before.inputFiles()
+    assert max(files_of_dates(before).values()) > 1
+    after = streams.compact_table(spark, source, f"{scratch_dir}/compacted", BRONZE_TRANSACTIONS)
+    assert set(files_of_dates(after)) == set(files_of_dates(before))
+    assert set(files_of_dates(after).values()) == {1}
+    assert_same_rows(after, duckdb_sql.BRONZE_TRANSACTIONS_SQL, small)
+    assert read_table(spark, source, BRONZE_TRANSACTIONS).inputFiles() == files
 
 
 def test_external_table_is_idempotent(spark, small):
@@ -60,8 +81,7 @@ def test_stream_stream_join_equals_gold(spark, medium):
                      duckdb_sql.GOLD_FROM_WINDOWS_SQL, medium)
 
 
-@pytest.mark.parametrize("name,job,sql", [CASES[0], CASES[5], CASES[6]],
-                         ids=["bronze_ingest_stream", "stream_late_data", "end_to_end_stream"])
+@pytest.mark.parametrize("name,job,sql", [c for c in CASES if c[0] in ODD], ids=ODD)
 def test_stream_job_on_odd_rows(spark, data_root, name, job, sql):
     odd = str(data_root / "odd")
     assert_same_rows(job(spark, odd), sql, odd)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidelake.layout import Lake
 from tidelake.operators.rollups import customer_rollup_over_gold
@@ -15,18 +18,20 @@ from tidelake.sources.messages import read_messages
 from tidelake.sources.tables import read_table, write_table
 
 
-def build_lake(messages: DataFrame, lake: Lake) -> DataFrame:
+def build_lake(messages: DataFrame, lake: Lake, until: dt.datetime | None = None) -> DataFrame:
     """Write bronze, silver and gold from raw messages; returns stored gold.
 
     Bodies are decoded once; the decoded rows feed the three bronze tables,
-    the quarantine table and the three silver aggregates.
+    the quarantine table and the three silver aggregates.  With ``until``,
+    silver and gold leave out the messages enqueued at that instant or later.
     """
     spark = messages.sparkSession
     decoded = decode_for_lake(messages)
     try:
         write_bronze(decoded, lake)
+        events = decoded if until is None else decoded.where(F.col("enqueued_at") < F.lit(until))
         for spec in map(lake.spec, SILVER_TABLES):
-            write_table(silver_from_events(decoded, spec), lake.table_path(spec), spec)
+            write_table(silver_from_events(events, spec), lake.table_path(spec), spec)
     finally:
         decoded.unpersist()
     tx, logs, posts = (read_table(spark, lake.table_path(s), s)

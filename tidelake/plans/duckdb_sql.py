@@ -238,6 +238,25 @@ FROM ({DECODED_MESSAGES_SQL}) GROUP BY ALL
 
 GOLD_FROM_MESSAGES_SQL = _gold_sql(SILVER_TRANSACTIONS_SQL, SILVER_LOGS_SQL, SILVER_POSTS_SQL)
 
+
+def _gold_before(instant: str) -> str:
+    """Gold of the messages enqueued before an instant."""
+    return GOLD_FROM_MESSAGES_SQL.replace(
+        "FROM messages", f"FROM (SELECT * FROM messages WHERE enqueued_at < TIMESTAMPTZ '{instant}')")
+
+
+_ROUND_ENDS = ("2025-03-10 00:00:00+00", "2025-03-17 00:00:00+00", "2025-03-24 00:00:00+00", "infinity")
+PIPELINE_CONTINUOUS_SQL = " UNION ALL ".join(
+    f"SELECT {i} AS round, * FROM ({_gold_before(end)})" for i, end in enumerate(_ROUND_ENDS, 1))
+
+_REBUILT = ("window_start >= TIMESTAMPTZ '2025-03-16 00:00:00+00'"
+            " AND window_start < TIMESTAMPTZ '2025-03-23 00:00:00+00'")
+LAKE_BACKFILL_SQL = f"""
+SELECT * FROM ({GOLD_FROM_MESSAGES_SQL}) WHERE {_REBUILT}
+UNION ALL
+SELECT * FROM ({_gold_before("2025-03-17 00:00:00+00")}) WHERE NOT ({_REBUILT})
+"""
+
 BRONZE_INGEST_STREAM_SQL = f"""
 WITH d AS ({DECODED_MESSAGES_SQL})
 SELECT 'bronze_transactions' AS table_name, lastTransactionDate AS partition_date,

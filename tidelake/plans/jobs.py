@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidelake.plans import audit, chain, gold, ingest, maintenance, outbox, silver, streams
+from tidelake.plans import audit, backfill, chain, gold, ingest, maintenance, outbox, silver, streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -40,6 +40,7 @@ JOBS: dict[str, Job] = {
     "gold_refresh_after_upsert": maintenance.gold_refresh_after_upsert,
     "table_overwrite": maintenance.table_overwrite,
     "table_file_inventory": maintenance.table_file_inventory,
+    "lake_backfill": backfill.lake_backfill,
     # Reports on the lake.
     "event_field_audit": audit.event_field_audit,
     "lake_reconciliation": audit.lake_reconciliation,
@@ -62,6 +63,8 @@ JOBS: dict[str, Job] = {
     "gold_stream": streams.gold_stream,
     "stream_gold_join": streams.stream_gold_join,
     "end_to_end_stream": streams.end_to_end_stream,
+    "stream_restart": streams.stream_restart,
+    "pipeline_continuous": streams.pipeline_continuous,
     "outbox_to_gold_stream": streams.outbox_to_gold_stream,
     "table_compaction": streams.table_compaction,
     "external_table": streams.external_table,

@@ -8,6 +8,7 @@ resulting table.  Each run uses a fresh lake with its own checkpoints.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,17 +17,19 @@ from pyspark.sql import functions as F
 from tidelake.layout import Lake
 from tidelake.plans.chain import build_lake
 from tidelake.plans.inputs import input_path, new_lake
+from tidelake.plans.silver import DEFAULT_CUT
 from tidelake.schema import (BRONZE_LOGS, BRONZE_POSTS, BRONZE_TABLES, BRONZE_TRANSACTIONS,
                              COLUMN_TYPES, GOLD, SILVER_LOGS, SILVER_POSTS, SILVER_TABLES,
                              SILVER_TRANSACTIONS, TableSpec)
 from tidelake.sources.catalog import find_table, layer_schemas, register_lake
-from tidelake.sources.messages import read_messages
-from tidelake.sources.tables import read_table, write_table
+from tidelake.sources.messages import arrival_slices, land_messages, read_messages
+from tidelake.sources.tables import ensure_folder, read_or_empty, read_table, write_table
 from tidelake.streaming.bronze import decoded_stream, start_bronze_writers
-from tidelake.streaming.gold import start_gold_join_stream
+from tidelake.streaming.gold import assert_gold_current, start_gold_join_stream
 from tidelake.streaming.late import LATE_TRANSACTIONS, start_late_stream
 from tidelake.streaming.pipeline import (BRONZE_OF_SILVER, await_all, drain_bronze, drain_gold,
-                                         drain_silver, register_written, run_once)
+                                         drain_silver, drain_transactions_chain, register_written,
+                                         run_once, start_continuous)
 from tidelake.streaming.publish import outbox_stream, start_outbox_publisher
 from tidelake.streaming.silver import read_change_feed
 
@@ -34,6 +37,10 @@ from tidelake.streaming.silver import read_change_feed
 MESSAGES_GLOB = "messages.parque[t]"
 # Allowed event-time delay of the bounded-state silver variant.
 DEFAULT_WATERMARK_DELAY = "1 hour"
+# How many parts the message table is replayed in where a job needs several micro-batches.
+ARRIVAL_SLICES = 4
+# Arrival times that divide the rounds of the continuous run.
+ROUND_STARTS = tuple(dt.datetime(2025, 3, day, tzinfo=dt.timezone.utc) for day in (10, 17, 24))
 
 
 def bronze_partition_counts(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -76,12 +83,11 @@ def bronze_posts_stream(spark: SparkSession, folder: str) -> DataFrame:
     return _bronze_one(spark, folder, BRONZE_POSTS)
 
 
-def _silver_one(spark: SparkSession, folder: str, spec: TableSpec,
-                watermark_delay: str | None = None) -> DataFrame:
+def _silver_one(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     lake = new_lake(spark, f"{spec.name}-stream")
     bronze = BRONZE_OF_SILVER[spec.name]
     drain_bronze(spark, folder, lake, MESSAGES_GLOB, tables=(bronze,))
-    drain_silver(spark, lake, tables=(spec,), watermark_delay=watermark_delay)
+    drain_silver(spark, lake, tables=(spec,))
     register_written(spark, lake, (bronze, spec))
     return read_table(spark, lake.table_path(spec), lake.spec(spec))
 
@@ -104,8 +110,58 @@ def silver_posts_stream(spark: SparkSession, folder: str) -> DataFrame:
 def stream_silver_watermark(spark: SparkSession, folder: str,
                             delay: str = DEFAULT_WATERMARK_DELAY) -> DataFrame:
     """Silver transactions with bounded state: events later than ``delay``
-    behind the latest event time seen are dropped."""
-    return _silver_one(spark, folder, SILVER_TRANSACTIONS, watermark_delay=delay)
+    behind the latest event time seen are dropped.
+
+    A watermark only moves between micro-batches, so the messages are replayed
+    in several slices of arrival time.
+    """
+    lake = new_lake(spark, "watermark")
+    landing = lake.scratch("landing")
+    messages = read_messages(spark, input_path(folder, "messages"))
+    for start, end in arrival_slices(messages, ARRIVAL_SLICES):
+        if land_messages(messages, landing, start, end):
+            drain_transactions_chain(spark, landing, lake, watermark_delay=delay)
+    return read_or_empty(spark, lake.table_path(SILVER_TRANSACTIONS), lake.spec(SILVER_TRANSACTIONS))
+
+
+def stream_restart(spark: SparkSession, folder: str, cut: dt.datetime = DEFAULT_CUT) -> DataFrame:
+    """Silver transactions of a chain that stopped at ``cut`` and resumed from its checkpoints."""
+    lake = new_lake(spark, "restart")
+    landing = lake.scratch("landing")
+    messages = read_messages(spark, input_path(folder, "messages"))
+    for start, end in ((None, cut), (cut, None)):
+        if land_messages(messages, landing, start, end):
+            drain_transactions_chain(spark, landing, lake)
+    return read_or_empty(spark, lake.table_path(SILVER_TRANSACTIONS), lake.spec(SILVER_TRANSACTIONS))
+
+
+def pipeline_continuous(spark: SparkSession, folder: str,
+                        round_starts: tuple[dt.datetime, ...] = ROUND_STARTS) -> DataFrame:
+    """The whole gold table after each round of arriving messages, with all
+    seven writers running throughout.
+
+    After each round, gold is checked against the join of current silver.
+    """
+    lake = new_lake(spark, "continuous")
+    gold = lake.spec(GOLD)
+    landing, history = lake.scratch("landing"), lake.export("gold_rounds")
+    ensure_folder(spark, landing)
+    messages = read_messages(spark, input_path(folder, "messages"))
+    pipeline = start_continuous(spark, landing, lake, interval="1 second")
+    landed = False
+    try:
+        for number, (start, end) in enumerate(zip((None, *round_starts), (*round_starts, None),
+                                                  strict=True), 1):
+            landed = land_messages(messages, landing, start, end) or landed
+            if landed:
+                pipeline.settle()
+            assert_gold_current(spark, lake)
+            (read_or_empty(spark, lake.table_path(gold), gold)
+             .write.parquet(f"{history}/round={number}"))
+    finally:
+        pipeline.stop()
+    columns = ", ".join(f"`{c}` {COLUMN_TYPES[c]}" for c in gold.columns)
+    return spark.read.schema(f"{columns}, round int").parquet(history).select("round", *gold.columns)
 
 
 def silver_change_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -186,12 +242,22 @@ def compact_table(spark: SparkSession, source: str, target: str,
     return read_table(spark, target, spec)
 
 
+def stream_in_slices(spark: SparkSession, folder: str, lake: Lake, spec: TableSpec) -> str:
+    """Build a bronze table from many micro-batches, which leave many small files; returns its path."""
+    landing = lake.scratch("landing")
+    messages = read_messages(spark, input_path(folder, "messages"))
+    for start, end in arrival_slices(messages, ARRIVAL_SLICES):
+        if land_messages(messages, landing, start, end):
+            drain_bronze(spark, landing, lake, tables=(spec,))
+    return lake.table_path(spec)
+
+
 def table_compaction(spark: SparkSession, folder: str) -> DataFrame:
-    """Bronze transactions written by the stream, compacted to one file per date."""
+    """Bronze transactions written by many micro-batches, compacted to one file per date."""
     lake = new_lake(spark, "compaction")
-    drain_bronze(spark, folder, lake, MESSAGES_GLOB, tables=(BRONZE_TRANSACTIONS,))
+    source = stream_in_slices(spark, folder, lake, BRONZE_TRANSACTIONS)
     target = lake.table_path("bronze_transactions_compacted", "bronze")
-    return compact_table(spark, lake.table_path(BRONZE_TRANSACTIONS), target, BRONZE_TRANSACTIONS)
+    return compact_table(spark, source, target, BRONZE_TRANSACTIONS)
 
 
 def build_streamed_lake(spark: SparkSession, folder: str, label: str) -> Lake:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidelake.schema import MESSAGE_SCHEMA
 
@@ -32,3 +35,33 @@ def stream_messages(spark: SparkSession, folder: str, glob: str | None = None,
         reader = reader.option("maxBytesPerTrigger", str(BYTES_PER_TRIGGER))
     path = f"{folder.rstrip('/')}/{glob}" if glob else folder
     return reader.options(**(options or {})).load(path)
+
+
+def land_messages(messages: DataFrame, landing: str, start: dt.datetime | None = None,
+                  end: dt.datetime | None = None) -> bool:
+    """Replay recorded messages: append those enqueued from ``start`` up to,
+    not including, ``end`` to a landing folder, as several files.
+
+    Returns False, and writes nothing, when there are none.
+    """
+    if start is not None:
+        messages = messages.where(F.col("enqueued_at") >= F.lit(start))
+    if end is not None:
+        messages = messages.where(F.col("enqueued_at") < F.lit(end))
+    if messages.isEmpty():
+        return False
+    files = messages.sparkSession.sparkContext.defaultParallelism
+    messages.repartition(files).write.mode("append").parquet(landing)
+    return True
+
+
+def arrival_slices(messages: DataFrame, slices: int) -> list[tuple[dt.datetime, dt.datetime]]:
+    """Equal spans of arrival time that together hold all messages; none when there are none."""
+    micros = F.unix_micros(F.col("enqueued_at"))
+    low, high = messages.agg(F.min(micros), F.max(micros)).first()
+    if low is None:
+        return []
+    step = (high - low) // slices + 1
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    bounds = [epoch + dt.timedelta(microseconds=low + i * step) for i in range(slices + 1)]
+    return list(zip(bounds, bounds[1:], strict=False))

@@ -198,6 +198,33 @@ def replace_groups(rows: DataFrame, changed: DataFrame, path: str, spec: TableSp
     _overwrite_partitions(merged, path, part)
 
 
+def replace_partitions(rows: DataFrame, path: str, spec: TableSpec, values: list) -> None:
+    """Make ``rows`` the whole content of the given partitions, computing them once.
+
+    Every row must lie in one of the partitions.  A partition without rows ends
+    up empty, whatever it held; the others are neither read nor rewritten.
+    """
+    spark = rows.sparkSession
+    part = spec.partition_column
+    rows = with_partition_column(rows.select(*spec.columns), spec).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        filled = {r[0] for r in rows.select(part).distinct().collect()}
+        if filled:
+            _overwrite_partitions(rows, path, part)
+    finally:
+        rows.unpersist()
+    # Dynamic overwrite replaces only partitions that get rows.
+    for value in sorted(set(values) - filled):
+        folder = f"{path}/{part}={value}"
+        if table_exists(spark, folder):
+            empty_table(spark, spec).drop(part).write.mode("overwrite").parquet(folder)
+
+
+def read_or_empty(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
+    """The stored table, or no rows when nothing was written yet."""
+    return read_table(spark, path, spec) if table_exists(spark, path) else empty_table(spark, spec)
+
+
 def overwrite_table(df: DataFrame, path: str, spec: TableSpec) -> None:
     """Create the table, or replace all of its content, with ``df``."""
     write_table(df, path, spec, mode="overwrite")

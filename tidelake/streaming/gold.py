@@ -13,8 +13,8 @@ from tidelake.operators.gold import gold_join
 from tidelake.plans.maintenance import refresh_gold
 from tidelake.schema import (GOLD, SILVER_LOGS, SILVER_POSTS, SILVER_TABLES, SILVER_TRANSACTIONS,
                              TableSpec)
-from tidelake.sources.tables import (empty_table, ensure_folder, read_table, table_exists,
-                                     with_partition_column)
+from tidelake.sources.tables import (empty_table, ensure_folder, read_or_empty, read_table,
+                                     table_exists, with_partition_column)
 from tidelake.streaming.silver import change_feed_stream
 from tidelake.streaming.staging import staged
 from tidelake.streaming.triggers import AVAILABLE_NOW, SILVER_LOCKS
@@ -49,8 +49,7 @@ def assert_gold_current(spark: SparkSession, lake: Lake) -> None:
     """Raise an error unless stored gold equals the join of current silver, row for row."""
     gold = lake.spec(GOLD)
     path = lake.table_path(gold)
-    stored = (read_table(spark, path, gold) if table_exists(spark, path)
-              else empty_table(spark, gold))
+    stored = read_or_empty(spark, path, gold)
     joined = gold_join(*[current_silver(spark, lake, s)
                          for s in (SILVER_TRANSACTIONS, SILVER_LOGS, SILVER_POSTS)])
     if not (stored.exceptAll(joined).isEmpty() and joined.exceptAll(stored).isEmpty()):
