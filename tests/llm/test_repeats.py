@@ -53,12 +53,13 @@ def test_windows_that_start_earlier_are_removed(spark):
 @pytest.mark.parametrize("block", [7, 2000])
 def test_lines_that_match_an_earlier_one_are_removed(spark, monkeypatch, block):
     monkeypatch.setattr(line_dedup, "BLOCK", block)
-    rows, earlier, want = near_copies(2), [], {}
+    short = [(906, "all rights reserved.\n\nw1\nall rights\nw1 w2 w3 w4"), (907, "All  rights reserved.\n\nrights all\n w1\nw1 w2 w3 w4 w5"), (908, "w1 w2 w3 w4")]
+    rows, earlier, want = near_copies(2) + short, [], {}
     for i, text in rows:
         kept = []
         for line in (text or "").split("\n"):
-            words = line.split()
-            runs = {tuple(words[k: k + 5]) for k in range(len(words) - 4)}
+            words = line.lower().split()
+            runs = {tuple(words[k: k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
             if not any(len(runs & x) >= 0.8 * len(runs | x) for x in earlier if runs):
                 kept.append(line)
             if runs:

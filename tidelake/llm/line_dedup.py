@@ -1,7 +1,8 @@
 """Removing lines that repeat or nearly repeat an earlier line, by an exact set-similarity join.
 
-A line is the set of its runs of five words.  Two lines match when their sets
-have a Jaccard similarity of 0.8 or more.  With the runs of every line in one
+A line is the set of its runs of five words; a shorter line is one run of all
+its words.  Two lines match when their sets have a Jaccard similarity of 0.8 or
+more.  With the runs of every line in one
 common order, rare ones first, matching lines share a run among the first few,
 so only those few are indexed.
 """
@@ -29,7 +30,7 @@ MOST_PAIRED, BLOCK = 16, 2000
 
 @dataclass
 class Lines:
-    """The lines of a piece that have a run of five words, and their distinct runs in common order.
+    """The lines of a piece that have words, and their distinct runs in common order.
 
     Line ``k`` is line ``number[k]`` of text ``text[k]`` and has ``runs[bounds[k]:bounds[k + 1]]``.
     """
@@ -45,17 +46,19 @@ def read_lines(texts: pa.Array, counts: np.ndarray) -> Lines:
     text = words.text_of()
     breaks = np.flatnonzero(words.data == 10)
     line = np.searchsorted(breaks, words.starts)
-    new = np.flatnonzero(np.append(True, (np.diff(line) > 0) | (np.diff(text) > 0))[: len(line)])
-    stop = np.repeat(np.append(new[1:], len(line)), np.diff(np.append(new, len(line))))
-    starts = np.flatnonzero(np.arange(len(line)) + SHINGLE_WORDS <= stop)
-    if not len(starts):
+    if not len(line):
         none = np.zeros(0, np.int64)
         return Lines(none, none, np.zeros(1, np.int64), none.astype(np.uint64))
+    opens = np.append(True, (np.diff(line) > 0) | (np.diff(text) > 0))
+    new = np.flatnonzero(opens)
+    stop = np.repeat(np.append(new[1:], len(line)), np.diff(np.append(new, len(line))))
+    starts = np.flatnonzero(opens | (np.arange(len(line)) + SHINGLE_WORDS <= stop))
+    ends = np.minimum(starts + SHINGLE_WORDS, stop[starts])
     # A run is at most as frequent as its rarest word.
     often = counts[(words.hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int64)]
-    rarest = np.minimum.reduce([often[starts + k] for k in range(SHINGLE_WORDS)])
+    rarest = np.minimum.reduce([often[np.minimum(starts + k, ends - 1)] for k in range(SHINGLE_WORDS)])
     level = np.minimum(np.log2(rarest + 1.0) * 4, 255).astype(np.uint64)
-    runs = (level << np.uint64(56)) | (range_hashes(words.hashes, starts, starts + SHINGLE_WORDS) >> np.uint64(8))
+    runs = (level << np.uint64(56)) | (range_hashes(words.hashes, starts, ends) >> np.uint64(8))
     of_line = stop[starts]
     order = np.lexsort((runs, of_line))
     runs, of_line, starts = runs[order], of_line[order], starts[order]
@@ -97,6 +100,8 @@ def _index(counts: np.ndarray, least: float):
                 continue
             sets = mix(np.add.reduceat(mix(lines.runs), lines.bounds[:-1]) + size.astype(np.uint64))
             prefix = size - np.ceil(least * size - 1e-9).astype(np.int64) + 1
+            # Adding or taking one run changes a small set too much, so only equal sets match it.
+            prefix[size < least * (size + 1) - 1e-6] = 0
             # One line of each set in the piece stands for the others in the index.
             alone = np.zeros(len(size), bool)
             alone[np.unique(sets, return_index=True)[1]] = True
@@ -198,7 +203,8 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """Remove every line that matches an earlier one: in a document of smaller id, or above it in the same text.
 
     Lines are judged on the input, so a line goes even if what it matches goes
-    too.  Lines of fewer than five words stay.  Case and spacing don't count.
+    too.  Lines of fewer than five words go if all their words repeat an earlier
+    line's; lines without words stay.  Case and spacing don't count.
     All rows and columns stay, with the lines taken out of ``text_col`` and
     their number in ``dropped_col``.  A null text stays null.  Null ids come
     first in order; rows with equal id and text count as one document and get
