@@ -110,6 +110,14 @@ def test_odd_ids_and_empty_tables(spark):
         assert run(odd.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("parts", [1, 3])
+def test_repeated_rows_keep_their_first_passages(spark, parts):
+    text, other = " ".join(WORDS[:40]), " ".join(WORDS[50:80])
+    rows = [(1, text)] * 3 + [(2, f"{other} x {other}")] * 2 + [(3, text)]
+    found = remove_repeats(frame(spark, rows).repartition(parts)).collect()
+    assert sorted((r.doc_id, r.n_removed) for r in found) == [(1, 0)] * 3 + [(2, 30)] * 2 + [(3, 40)]
+
+
 def test_a_distance_out_of_range_is_refused(spark):
     with pytest.raises(ValueError):
         near_duplicates(frame(spark, [(1, "a")]), max_distance=3)

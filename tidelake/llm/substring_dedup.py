@@ -149,6 +149,15 @@ def _order(piece: pa.RecordBatch) -> np.ndarray:
     return place
 
 
+def _one_each(piece: pa.RecordBatch) -> pa.RecordBatch:
+    """One row per id and mark: repeated rows are one document."""
+    ids = piece.column("id")
+    keys = np.stack([ids.is_valid().to_numpy(zero_copy_only=False).astype(np.int64), ids.fill_null(0).to_numpy(zero_copy_only=False),
+                     piece.column("mark").to_numpy(zero_copy_only=False).astype(np.int64)])
+    first = np.unique(keys, axis=1, return_index=True)[1]
+    return piece if len(first) == piece.num_rows else piece.take(pa.array(np.sort(first)))
+
+
 def _spread(lists: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(start, stop, row) of the spans in a list column."""
     sizes = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
@@ -161,7 +170,7 @@ def _compare(window: int):
     """The hash of every likely window; what a piece shows to be a repeat comes out flagged, in ranges."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, "text", PIECE_BYTES):
+        for piece in map(_one_each, pieces(batches, "text", PIECE_BYTES)):
             words = hash_words(piece.column("text"))
             start, stop, text = _spread(piece.column("spans"))
             size = (stop - start).astype(np.int64)
@@ -222,11 +231,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     by_hash = Window.partitionBy("hash")
     likely = (given.mapInArrow(_likely(window), f"flag int, {columns}")
               .withColumn("seen", F.sum("flag").over(by_hash)).where("seen > 1 and span >= 4294967296"))
+    # Repeated rows may lie in several pieces; they rank alike, so none counts as earlier than the others.
     repeats = (_with_spans(given, likely, "inner").mapInArrow(_compare(window), f"flag boolean, {columns}")
-               .withColumn("place", F.row_number().over(by_hash.orderBy("id", "mark"))).where("flag or place > 1"))
+               .withColumn("place", F.rank().over(by_hash.orderBy("id", "mark"))).where("flag or place > 1"))
     return _with_spans(given, repeats, "left").mapInArrow(_cut, "id bigint, n_words bigint, n_removed bigint, kept_text string").withColumnRenamed("id", id_col)
 
 
 def _with_spans(given: DataFrame, ranges: DataFrame, how: str) -> DataFrame:
-    lists = ranges.groupBy(F.col("id").alias("of_id"), F.col("mark").alias("of_mark")).agg(F.collect_list("span").alias("spans"))
+    lists = ranges.groupBy(F.col("id").alias("of_id"), F.col("mark").alias("of_mark")).agg(F.collect_set("span").alias("spans"))
     return given.join(lists, F.col("id").eqNullSafe(F.col("of_id")) & (F.col("mark") == F.col("of_mark")), how).select("id", "mark", "text", "spans")
