@@ -11,7 +11,7 @@ import numpy as np
 from tidelake.llm import ngram_model, toxicity
 from tidelake.llm.conflict_packing import pack_documents
 from tidelake.llm.decontamination import mark_items
-from tidelake.llm.quality import judge
+from tidelake.llm.quality import judge, measure
 from tidelake.llm.token_packing import best_fit, load_encoding, pack_tokens, rank_file, write_matrices
 from tidelake.llm.warc import read_archives, write_archives
 
@@ -66,6 +66,11 @@ def test_quality_counts_and_rules(spark):
     assert (rows[2].n_repeat_words, rows[3].n_dup_lines, rows[4].n_symbols, rows[5].broken_rules) == (10, 1, 20, ["echo_share"])
 
 
+def test_lines_of_form_feeds_hold_no_word_and_lines_of_f_do(spark):
+    counts = measure(frame(spark, ["f\nf\nff", "a\n\f\n\f\nb"])).collect()
+    assert {r.doc_id: (r.n_lines, r.n_dup_lines) for r in counts} == {0: (3, 1), 1: (2, 0)}
+
+
 def test_archives_round_trip(spark, scratch_dir):
     rows = [(1, "u", "x" * 2000), (5, "a b\r\nX: y", None), (3, None, "x" * 2000), (4, "é", "x" * 999), (7, "u", "x" * 999), (9, "é", "é" * 999), (8, "é", "é" * 999)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")

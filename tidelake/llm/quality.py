@@ -64,7 +64,7 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     ).select(
         id_col, F.expr("regexp_count(text, '[#*$%&|<>]')").alias("n_symbols"),
         F.expr(rf"filter(split(text, r'{_SPACE}+'), w -> w <> '')").alias("words"),
-        F.expr(r"filter(split(text, '\n'), line -> btrim(line, ' \t\n\u000b\f\r') <> '')").alias("lines"),
+        F.expr(r"filter(split(text, '\n'), line -> btrim(line, ' \t\n\u000b\u000c\r') <> '')").alias("lines"),
     ).withColumn(
         "windows", F.expr(f"""if(size(words) < {WINDOW}, array(), transform(sequence(0, greatest(size(words) - {WINDOW}, 0)),
             i -> xxhash64({', '.join(f'words[i + {k}]' for k in range(WINDOW))})))"""))
