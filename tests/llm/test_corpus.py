@@ -120,6 +120,35 @@ def test_language_model_counts_and_prefers_what_it_has_seen(spark):
     assert ngram_model.score(docs, ngram_model.train(docs.limit(0))).where("n_known = 0").count() == len(texts)
 
 
+def test_language_model_scores_by_triples(spark):
+    draw = random.Random(5)
+    texts = [" ".join(draw.choices("abcdefgh", [8, 7, 6, 5, 4, 3, 2, 1], k=draw.randint(0, 12))) for _ in range(60)]
+    runs = Counter(run for t in texts for run in zip(["<", "<", *t.split()], ["<", *t.split(), ">"][: len(t.split()) + 1], [*t.split(), ">"]))
+    pairs, words = Counter(), Counter()
+    for (_, b, c), n in runs.items():
+        pairs[b, c] += n if b == "<" else 1
+    words.update(c for _, c in pairs)
+    taken = [ngram_model.discounts([list(x.values()).count(k) for k in (1, 2, 3, 4)]) for x in (words, pairs, runs)]
+
+    def chance(run):
+        if not run:
+            return 1 / (len(words) + 1)
+        known = ({(w,): n for w, n in words.items()}, pairs, runs)[len(run) - 1]
+        off = taken[len(run) - 1]
+        after = [n for r, n in known.items() if r[:-1] == run[:-1]]
+        if not after:
+            return chance(run[1:])
+        n = known.get(run, 0)
+        return (n - off[min(n, 3)] + sum(off[min(k, 3)] for k in after) * chance(run[1:])) / sum(after)
+
+    probes = [*texts[:20], "h h h h", "a zz b", ""]
+    model = ngram_model.train(frame(spark, texts))
+    for row in ngram_model.score(frame(spark, probes), model).collect():
+        seen = ["<", "<", *(w for w in probes[row.doc_id].split()), ">"]
+        want = sum(math.log10(chance(tuple(seen[k - 2: k + 1]))) for k in range(2, len(seen)))
+        assert math.isclose(row.score, want, rel_tol=1e-9)
+
+
 def test_benchmark_items_are_found_whatever_their_size(spark):
     draw = random.Random(4)
     words = [f"w{i}" for i in range(500)]
