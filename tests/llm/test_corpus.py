@@ -57,6 +57,19 @@ def test_sequences_keep_sources_and_copies_apart(spark):
     assert size == {i: len(w) + 1 for i, w in words.items()}
 
 
+def test_sequences_keep_near_copies_apart(spark):
+    draw = random.Random(6)
+    words = [f"w{i}" for i in range(500)]
+    base = draw.choices(words, k=80)
+    copies = [" ".join([*base[:k], "changed", *base[k + 1:]]) for k in range(0, 80, 4)]
+    others = [" ".join(draw.choices(words, k=80)) for _ in range(40)]
+    docs = spark.createDataFrame([(i, t, f"s{i}") for i, t in enumerate([*copies, *others])], "doc_id long, text string, source string")
+    packed = pack_documents(docs, capacity=500).collect()
+    assert sorted(i for row in packed for i in row.doc_ids) == list(range(60))
+    assert all(sum(i < len(copies) for i in row.doc_ids) <= 1 for row in packed)
+    assert max(len(row.doc_ids) for row in packed) > 2
+
+
 def test_quality_counts_and_rules(spark):
     clean = "the cat sat on the mat and it was warm there for all of us"
     texts = [None, clean, "a b c d e f a b c d e x", "x\n\nx\n x", "go# now$ " * 10, " ".join(f"{w} {w}" for w in clean.split())]

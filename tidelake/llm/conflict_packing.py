@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidelake.llm.near_copies import band_keys, join_near_copies
+from tidelake.llm.tables import stored
 from tidelake.llm.words import hash_words, pieces, range_hashes
 
 # Documents that one call packs; a task packs its rows in as many calls as it takes.
@@ -88,13 +90,17 @@ def conflict_bits(*labels: np.ndarray) -> list[int]:
 
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number of words, and a hash of the word sequence that equal texts share."""
+    """Number of words, a hash of the word sequence that equal texts share, and keys that near copies share."""
     for piece in pieces(batches, "text"):
         words = hash_words(piece.column("text"), lower=True)
         whole = range_hashes(words.hashes, words.bounds[:-1], words.bounds[1:])
+        filled, keys = band_keys(words)
+        sizes = np.zeros(piece.num_rows + 1, np.int32)
+        sizes[filled + 1] = keys.shape[1]
+        keys = pa.ListArray.from_arrays(pa.array(np.cumsum(sizes, dtype=np.int32)), pa.array(keys.ravel().view(np.int64)))
         yield pa.RecordBatch.from_arrays(
-            [piece.column("id"), pa.array(np.diff(words.bounds)), pa.array(whole.view(np.int64)), piece.column("source")],
-            ["id", "size", "cluster", "source"])
+            [piece.column("id"), pa.array(np.diff(words.bounds)), pa.array(whole.view(np.int64)), piece.column("source"), keys],
+            ["id", "size", "cluster", "source", "keys"])
 
 
 def _packed(capacity: int):
@@ -135,7 +141,7 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, id_col: str = "doc_id"
     Each document takes its words and one end mark; longer ones are cut into
     parts of ``capacity``, and nothing is lost.  No sequence holds two parts
     with the same source or of the same duplicate cluster: ``cluster_col``, or
-    else texts with equal words.  A null source is a source of its own.  Rows are
+    else texts with equal words and their near copies.  A null source is a source of its own.  Rows are
     dealt out by hash, which mixes the sources, and packed in groups.
 
     Returns one row per sequence: ``doc_ids``, ``starts`` and ``lengths`` (in
@@ -149,7 +155,8 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, id_col: str = "doc_id"
         sized = sized.select("id", F.expr(r"size(filter(split(text, r'[\x20\x09-\x0D]+'), w -> w <> ''))").cast("bigint").alias("size"),
                              F.col("given").alias("cluster"), "source").fillna(0, ["size"])
     else:
-        sized = sized.mapInArrow(_measure, f"id {kind}, size bigint, cluster bigint, source bigint")
+        measured = stored(sized.mapInArrow(_measure, f"id {kind}, size bigint, cluster bigint, source bigint, keys array<bigint>"), "measured")
+        sized = join_near_copies(measured).drop("keys")
     dealt = sized.repartition(F.xxhash64("id", "cluster")).sortWithinPartitions("id", "cluster")
     return dealt.mapInArrow(
         _packed(capacity), f"ids array<{kind}>, starts array<bigint>, lengths array<bigint>, used bigint").withColumnRenamed("ids", "doc_ids")
