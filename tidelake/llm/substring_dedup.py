@@ -3,9 +3,9 @@
 Recompression replaces, round by round, runs of an equal symbol and chosen
 pairs of neighbouring symbols by one new symbol each.  A symbol's name is a
 hash of what it replaces, so all tasks name equal runs and pairs alike, and
-equal word sequences get equal symbols except near their ends.  Symbols that
-occur more than once in the corpus reveal the windows that may be repeated;
-only those windows are then compared themselves.
+equal word sequences are divided at equal places except near their ends.  Where
+the words around such a place occur more than once in the corpus, the windows
+there may be repeated; only those windows are then compared themselves.
 """
 
 from __future__ import annotations
