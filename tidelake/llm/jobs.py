@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelake.llm import (
-    conflict_packing, decontamination, line_dedup, ngram_model, quality, simhash, substring_dedup, token_packing, toxicity, warc,
+    conflict_packing, decontamination, line_dedup, ngram_model, personal_data, quality, simhash, substring_dedup, token_packing, toxicity, warc,
 )
 from tidelake.plans.inputs import read_input
 from tidelake.session import new_run_folder
@@ -85,3 +85,12 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document repeat an earlier passage, and a digest of the others."""
     return substring_dedup.remove_repeats(read_input(spark, folder, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """How much personal data of each kind the rules find in every document, and where the tagger and the rules find any."""
+    docs = read_input(spark, folder, "documents")
+    found = personal_data.find_personal_data(docs.select("doc_id", "text"), personal_data.train(docs))
+    counts = (F.expr(f"cast(size(filter(plain_spans, x -> x.kind = '{kind}')) as bigint)").alias(f"n_{kind}") for kind in personal_data.KINDS)
+    listed = "array_join(transform({}, x -> concat_ws(':', x.kind, x.start, x.end)), ',')"
+    return found.select("doc_id", *counts, F.sha2(F.expr(listed.format("plain_spans")), 256).alias("base_sha256"), F.expr(listed.format("spans")).alias("spans"))

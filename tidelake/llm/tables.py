@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame
 from tidelake.session import new_run_folder
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, by: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet under the shared work folder and return the stored rows.
 
     This cuts the lineage: a later loss of an executor repeats nothing that
-    came before, and several readers compute ``df`` once.
+    came before, and several readers compute ``df`` once.  ``by`` names a column
+    to partition the files by.
     """
     spark = df.sparkSession
     folder = new_run_folder(spark, label)
-    df.write.parquet(folder)
+    writer = df.write.partitionBy(by) if by else df.write
+    writer.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
