@@ -80,7 +80,7 @@ def test_conversations_in_pieces_equal_whole_ones(spark):
 
 def test_one_conversation_over_many_tasks(spark):
     draw = random.Random(9)
-    rows = [(1, t, draw.choice(["user", "assistant"]), f"{t}" + draw.choice("..?x")) for t in range(3 * conversations.PIECE)]
+    rows = [(1, t, draw.choice(["user", "assistant"]), f"{t}" + draw.choice("..?x")) for t in range(15 * conversations.PIECE)]
     repair = repair_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
     assert repair.turns.select("part").distinct().count() > 3
     want, turns = expected([r[1:] for r in rows])

@@ -26,8 +26,8 @@ SOUND_ENDS = ("", "a")
 LEGAL_PAIRS = ("su", "ua", "au")
 ROLES = {"u": "user", "a": "assistant"}
 DELETE, REROLE, INSERT, CUT_OFF = 4, 3, 3, 3
-# Turns of a piece.
-PIECE = 200
+# Turns of a piece.  The search of a piece costs more per turn the longer it is.
+PIECE = 16
 
 _SPACE = r"\x20\x09-\x0D"
 _PIECES = ("conv_id {id}, part bigint, whole boolean, roles array<string>, texts array<string>, faults string, turns struct<first:bigint,last:bigint>, "
