@@ -82,11 +82,8 @@ def test_one_file_per_micro_batch(spark, scratch_dir):
     run_once(spark, landing, lake, register=False, max_files_per_trigger=1)
     check_lake(spark, lake)
     # Four landed files became four bronze micro-batches.
-    log = lake.table_path("bronze_transactions", "bronze") + "/_spark_metadata"
-    batches = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(log)
-    fs = batches.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = {st.getPath().getName() for st in fs.listStatus(batches)}
-    assert {"0", "1", "2", "3"} <= names
+    bronze = spark.read.parquet(lake.table_path("bronze_transactions", "bronze"))
+    assert {r.batch_id for r in bronze.select("batch_id").distinct().collect()} == {0, 1, 2, 3}
 
 
 def test_restart_resumes_from_checkpoints(spark, scratch_dir):
@@ -137,9 +134,9 @@ def test_continuous_mode_settles_on_batch_result(spark, scratch_dir):
     golden.land(spark, landing, [0, 1, 2, 3])
     pipeline = start_continuous(spark, landing, lake, interval="1 second")
     try:
-        pipeline.settle(timeout=300)
+        pipeline.settle()
         golden.land(spark, landing, [4, 5, 6, 7])
-        pipeline.settle(timeout=300)
+        pipeline.settle()
     finally:
         pipeline.stop()
     check_lake(spark, lake)

@@ -40,6 +40,10 @@ class Lake:
         """Folder of the rows each silver upsert changed, per micro-batch."""
         return _join(self.root, spec.layer, "_changes", spec.name)
 
+    def commits(self, spec: TableSpec) -> str:
+        """Folder that names the micro-batches a bronze table holds in full."""
+        return _join(self.root, spec.layer, "_commits", spec.name)
+
     def quarantine(self) -> str:
         return _join(self.root, "bronze", "quarantine")
 

@@ -57,11 +57,12 @@ def silver_posts(spark: SparkSession, folder: str) -> DataFrame:
     return silver_from_events(decoded_events(spark, folder), SILVER_POSTS)
 
 
-def combine_totals(delta: DataFrame, stored: DataFrame, spec: TableSpec) -> DataFrame:
+def combine_totals(delta: DataFrame, stored: DataFrame, spec: TableSpec, mark: str) -> DataFrame:
     """New totals of the groups in ``delta``: stored total plus the delta.
 
-    Groups that already took this refresh, or a later one, keep their stored
-    totals, so a refresh can be repeated.
+    ``mark`` grows from one delta to the next.  Groups whose stored mark is as
+    high as the delta's, or higher, took it before and keep their totals, so
+    a delta can be added again.
 
     Sums and counts are additive, so a group's total over all messages is
     its stored total over the earlier messages plus the total of the new
@@ -71,7 +72,7 @@ def combine_totals(delta: DataFrame, stored: DataFrame, spec: TableSpec) -> Data
     d = delta.alias("d")
     s = stored.alias("s")
     joined = d.join(s, null_safe_match(d, s, spec.keys), "left")
-    applied = F.coalesce(F.col(f"s.{REFRESHED}") >= F.col(f"d.{REFRESHED}"), F.lit(False))
+    applied = F.coalesce(F.col(f"s.{mark}") >= F.col(f"d.{mark}"), F.lit(False))
     cols = []
     for c in spec.columns:
         if c in spec.measures:
@@ -83,47 +84,52 @@ def combine_totals(delta: DataFrame, stored: DataFrame, spec: TableSpec) -> Data
             else:
                 total = F.coalesce(F.col(f"s.{c}"), F.lit(0)) + F.col(f"d.{c}")
             cols.append(F.when(applied, F.col(f"s.{c}")).otherwise(total).alias(c))
-        elif c == REFRESHED:
+        elif c == mark:
             cols.append(F.greatest(f"s.{c}", f"d.{c}").alias(c))
         else:
             cols.append(F.col(f"d.{c}").alias(c))
     return joined.select(*cols)
 
 
-def refresh_silver(new_events: DataFrame, lake: Lake, spec: TableSpec, since: dt.datetime) -> None:
-    """Upsert the groups touched by newly arrived events into stored silver.
+def add_totals(delta: DataFrame, lake: Lake, spec: TableSpec, mark: str) -> int:
+    """Add the totals of new events to stored silver; returns the number of partitions touched.
 
-    ``since`` is the arrival time from which ``new_events`` were taken.  It is
-    stored with each group, so running a refresh again after a failure adds
-    nothing twice; refreshes must be run in the order of their ``since``.
-
-    Only the new events are aggregated; each touched group's stored row is
-    looked up in the partitions the new events touch and replaced by the
-    combined total.  Groups without new events are not rewritten, and
-    partitions without new events are neither read nor written.
+    ``delta`` has one row per group that got new events, with their totals and
+    ``mark``, which is stored with the group (see :func:`combine_totals`).  Each
+    group's stored row is looked up in the partitions the delta touches and
+    replaced by the combined total.  Other partitions are neither read nor
+    written.
     """
-    spark = new_events.sparkSession
+    spark = delta.sparkSession
     spec = lake.spec(spec)
-    spec = replace(spec, columns=spec.columns + (REFRESHED,))
+    spec = replace(spec, columns=spec.columns + (mark,))
     path = lake.table_path(spec)
     part = spec.partition_column
-    delta = with_partition_column(silver_from_events(new_events, spec), spec)
-    delta = delta.withColumn(REFRESHED, F.lit(since).cast("timestamp"))
-    delta = delta.persist(StorageLevel.MEMORY_AND_DISK)
+    delta = with_partition_column(delta, spec).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        batch = delta
         if table_exists(spark, path):
             # One value per calendar day the new events span.
             days = [r[0] for r in delta.select(part).distinct().collect()]
             stored = (spark.read.schema(spec.ddl()).parquet(path).where(F.col(part).isin(days))
                       .select(*spec.columns))
-            batch = combine_totals(delta, stored, spec)
-        else:
-            batch = delta
-        upsert_table(batch, path, spec, check_unique=False)
+            batch = combine_totals(delta, stored, spec, mark)
+        return upsert_table(batch, path, spec, check_unique=False)
     finally:
         delta.unpersist()
 
 
+def refresh_silver(new_events: DataFrame, lake: Lake, spec: TableSpec, since: dt.datetime) -> None:
+    """Add newly arrived events to stored silver.
+
+    ``since`` is the arrival time from which ``new_events`` were taken.  It is
+    stored with each group, so running a refresh again after a failure adds
+    nothing twice; refreshes must be run in the order of their ``since``.
+    """
+    delta = silver_from_events(new_events, spec).withColumn(REFRESHED, F.lit(since).cast("timestamp"))
+    add_totals(delta, lake, spec, REFRESHED)
+
+
 def _incremental(spark: SparkSession, folder: str, spec: TableSpec,
                  cut: dt.datetime) -> DataFrame:
     messages = read_messages(spark, input_path(folder, "messages"))

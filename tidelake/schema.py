@@ -49,8 +49,12 @@ COLUMN_TYPES.update({
     "window_hour": "string",
     "total_amount": "double", "transaction_count": "bigint", "log_count": "bigint",
     "post_count": "bigint", "late_count": "bigint", "refreshed_since": "timestamp",
+    "batch_id": "bigint", "last_batch": "bigint",
 })
 
+# Streamed bronze tables have a folder per micro-batch, which holds a folder per date.
+BATCH_PARTITION = "batch_id"
+
 
 @dataclass(frozen=True)
 class TableSpec:

@@ -1,7 +1,16 @@
-"""Bronze writers: decoded messages appended to three partitioned tables."""
+"""The bronze writer: each micro-batch of messages is decoded once and appended to three tables.
+
+A micro-batch lands in a folder of its own in every table, named by its number.
+Once a folder is complete, the number is added to the table's commits, which the
+silver streams follow.  A micro-batch that is run again after a failure replaces
+folders that nobody has read yet, and leaves committed ones alone.
+"""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,8 +18,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tidelake.functions.decode import decode_messages
 from tidelake.layout import Lake
 from tidelake.operators.layers import bronze_view
-from tidelake.schema import BRONZE_TABLES, TableSpec
+from tidelake.schema import BATCH_PARTITION, BRONZE_TABLES, TableSpec
 from tidelake.sources.messages import stream_messages
+from tidelake.sources.tables import MAX_RECORDS_PER_FILE, ensure_folder, table_exists
 from tidelake.streaming.triggers import AVAILABLE_NOW
 
 # Source tasks whose rows of one date may share a write task.
@@ -30,47 +40,80 @@ def decoded_stream(spark: SparkSession, source: str, glob: str | None = None,
     return decode_messages(messages, keep=keep)
 
 
-def start_bronze_writer(events: DataFrame, lake: Lake, spec: TableSpec,
-                        trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
-    """Append the spec's view of a decoded stream to its partitioned table.
+def append_bronze_batch(events: DataFrame, lake: Lake, spec: TableSpec, batch_id: int) -> None:
+    """Store the spec's view of one micro-batch, unless the table already holds it.
 
-    Each micro-batch is shuffled by the partition date first, so a date gets
-    one file for every ``TASKS_PER_FILE`` tasks that read the batch instead of
-    one per task; that also bounds what a hot date sends to one task.  The file sink
-    and its checkpoint make every message land exactly once, across stops
-    and restarts.
+    Rows are shuffled by the partition date first, so a date gets one file for
+    every ``TASKS_PER_FILE`` tasks that read the batch instead of one per task;
+    that also bounds what a hot date sends to one task.
     """
-    part = spec.partition_column
+    spark, part = events.sparkSession, spec.partition_column
+    commit = f"{lake.commits(spec)}/batch={batch_id}"
+    if table_exists(spark, commit):
+        return
     view = (bronze_view(events, spec)
             .withColumn("_readers", F.floor(F.spark_partition_id() / TASKS_PER_FILE))
             .repartition(part, "_readers").drop("_readers"))
-    return (view.writeStream.format("parquet")
-                .partitionBy(part)
-                .option("checkpointLocation", lake.checkpoint(spec.name))
-                .trigger(**trigger)
-                .start(lake.table_path(spec)))
+    (view.write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(part)
+         .parquet(f"{lake.table_path(spec)}/{BATCH_PARTITION}={batch_id}"))
+    spark.range(batch_id, batch_id + 1, numPartitions=1).toDF(BATCH_PARTITION).write.mode("overwrite").parquet(commit)
 
 
 def start_bronze_writers(events: DataFrame, lake: Lake, trigger: dict = AVAILABLE_NOW,
                          tables: tuple[TableSpec, ...] = BRONZE_TABLES) -> list[StreamingQuery]:
-    """One writer per bronze table over a decoded stream, which may unite several sources."""
-    return [start_bronze_writer(events, lake, spec, trigger) for spec in tables]
+    """Append a decoded stream, which may unite several sources, to the bronze tables.
+
+    One query feeds all ``tables``, so each body is fetched and parsed once.  A
+    lake must always be given the same tables, since they share a checkpoint.
+    """
+    for spec in tables:
+        ensure_folder(events.sparkSession, lake.commits(spec))
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        if len(tables) > 1:
+            batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            # The first table fills the cache for the others.
+            append_bronze_batch(batch, lake, tables[0], batch_id)
+            with ThreadPoolExecutor(len(tables)) as writers:
+                list(writers.map(lambda spec: append_bronze_batch(batch, lake, spec, batch_id), tables[1:]))
+        finally:
+            batch.unpersist()
+
+    name = "bronze" if tables == BRONZE_TABLES else "-".join(spec.name for spec in tables)
+    return [events.writeStream.foreachBatch(append)
+                  .option("checkpointLocation", lake.checkpoint(name))
+                  .trigger(**trigger).start()]
 
 
 def start_bronze_fanout(spark: SparkSession, source: str, lake: Lake, glob: str | None = None,
                         trigger: dict = AVAILABLE_NOW,
                         tables: tuple[TableSpec, ...] = BRONZE_TABLES,
                         max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
-    """One writer per bronze table over the same message stream.
-
-    The writers are independent queries with their own checkpoints, so each
-    table commits on its own and can be restarted alone.
-    """
+    """Stream the messages of a landing folder into the bronze tables."""
     events = decoded_stream(spark, source, glob, max_files_per_trigger=max_files_per_trigger)
     return start_bronze_writers(events, lake, trigger, tables)
 
 
+def bronze_commits(spark: SparkSession, lake: Lake, spec: TableSpec) -> DataFrame:
+    """The numbers of a bronze table's complete micro-batches, as a stream."""
+    ensure_folder(spark, lake.commits(spec))
+    return (spark.readStream.schema(f"{BATCH_PARTITION} bigint")
+                 .option("recursiveFileLookup", "true").parquet(lake.commits(spec)))
+
+
+def bronze_batches(spark: SparkSession, lake: Lake, spec: TableSpec, batches: list[int]) -> DataFrame:
+    """The rows that the given micro-batches brought to a bronze table; no other folder is read."""
+    stored = spark.read.schema(f"{spec.ddl()}, {BATCH_PARTITION} bigint").parquet(lake.table_path(spec))
+    return stored.where(F.col(BATCH_PARTITION).isin(batches)).select(*spec.columns)
+
+
 def bronze_stream(spark: SparkSession, lake: Lake, spec: TableSpec) -> DataFrame:
-    """A bronze table read as a stream (new committed files only)."""
-    return (spark.readStream.schema(spec.ddl()).parquet(lake.table_path(spec))
+    """A bronze table read as a stream of its files.
+
+    A file that a later job rewrites counts as new; streams that must not see a
+    row twice follow :func:`bronze_commits` instead.
+    """
+    return (spark.readStream.schema(f"{spec.ddl()}, {BATCH_PARTITION} bigint").parquet(lake.table_path(spec))
                  .select(*spec.columns))

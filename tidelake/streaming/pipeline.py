@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import threading
-import time
-
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -82,78 +79,34 @@ def run_once(spark: SparkSession, source: str, lake: Lake, glob: str | None = No
 
 
 class ContinuousPipeline:
-    """All seven writers running with a processing-time trigger.
-
-    Bronze writers and the gold stream start at once.  Each silver stream
-    starts as soon as its bronze table has committed its first files: a file
-    stream fixes its partition columns when it starts, so it must not start
-    on a bronze folder that has no partition folders yet.  Silver upserts and
-    gold refreshes share the lake lock, so gold never reads a silver partition
-    mid-rewrite.  All writers live in this application.
+    """The bronze writer, the three silver streams and the gold stream, running with a processing-time trigger.
+
+    Each follows what the layer below has committed.  Silver upserts and gold
+    refreshes share locks, so gold never reads a silver partition mid-rewrite.
+    All writers live in this application.
     """
 
     def __init__(self, spark: SparkSession, source: str, lake: Lake, glob: str | None = None,
-                 interval: str = "30 seconds", poll_seconds: float = 1.0,
-                 max_files_per_trigger: int | None = None):
+                 interval: str = "30 seconds", max_files_per_trigger: int | None = None):
         self.spark, self.source, self.lake, self.glob = spark, source, lake, glob
         self.max_files_per_trigger = max_files_per_trigger
         self.trigger = {"processingTime": interval}
-        self.poll_seconds = poll_seconds
-        self.bronze: list[StreamingQuery] = []
-        self.silver: dict[str, StreamingQuery] = {}
-        self.gold: StreamingQuery | None = None
-        self._stopping = threading.Event()
-        self._starter: threading.Thread | None = None
-        self._error: Exception | None = None
+        self.queries: list[StreamingQuery] = []
 
     def start(self) -> "ContinuousPipeline":
         ensure_schemas(self.spark, self.lake)
-        self.bronze = start_bronze_fanout(self.spark, self.source, self.lake, self.glob,
-                                          self.trigger,
-                                          max_files_per_trigger=self.max_files_per_trigger)
-        self.gold = start_gold_stream(self.spark, self.lake, self.trigger)
-        self._starter = threading.Thread(target=self._start_silver_when_ready, daemon=True)
-        self._starter.start()
+        self.queries += start_bronze_fanout(self.spark, self.source, self.lake, self.glob, self.trigger,
+                                            max_files_per_trigger=self.max_files_per_trigger)
+        self.queries += [start_silver_stream(self.spark, self.lake, spec, self.trigger) for spec in SILVER_TABLES]
+        self.queries.append(start_gold_stream(self.spark, self.lake, self.trigger))
         return self
 
-    def _start_silver_when_ready(self) -> None:
-        try:
-            pending = list(SILVER_TABLES)
-            while pending and not self._stopping.is_set():
-                for spec in list(pending):
-                    bronze = BRONZE_OF_SILVER[spec.name]
-                    if table_exists(self.spark, self.lake.table_path(bronze)):
-                        self.silver[spec.name] = start_silver_stream(
-                            self.spark, self.lake, spec, self.trigger)
-                        pending.remove(spec)
-                self._stopping.wait(self.poll_seconds)
-        except Exception as exc:
-            # Reported to the caller by settle().
-            self._error = exc
-
-    @property
-    def queries(self) -> list[StreamingQuery]:
-        return self.bronze + list(self.silver.values()) + ([self.gold] if self.gold else [])
-
-    def settle(self, timeout: float = 3600) -> None:
-        """Block until every layer has processed all input available now."""
-        for q in self.bronze:
+    def settle(self) -> None:
+        """Block until every layer, from the lowest up, has processed all input available now."""
+        for q in self.queries:
             q.processAllAvailable()
-        deadline = time.monotonic() + timeout
-        while len(self.silver) < len(SILVER_TABLES) and self._error is None:
-            if time.monotonic() > deadline:
-                raise TimeoutError("silver streams did not start")
-            time.sleep(self.poll_seconds / 4)
-        if self._error is not None:
-            raise RuntimeError("starting a silver stream failed") from self._error
-        for spec in SILVER_TABLES:
-            self.silver[spec.name].processAllAvailable()
-        self.gold.processAllAvailable()
 
     def stop(self) -> None:
-        self._stopping.set()
-        if self._starter is not None:
-            self._starter.join()
         for q in self.queries:
             q.stop()
 

@@ -1,4 +1,4 @@
-"""Silver streams: running window aggregates upserted by key."""
+"""Silver streams: window totals kept current as bronze grows."""
 
 from __future__ import annotations
 
@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidelake.layout import Lake
-from tidelake.plans.silver import SILVER_SOURCES
+from tidelake.plans.silver import SILVER_SOURCES, add_totals
 from tidelake.schema import SILVER_LOGS, SILVER_POSTS, SILVER_TRANSACTIONS, TableSpec
 from tidelake.sources.tables import upsert_table
-from tidelake.streaming.bronze import bronze_stream
+from tidelake.streaming.bronze import bronze_batches, bronze_commits, bronze_stream
 from tidelake.streaming.staging import staged
 from tidelake.streaming.triggers import AVAILABLE_NOW, SILVER_LOCKS
 
 CHANGE_SCHEMA = "customerID int, window_start timestamp, window_end timestamp, batch_id bigint"
 
+# Stored with a silver row: the last bronze micro-batch that it counts.
+LAST_BATCH = "last_batch"
+
 # Short names of the silver tables in the change feed.
 FEED_NAMES = {
     SILVER_TRANSACTIONS.name: "transactions",
@@ -46,28 +49,50 @@ def upsert_micro_batch(rows: DataFrame, spark: SparkSession, lake: Lake, spec: T
             record_changes(totals, lake, spec, batch_id)
 
 
+def add_bronze_batches(batches: list[int], spark: SparkSession, lake: Lake, spec: TableSpec,
+                       batch_id: int) -> None:
+    """Add what some bronze micro-batches brought to the stored totals and record what changed.
+
+    Each group keeps the number of the last bronze micro-batch it counted, so
+    running this again after a failure adds nothing twice.
+    """
+    bronze_spec, aggregate = SILVER_SOURCES[spec.name]
+    delta = aggregate(bronze_batches(spark, lake, bronze_spec, batches)).withColumn(LAST_BATCH, F.lit(max(batches)).cast("bigint"))
+    with staged(delta, spark, lake, spec.name) as totals:
+        with SILVER_LOCKS[spec.name]:
+            touched = add_totals(totals, lake, spec, LAST_BATCH)
+        if touched:
+            record_changes(totals, lake, spec, batch_id)
+
+
 def start_silver_stream(spark: SparkSession, lake: Lake, spec: TableSpec,
                         trigger: dict = AVAILABLE_NOW,
                         watermark_delay: str | None = None) -> StreamingQuery:
     """Keep the silver table current from its bronze table.
 
-    The aggregate runs in update mode: each micro-batch emits the new totals
-    of the groups it changed, and those rows replace the stored ones by key
-    (null-safe).  Without a watermark, state keeps every group and a late
-    event updates its old window; ``watermark_delay`` bounds the state at
-    the cost of dropping events later than the delay.
+    The stream follows the bronze table's commits.  Only the new rows are
+    aggregated, and their totals are added to the stored ones, so the stream
+    keeps no state, whatever the number of groups, and a late event updates its
+    old window.  ``watermark_delay`` instead keeps the totals of recent windows
+    as state and drops events later than the delay.
     """
-    bronze_spec, aggregate = SILVER_SOURCES[spec.name]
-    events = bronze_stream(spark, lake, bronze_spec)
     if watermark_delay:
-        events = events.withWatermark("timestamp", watermark_delay)
-    running = aggregate(events, event_time_window=bool(watermark_delay))
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_micro_batch(batch, spark, lake, spec, batch_id)
-
-    return (running.writeStream.outputMode("update")
-                   .foreachBatch(upsert)
+        bronze_spec, aggregate = SILVER_SOURCES[spec.name]
+        events = bronze_stream(spark, lake, bronze_spec).withWatermark("timestamp", watermark_delay)
+        changes = aggregate(events, event_time_window=True).writeStream.outputMode("update")
+    else:
+        changes = bronze_commits(spark, lake, SILVER_SOURCES[spec.name][0]).writeStream
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if watermark_delay:
+            upsert_micro_batch(batch, spark, lake, spec, batch_id)
+            return
+        # One number per bronze micro-batch.
+        batches = sorted({r[0] for r in batch.collect()})
+        if batches:
+            add_bronze_batches(batches, spark, lake, spec, batch_id)
+
+    return (changes.foreachBatch(apply)
                    .option("checkpointLocation", lake.checkpoint(spec.name))
                    .trigger(**trigger)
                    .start())
