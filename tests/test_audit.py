@@ -57,3 +57,14 @@ def test_history_equals_gold_rebuilt_at_any_time(spark, data_root, name):
         served = history.where(F.col("refreshed_at") <= F.lit(at)).groupBy("customerID", "window_start").agg(
             F.max_by(F.struct("gold_rows", "total_amount", "transaction_count", "log_count", "post_count"), "version").alias("v"))
         assert normalise(spark_rows(served.select("customerID", "window_start", "v.*"))) == normalise(spark_rows(want))
+
+
+def test_history_keeps_amounts_beyond_exact_cents(spark):
+    # Made-up purchases, one of an absurd amount.
+    rows = [(7, 3e30, "2025-03-03 10:05:00", "2025-03-03 10:06:00"), (7, 2.5, "2025-03-03 10:07:00", "2025-03-03 10:40:00")]
+    events = spark.createDataFrame(rows, "customerID int, amount float, timestamp string, enqueued_at string").selectExpr(
+        "*", "'a' as customerEmail", "'b' as customerFirstName", "'c' as customerLastName", "date'2025-03-03' as lastTransactionDate",
+        "date'2025-03-03' as logDate", "1 as transactionID", "1 as logID", "1 as postID").selectExpr(
+        "* except (timestamp, enqueued_at)", "cast(timestamp as timestamp) as timestamp", "cast(enqueued_at as timestamp) as enqueued_at")
+    found = audit.window_history(events).orderBy("version").collect()
+    assert [r.total_amount for r in found] == pytest.approx([3e30, 3e30]) and len(found) == 2

@@ -25,6 +25,8 @@ UTC_TIME = datetime.datetime(2025, 3, 3, 5, 36, 1, 500000)
     ('{"transactionID": "5", "logID": 3000000000, "postID": 7}', {"postID": 7}),
     ('{"lastTransactionDate": "2023-02-30", "logDate": "2023-02-03"}', {"logDate": datetime.date(2023, 2, 3)}),
     ('{"timestamp": 1741000000}', {}),
+    (r'{"timestamp": "2025-03-03T05:36:01Z\n", "logDate": "2023-02-03\n"}', {}),
+    (r'{"timestamp": "2025-03-03T05:36:01\n"}', {}),
     ('{"timestamp": "03/03/2025 05:36"}', {}),
     ('{"timestamp": "2025-03-03T05:36:01.5"}', {"timestamp": UTC_TIME}),
     ('{"timestamp": "2025-03-03T07:36:01.500000+02:00"}', {"timestamp": UTC_TIME}),

@@ -6,10 +6,14 @@ from collections import Counter
 
 import pytest
 
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, normalise, spark_rows
+from tidelake.functions.decode import decode_messages
 from tidelake.layout import Lake
+from tidelake.operators.gold import gold_join
 from tidelake.plans import duckdb_sql, streams
-from tidelake.schema import BRONZE_TRANSACTIONS
+from tidelake.plans.outbox import outbox_messages
+from tidelake.plans.silver import silver_from_events
+from tidelake.schema import BRONZE_TRANSACTIONS, MESSAGE_SCHEMA, SILVER_TABLES
 from tidelake.sources.tables import read_table
 
 CASES = [
@@ -54,6 +58,27 @@ def test_compaction_turns_many_files_of_a_date_into_one(spark, small, scratch_di
     assert read_table(spark, source, BRONZE_TRANSACTIONS).inputFiles() == files
 
 
+def test_only_the_row_cap_splits_a_date(spark, scratch_dir):
+    # Made-up purchases of one date, most of them equal, and a few of another.
+    rows = spark.range(50_000).selectExpr(
+        "1 as customerID", "'a' as customerEmail", "'b' as customerFirstName", "'c' as customerLastName", "cast(id % 2 as int) as transactionID",
+        "1.5f as amount", "if(id % 1000 = 0, date'2024-01-01', null) as lastTransactionDate", "'sale' as type", "timestamp'2024-01-01 10:00' as timestamp")
+    rows.repartition(20).write.partitionBy("lastTransactionDate").parquet(f"{scratch_dir}/many")
+    for cap, files in ((5_000_000, 1), (20_000, 3)):
+        after = streams.compact_table(spark, f"{scratch_dir}/many", f"{scratch_dir}/{cap}", BRONZE_TRANSACTIONS, max_records=cap)
+        assert sorted(files_of_dates(after).values()) == [1, files]
+        assert after.exceptAll(rows.select(*after.columns)).isEmpty() and after.count() == 50_000
+
+
+def test_published_purchases_and_messages_meet_in_gold(spark, small, scratch_dir):
+    gold = streams.outbox_to_gold_stream(spark, small)
+    outbox = spark.read.parquet(f"{small}/tx_outbox.parquet")
+    messages = spark.read.parquet(f"{small}/messages.parquet").select(*MESSAGE_SCHEMA.fieldNames())
+    events = decode_messages(messages.unionByName(outbox_messages(outbox).select(*MESSAGE_SCHEMA.fieldNames())))
+    want = gold_join(*(silver_from_events(events, spec) for spec in SILVER_TABLES))
+    assert normalise(spark_rows(gold)) == normalise(spark_rows(want.select(*gold.columns)))
+
+
 def test_external_table_is_idempotent(spark, small):
     first = {r.table_name: r for r in streams.external_table(spark, small).collect()}
     assert set(first) == {"bronze_transactions", "bronze_logs", "bronze_posts",

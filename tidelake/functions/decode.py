@@ -32,7 +32,7 @@ TEXT_SCHEMA = T.StructType([
     for f in EVENT_SCHEMA.fields])
 
 # ISO-8601 with up to six fraction digits and an optional offset.
-EVENT_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
+EVENT_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
 
 
 def body_text(body: Column) -> Column:
@@ -45,7 +45,7 @@ def event_time(text: Column) -> Column:
 
     No offset means UTC, whatever the session time zone.
     """
-    utc = F.when(text.rlike(r"(Z|[+-]\d{2}:\d{2})$"), text).otherwise(F.concat(text, F.lit("Z")))
+    utc = F.when(text.rlike(r"(Z|[+-]\d{2}:\d{2})\z"), text).otherwise(F.concat(text, F.lit("Z")))
     return F.when(text.rlike(EVENT_TIME), utc.try_cast("timestamp"))
 
 

@@ -136,7 +136,10 @@ def window_history(arrivals: DataFrame) -> DataFrame:
                 .agg(F.count_if("_first").alias(rows), *[F.sum(n).alias(n) for n in sums]))
 
     late = F.col("enqueued_at") >= F.col("window_end")
-    tx = side(TX_GROUP, "tx_rows", total_amount=amount_cents_sum(F.col("amount")).try_cast("decimal(28,2)"),
+    total = amount_cents_sum(F.col("amount"))
+    exact = total.try_cast("decimal(28,2)")
+    # Sums too large for exact cents go on as doubles.
+    tx = side(TX_GROUP, "tx_rows", total_amount=exact, large_amount=F.when(exact.isNull(), total),
               transaction_count=F.count("transactionID"), late_count=F.count_if(late))
     logs = side(LOG_GROUP, "log_rows", log_count=F.count("logID"))
     posts = side(POST_GROUP, "post_rows", post_count=F.count("postID"))
@@ -144,13 +147,13 @@ def window_history(arrivals: DataFrame) -> DataFrame:
 
     order = Window.partitionBy(*CUSTOMER_WINDOW).orderBy("refreshed_at")
     so_far = {c: F.sum(c).over(order) for c in (
-        "tx_rows", "log_rows", "post_rows", "total_amount", "transaction_count", "log_count", "post_count")}
+        "tx_rows", "log_rows", "post_rows", "total_amount", "large_amount", "transaction_count", "log_count", "post_count")}
     running = gained.select(*version, "late_count", F.row_number().over(order).cast("bigint").alias("version"),
                             *[c.alias(n) for n, c in so_far.items()])
     return running.selectExpr(
         "customerID", "window_start", "window_end", "version", "refreshed_at",
         "tx_rows * log_rows * post_rows as gold_rows",
-        "cast(total_amount as double) * log_rows * post_rows as total_amount",
+        "if(large_amount is null, cast(total_amount as double), large_amount + coalesce(cast(total_amount as double), 0)) * log_rows * post_rows as total_amount",
         "transaction_count * log_rows * post_rows as transaction_count",
         "log_count * tx_rows * post_rows as log_count",
         "post_count * tx_rows * log_rows as post_count", "late_count")

@@ -22,8 +22,8 @@ from tidelake.schema import (BRONZE_LOGS, BRONZE_POSTS, BRONZE_TABLES, BRONZE_TR
                              COLUMN_TYPES, GOLD, SILVER_LOGS, SILVER_POSTS, SILVER_TABLES,
                              SILVER_TRANSACTIONS, TableSpec)
 from tidelake.sources.catalog import find_table, layer_schemas, register_lake
-from tidelake.sources.messages import arrival_slices, land_messages, read_messages
-from tidelake.sources.tables import ensure_folder, read_or_empty, read_table, write_table
+from tidelake.sources.messages import arrival_slices, land_messages, read_messages, stream_path
+from tidelake.sources.tables import MAX_RECORDS_PER_FILE, ensure_folder, read_or_empty, read_table
 from tidelake.streaming.bronze import decoded_stream, start_bronze_writers
 from tidelake.streaming.gold import assert_gold_current, start_gold_join_stream
 from tidelake.streaming.late import LATE_TRANSACTIONS, start_late_stream
@@ -33,8 +33,7 @@ from tidelake.streaming.pipeline import (BRONZE_OF_SILVER, await_all, drain_bron
 from tidelake.streaming.publish import outbox_stream, start_outbox_publisher
 from tidelake.streaming.silver import read_change_feed
 
-# A pattern, so that a stream reads the table whether it is a file or a folder of files.
-MESSAGES_GLOB = "messages.parque[t]"
+MESSAGES_GLOB = "messages.parquet"
 # Allowed event-time delay of the bounded-state silver variant.
 DEFAULT_WATERMARK_DELAY = "1 hour"
 # How many parts the message table is replayed in where a job needs several micro-batches.
@@ -137,8 +136,8 @@ def stream_restart(spark: SparkSession, folder: str, cut: dt.datetime = DEFAULT_
 
 def pipeline_continuous(spark: SparkSession, folder: str,
                         round_starts: tuple[dt.datetime, ...] = ROUND_STARTS) -> DataFrame:
-    """The whole gold table after each round of arriving messages, with all
-    seven writers running throughout.
+    """The whole gold table after each round of arriving messages, with the
+    writers of all seven tables running throughout.
 
     After each round, gold is checked against the join of current silver.
     """
@@ -185,7 +184,7 @@ def window_table_stream(spark: SparkSession, folder: str, table: str,
                         spec: TableSpec) -> DataFrame:
     """A stored window table of ``folder`` read as an append-only stream."""
     schema = ", ".join(f"`{c}` {COLUMN_TYPES[c]}" for c in spec.columns)
-    return spark.readStream.schema(schema).parquet(f"{folder.rstrip('/')}/{table}.parque[t]")
+    return spark.readStream.schema(schema).parquet(stream_path(folder, f"{table}.parquet"))
 
 
 def stream_gold_join(spark: SparkSession, folder: str) -> DataFrame:
@@ -200,7 +199,7 @@ def stream_gold_join(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def end_to_end_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """All seven writers from the message stream to a current gold table."""
+    """All seven tables kept current from the message stream; returns gold."""
     return gold_stream(spark, folder)
 
 
@@ -212,7 +211,7 @@ def outbox_to_gold_stream(spark: SparkSession, folder: str) -> DataFrame:
     """
     lake = new_lake(spark, "outbox-gold")
     landing = lake.outbox()
-    await_all([start_outbox_publisher(outbox_stream(spark, folder, "tx_outbox.parque[t]"), landing,
+    await_all([start_outbox_publisher(outbox_stream(spark, folder, "tx_outbox.parquet"), landing,
                                       lake.checkpoint("publisher"), format="orc")])
     events = decoded_stream(spark, folder, MESSAGES_GLOB).unionByName(
         decoded_stream(spark, landing, format="orc"))
@@ -230,15 +229,23 @@ def stream_late_data(spark: SparkSession, folder: str) -> DataFrame:
     return table.where(F.col("late_count") > 0)
 
 
-def compact_table(spark: SparkSession, source: str, target: str,
-                  spec: TableSpec) -> DataFrame:
+def compact_table(spark: SparkSession, source: str, target: str, spec: TableSpec,
+                  max_records: int = MAX_RECORDS_PER_FILE) -> DataFrame:
     """Rewrite a partitioned table into few large files at a new location.
 
-    The source is read through its commit log when it has one, so only
-    committed files are copied; it is left untouched.
+    A partition value becomes one file, or as many as ``max_records`` asks for,
+    each written by a task of its own.  The source is left untouched.
     """
-    write_table(read_table(spark, source, spec, with_partition=True), target, spec,
-                mode="overwrite")
+    part = spec.partition_column
+    rows = read_table(spark, source, spec, with_partition=True).select(*spec.stored_columns())
+    # Filled to nine tenths, so that an uneven share still fits a file.
+    sizes = rows.groupBy(F.col(part).alias("_part")).agg(F.ceil(F.count(F.lit(1)) / (0.9 * max_records)).alias("_wanted"), F.count(F.lit(1)).alias("_rows"))
+    files = F.when(F.col("_rows") <= max_records, 1).otherwise(F.col("_wanted"))
+    dealt = (rows.withColumn("_row", F.monotonically_increasing_id()).join(sizes, F.col(part).eqNullSafe(F.col("_part")))
+             .withColumn("_file", F.pmod("_row", files)))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (dealt.repartition(tasks, part, "_file").select(*spec.stored_columns()).write.mode("overwrite")
+          .option("partitionOverwriteMode", "static").option("maxRecordsPerFile", max_records).partitionBy(part).parquet(target))
     return read_table(spark, target, spec)
 
 

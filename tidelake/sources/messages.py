@@ -18,6 +18,19 @@ def read_messages(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*MESSAGE_SCHEMA.fieldNames())
 
 
+def stream_path(folder: str, glob: str | None = None) -> str:
+    """What a file stream must be told to read the matching files and subfolders of a folder.
+
+    A stream takes a plain path for a folder, so the name of a single file is
+    made a pattern that only it matches.
+    """
+    if not glob:
+        return folder
+    if not any(c in glob for c in "*?[{"):
+        glob = f"{glob[:-1]}[{glob[-1]}]"
+    return f"{folder.rstrip('/')}/{glob}"
+
+
 def stream_messages(spark: SparkSession, folder: str, glob: str | None = None,
                     max_files_per_trigger: int | None = None, format: str = "parquet",
                     options: dict[str, str] | None = None) -> DataFrame:
@@ -33,8 +46,7 @@ def stream_messages(spark: SparkSession, folder: str, glob: str | None = None,
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     else:
         reader = reader.option("maxBytesPerTrigger", str(BYTES_PER_TRIGGER))
-    path = f"{folder.rstrip('/')}/{glob}" if glob else folder
-    return reader.options(**(options or {})).load(path)
+    return reader.options(**(options or {})).load(stream_path(folder, glob))
 
 
 def land_messages(messages: DataFrame, landing: str, start: dt.datetime | None = None,

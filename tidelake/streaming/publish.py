@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidelake.plans.outbox import outbox_messages
 from tidelake.schema import MESSAGE_SCHEMA
+from tidelake.sources.messages import stream_path
 from tidelake.streaming.triggers import AVAILABLE_NOW
 
 OUTBOX_SCHEMA = (
@@ -18,8 +19,7 @@ OUTBOX_SCHEMA = (
 
 def outbox_stream(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
     """Outbox records landing as Parquet files, read as a stream."""
-    path = f"{folder.rstrip('/')}/{glob}" if glob else folder
-    return spark.readStream.schema(OUTBOX_SCHEMA).parquet(path)
+    return spark.readStream.schema(OUTBOX_SCHEMA).parquet(stream_path(folder, glob))
 
 
 def start_outbox_publisher(outbox: DataFrame, target: str, checkpoint: str,
