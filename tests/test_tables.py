@@ -8,11 +8,14 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tests.compare import normalise, spark_rows
+from tidelake.functions.decode import decode_messages
 from tidelake.functions.money import amount_cents_sum
 from tidelake.layout import Lake
-from tidelake.plans.silver import refresh_silver
+from tidelake.plans.silver import DEFAULT_CUT, refresh_silver, refreshed_table
 from tidelake.schema import BRONZE_TRANSACTIONS, COLUMN_TYPES, EVENT_FIELDS, EVENT_SCHEMA, SILVER_LOGS
+from tidelake.sources.messages import read_messages
 from tidelake.sources.tables import read_table, upsert_table, write_table
+from tidelake.sources.versions import fold_versions, read_versions
 
 HOT = dt.date(2024, 1, 1)
 
@@ -98,7 +101,22 @@ def test_a_repeated_refresh_adds_nothing_twice(spark, scratch_dir):
     event = {"customerID": 1, "customerEmail": "e", "logID": 7, "logDate": dt.date(2025, 3, 3), "timestamp": dt.datetime(2025, 3, 3, 10)}
     events = spark.createDataFrame([tuple(event.get(f) for f in EVENT_FIELDS)], EVENT_SCHEMA)
     counts = []
-    for since in (1, 1, 2, 2, 1):
-        refresh_silver(events, lake, SILVER_LOGS, dt.datetime(2025, 3, since))
-        counts.append(read_table(spark, lake.table_path(SILVER_LOGS), lake.spec(SILVER_LOGS)).first().log_count)
+    for version in (1, 1, 2, 2, 1):
+        refresh_silver(events, lake, SILVER_LOGS, version)
+        counts.append(read_versions(spark, lake.table_path(SILVER_LOGS), lake.spec(SILVER_LOGS)).first().log_count)
     assert counts == [1, 1, 2, 2, 2]
+
+
+def test_refresh_rewrites_no_file_and_versions_fold_into_one(spark, small, scratch_dir):
+    lake = Lake(scratch_dir)
+    spec, cut = lake.spec(SILVER_LOGS), DEFAULT_CUT
+    path = refreshed_table(spark, small, lake, spec, cut)
+    files = set(spark.read.parquet(path).inputFiles())
+    current = read_versions(spark, path, spec)
+    assert {r.version for r in current.select("version").distinct().collect()} == {0, 1}
+    refresh_silver(decode_messages(read_messages(spark, f"{small}/messages.parquet").limit(5)), lake, spec, 2)
+    assert files < set(spark.read.parquet(path).inputFiles())
+    fold_versions(spark, path, f"{scratch_dir}/folded", spec)
+    folded = read_versions(spark, f"{scratch_dir}/folded", spec)
+    assert {r.version for r in folded.select("version").distinct().collect()} == {2}
+    assert normalise(spark_rows(folded.drop("version"))) == normalise(spark_rows(read_versions(spark, path, spec).drop("version")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from urllib.parse import urlsplit
 
 from tidelake.schema import WINDOW_HOUR_PARTITION, WINDOW_PARTITION, WINDOW_PARTITIONS, TableSpec
 
@@ -44,6 +45,22 @@ class Lake:
         """Folder that names the micro-batches a bronze table holds in full."""
         return _join(self.root, spec.layer, "_commits", spec.name)
 
+    def change_archive(self) -> str:
+        """Where a file stream moves change records once gold has taken them in."""
+        return _join(self.root, "archive", "changes")
+
+    def processed_changes(self, spec: TableSpec) -> str:
+        """The archived part of a change feed; a file keeps its whole path inside the archive."""
+        return _join(self.change_archive(), urlsplit(self.change_feed(spec)).path)
+
+    def withdrawn(self, spec: TableSpec) -> str:
+        """Folder that names the versions of a table that no longer count."""
+        return _join(self.root, spec.layer, "_withdrawn", spec.name)
+
+    def archive(self, spec: TableSpec) -> str:
+        """Where rows go that a table no longer needs at hand."""
+        return _join(self.root, "archive", spec.name)
+
     def quarantine(self) -> str:
         return _join(self.root, "bronze", "quarantine")
 

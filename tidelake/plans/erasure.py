@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidelake.layout import Lake
 from tidelake.plans.inputs import new_lake
-from tidelake.schema import ALL_TABLES, SILVER_TABLES
+from tidelake.schema import ALL_TABLES, BRONZE_TABLES, SILVER_TABLES
 from tidelake.sources.tables import MAX_RECORDS_PER_FILE, cluster_by_partition, table_exists
 from tidelake.streaming.pipeline import run_once
 
@@ -21,7 +21,7 @@ WRITERS = 16
 def partition_columns(stored: DataFrame, path: str) -> list[str]:
     """The columns that a stored table's folders are named by, from the outside in."""
     file = stored.select("_metadata.file_path").first()
-    inside = file[0].split(path.rstrip("/").rpartition("/")[2] + "/", 1)[1] if file else ""
+    inside = file[0].rsplit(path.rstrip("/").rpartition("/")[2] + "/", 1)[1] if file else ""
     return [step.split("=")[0] for step in inside.split("/")[:-1] if "=" in step]
 
 
@@ -65,7 +65,7 @@ def remove_rows(spark: SparkSession, path: str, gone: Column) -> tuple[int, int]
 
 
 def erase_customers(spark: SparkSession, lake: Lake, customers: list[int] | tuple[int, ...]) -> DataFrame:
-    """Remove all rows of the given customers from the lake's seven tables and its change feeds.
+    """Remove all rows of the given customers from the lake's seven tables, its archive and its change feeds.
 
     Returns one row per table with the rows removed and kept.  Rows without a
     customer stay.  The lake's streams must be stopped meanwhile and may resume
@@ -76,6 +76,9 @@ def erase_customers(spark: SparkSession, lake: Lake, customers: list[int] | tupl
     gone = F.col("customerID").isin(list(customers))
     for spec in SILVER_TABLES:
         remove_rows(spark, lake.change_feed(spec), gone)
+        remove_rows(spark, lake.processed_changes(spec), gone)
+    for spec in BRONZE_TABLES:
+        remove_rows(spark, lake.archive(spec), gone)
     removed = [(spec.name, *remove_rows(spark, lake.table_path(spec), gone)) for spec in ALL_TABLES]
     return spark.createDataFrame(removed, "table_name string, rows_removed bigint, rows_kept bigint")
 

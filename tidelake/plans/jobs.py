@@ -6,7 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidelake.plans import audit, backfill, chain, gold, ingest, maintenance, outbox, silver, streams
+from tidelake.plans import (audit, backfill, chain, changes, erasure, gold, ingest, maintenance, outbox, retention,
+                            rollback, silver, streams)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -41,6 +42,10 @@ JOBS: dict[str, Job] = {
     "table_overwrite": maintenance.table_overwrite,
     "table_file_inventory": maintenance.table_file_inventory,
     "lake_backfill": backfill.lake_backfill,
+    "customer_erasure": erasure.customer_erasure,
+    "lake_batch_rollback": rollback.lake_batch_rollback,
+    "bronze_retention": retention.bronze_retention,
+    "gold_change_export": changes.gold_change_export,
     # Reports on the lake.
     "event_field_audit": audit.event_field_audit,
     "lake_reconciliation": audit.lake_reconciliation,

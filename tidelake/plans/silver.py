@@ -19,16 +19,13 @@ from tidelake.plans.inputs import input_path, new_lake
 from tidelake.schema import (BRONZE_LOGS, BRONZE_POSTS, BRONZE_TRANSACTIONS, SILVER_LOGS,
                              SILVER_POSTS, SILVER_TRANSACTIONS, TableSpec)
 from tidelake.sources.messages import read_messages
-from tidelake.sources.tables import (read_table, table_exists, upsert_table,
-                                     with_partition_column, write_table)
+from tidelake.sources.tables import table_exists, upsert_table, with_partition_column
+from tidelake.sources.versions import VERSION, append_version, read_versions
 
 # Messages enqueued before this instant form the stored table; the rest arrive
 # as the refresh.
 DEFAULT_CUT = dt.datetime(2025, 3, 17, tzinfo=dt.timezone.utc)
 
-# Stored with a silver row: start of the latest incremental refresh it took.
-REFRESHED = "refreshed_since"
-
 # Which bronze view and aggregate build each silver table.
 SILVER_SOURCES = {
     SILVER_TRANSACTIONS.name: (BRONZE_TRANSACTIONS, aggregate_transactions),
@@ -119,27 +116,43 @@ def add_totals(delta: DataFrame, lake: Lake, spec: TableSpec, mark: str) -> int:
         delta.unpersist()
 
 
-def refresh_silver(new_events: DataFrame, lake: Lake, spec: TableSpec, since: dt.datetime) -> None:
-    """Add newly arrived events to stored silver.
+def refresh_silver(new_events: DataFrame, lake: Lake, spec: TableSpec, version: int) -> None:
+    """Add newly arrived events to a silver table that is stored in versions.
 
-    ``since`` is the arrival time from which ``new_events`` were taken.  It is
-    stored with each group, so running a refresh again after a failure adds
-    nothing twice; refreshes must be run in the order of their ``since``.
+    The new totals of the groups that the events touch become version
+    ``version``; no stored file is rewritten.  Running a refresh again replaces
+    its own version, so it adds nothing twice.  Refreshes must be numbered in the
+    order of their events.
     """
-    delta = silver_from_events(new_events, spec).withColumn(REFRESHED, F.lit(since).cast("timestamp"))
-    add_totals(delta, lake, spec, REFRESHED)
+    spark = new_events.sparkSession
+    spec = lake.spec(spec)
+    path = lake.table_path(spec)
+    part = spec.partition_column
+    delta = with_partition_column(silver_from_events(new_events, spec), spec).withColumn(VERSION, F.lit(version).cast("bigint"))
+    delta = delta.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # One value per calendar day the new events span.
+        days = [r[0] for r in delta.select(part).distinct().collect()]
+        stored = read_versions(spark, path, spec, before=version, partitions=days)
+        totals = combine_totals(delta, stored, replace(spec, columns=spec.columns + (VERSION,)), VERSION)
+        append_version(totals, path, spec, version)
+    finally:
+        delta.unpersist()
+
+
+def refreshed_table(spark: SparkSession, folder: str, lake: Lake, spec: TableSpec, cut: dt.datetime) -> str:
+    """Store silver over the messages before ``cut``, refresh it with the others, and return its path."""
+    messages = read_messages(spark, input_path(folder, "messages"))
+    refresh_silver(decode_messages(messages.where(F.col("enqueued_at") < F.lit(cut))), lake, spec, 0)
+    refresh_silver(decode_messages(messages.where(F.col("enqueued_at") >= F.lit(cut))), lake, spec, 1)
+    return lake.table_path(spec)
 
 
 def _incremental(spark: SparkSession, folder: str, spec: TableSpec,
                  cut: dt.datetime) -> DataFrame:
-    messages = read_messages(spark, input_path(folder, "messages"))
-    before = decode_messages(messages.where(F.col("enqueued_at") < F.lit(cut)))
-    after = decode_messages(messages.where(F.col("enqueued_at") >= F.lit(cut)))
     lake = new_lake(spark, f"{spec.name}-incremental")
-    stored = lake.spec(spec)
-    write_table(silver_from_events(before, spec), lake.table_path(stored), stored)
-    refresh_silver(after, lake, spec, cut)
-    return read_table(spark, lake.table_path(stored), stored)
+    path = refreshed_table(spark, folder, lake, spec, cut)
+    return read_versions(spark, path, lake.spec(spec)).select(*spec.columns)
 
 
 def silver_logs_incremental(spark: SparkSession, folder: str,

@@ -48,7 +48,7 @@ COLUMN_TYPES.update({
     "window_start": "timestamp", "window_end": "timestamp", "window_date": "date",
     "window_hour": "string",
     "total_amount": "double", "transaction_count": "bigint", "log_count": "bigint",
-    "post_count": "bigint", "late_count": "bigint", "refreshed_since": "timestamp",
+    "post_count": "bigint", "late_count": "bigint", "version": "bigint",
     "batch_id": "bigint", "last_batch": "bigint",
 })
 

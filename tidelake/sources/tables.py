@@ -165,6 +165,12 @@ def upsert_table(batch: DataFrame, path: str, spec: TableSpec,
         batch.unpersist()
 
 
+def _file_names(spark: SparkSession, folder: str) -> set[str]:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return {st.getPath().getName() for st in fs.listStatus(hpath)} if fs.exists(hpath) else set()
+
+
 def replace_groups(rows: DataFrame, changed: DataFrame, path: str, spec: TableSpec,
                    group_keys: tuple[str, ...]) -> None:
     """Replace every stored row of the changed groups by ``rows``.
@@ -173,11 +179,7 @@ def replace_groups(rows: DataFrame, changed: DataFrame, path: str, spec: TableSp
     ``rows`` holds their complete new content, possibly several rows per
     group or none at all.  Stored rows of other groups stay as they are and
     untouched partitions are not rewritten.
-
-    Groups are expected to keep at least one row per touched partition, as in
-    the lake, where silver keys are never deleted and a joined group never
-    disappears; a partition left with no rows at all would keep its old files,
-    because dynamic partition overwrite only replaces partitions it writes.
+    A partition left with no rows at all becomes empty.
     """
     spark = rows.sparkSession
     part = spec.partition_column
@@ -195,7 +197,12 @@ def replace_groups(rows: DataFrame, changed: DataFrame, path: str, spec: TableSp
     s = current.alias("s")
     kept = s.join(c, null_safe_match(s, c, group_keys), "left_anti")
     merged = kept.unionByName(rows.select(*spec.columns, part))
+    before = {v: _file_names(spark, f"{path}/{part}={v}") for v in touched}
     _overwrite_partitions(merged, path, part)
+    # Dynamic overwrite leaves the files of a partition that gets no rows.
+    for value, names in before.items():
+        if names and names == _file_names(spark, f"{path}/{part}={value}"):
+            empty_table(spark, spec).drop(part).write.mode("overwrite").parquet(f"{path}/{part}={value}")
 
 
 def replace_partitions(rows: DataFrame, path: str, spec: TableSpec, values: list) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidelake.layout import Lake
 from tidelake.plans.silver import SILVER_SOURCES, add_totals
 from tidelake.schema import SILVER_LOGS, SILVER_POSTS, SILVER_TRANSACTIONS, TableSpec
-from tidelake.sources.tables import upsert_table
+from tidelake.sources.tables import table_exists, upsert_table
 from tidelake.streaming.bronze import bronze_batches, bronze_commits, bronze_stream
 from tidelake.streaming.staging import staged
 from tidelake.streaming.triggers import AVAILABLE_NOW, SILVER_LOCKS
@@ -99,15 +99,22 @@ def start_silver_stream(spark: SparkSession, lake: Lake, spec: TableSpec,
 
 
 def change_feed_stream(spark: SparkSession, lake: Lake, spec: TableSpec) -> DataFrame:
-    """The change feed of a silver table, read as a stream."""
+    """The change feed of a silver table, read as a stream by gold alone.
+
+    Files that it has processed move to the archive, so the feed that has to be
+    listed for every micro-batch doesn't grow for ever.
+    """
     return (spark.readStream.schema(CHANGE_SCHEMA)
                  .option("recursiveFileLookup", "true")
+                 .option("cleanSource", "archive").option("sourceArchiveDir", lake.change_archive())
                  .parquet(lake.change_feed(spec))
                  .withColumn("silver_table", F.lit(FEED_NAMES[spec.name])))
 
 
 def read_change_feed(spark: SparkSession, lake: Lake, spec: TableSpec) -> DataFrame:
-    """Everything a silver table's change feed recorded so far."""
-    return (spark.read.schema(CHANGE_SCHEMA).option("recursiveFileLookup", "true")
-                 .parquet(lake.change_feed(spec))
-                 .withColumn("silver_table", F.lit(FEED_NAMES[spec.name])))
+    """Everything a silver table's change feed recorded so far, archived or not."""
+    folders = [path for path in (lake.change_feed(spec), lake.processed_changes(spec)) if table_exists(spark, path)]
+    changes = spark.createDataFrame([], CHANGE_SCHEMA)
+    if folders:
+        changes = spark.read.schema(CHANGE_SCHEMA).option("recursiveFileLookup", "true").parquet(*folders)
+    return changes.withColumn("silver_table", F.lit(FEED_NAMES[spec.name]))
