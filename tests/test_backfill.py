@@ -8,11 +8,14 @@ import pytest
 
 from tests import golden
 from tests.compare import assert_same_rows, normalise, spark_rows
+from tidelake.functions.decode import decode_messages
 from tidelake.layout import Lake
 from tidelake.plans import backfill, duckdb_sql
 from tidelake.plans.chain import build_lake
+from tidelake.plans.silver import silver_from_events
 from tidelake.schema import GOLD, SILVER_TABLES
 from tidelake.sources.tables import read_table, replace_partitions
+from tidelake.streaming.pipeline import drain_bronze, run_once
 
 DAY = dt.date(2024, 1, 1)
 
@@ -46,3 +49,17 @@ def test_lost_and_wrong_rows_are_mended_and_other_days_left_alone(spark, scratch
     for _ in range(2):
         backfill.rebuild_days(spark, lake, DAY, DAY)
         assert contents(spark, lake) == want
+
+
+def test_resumed_streams_count_no_rebuilt_row_again(spark, scratch_dir):
+    lake, landing = Lake(scratch_dir + "/lake"), scratch_dir + "/landing"
+    golden.land(spark, landing, range(4))
+    run_once(spark, landing, lake, register=False)
+    # More arrives in bronze, and the rebuild counts it before the silver streams do.
+    golden.land(spark, landing, range(4, 8))
+    drain_bronze(spark, landing, lake)
+    backfill.rebuild_days(spark, lake, DAY, DAY)
+    run_once(spark, landing, lake, register=False)
+    events = decode_messages(golden.messages(spark, range(8)))
+    for spec in SILVER_TABLES:
+        assert contents(spark, lake)[spec.name] == normalise(spark_rows(silver_from_events(events, spec)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,9 @@ from tidelake.plans.silver import DEFAULT_CUT, SILVER_SOURCES
 from tidelake.schema import GOLD, SILVER_TABLES, WINDOW_HOUR_PARTITION, TableSpec
 from tidelake.sources.messages import read_messages
 from tidelake.sources.tables import read_or_empty, read_table, replace_partitions, with_partition_column
+from tidelake.streaming.bronze import last_commit
 from tidelake.streaming.gold import current_silver
+from tidelake.streaming.silver import LAST_BATCH
 
 DEFAULT_FIRST_DAY = dt.date(2025, 3, 16)
 DEFAULT_LAST_DAY = dt.date(2025, 3, 22)
@@ -35,6 +38,7 @@ def rebuild_days(spark: SparkSession, lake: Lake, first: dt.date, last: dt.date)
     What the tables held for those days does not matter: lost rows come back
     and wrong ones go.  Partitions of other days are left alone, and running
     this again changes nothing.  No stream may write silver or gold meanwhile.
+    Streams that resume count none of the rebuilt windows' bronze rows again.
     """
     midnight = dt.time(tzinfo=dt.timezone.utc)
     start = dt.datetime.combine(first, midnight)
@@ -46,7 +50,9 @@ def rebuild_days(spark: SparkSession, lake: Lake, first: dt.date, last: dt.date)
         events = read_table(spark, lake.table_path(bronze), bronze).where(
             (F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(end)))
         values = window_partitions(spec, first, last)
-        replace_partitions(aggregate(events), lake.table_path(spec), spec, values)
+        counted = replace(spec, columns=(*spec.columns, LAST_BATCH))
+        totals = aggregate(events).withColumn(LAST_BATCH, F.lit(last_commit(spark, lake, bronze)).cast("bigint"))
+        replace_partitions(totals, lake.table_path(spec), counted, values)
         stored = with_partition_column(current_silver(spark, lake, spec), spec)
         rebuilt.append(stored.where(F.col(spec.partition_column).between(values[0], values[-1]))
                              .select(*spec.columns))

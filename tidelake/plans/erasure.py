@@ -52,12 +52,15 @@ def remove_rows(spark: SparkSession, path: str, gone: Column) -> tuple[int, int]
         (writer.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(*parts).parquet(path))
 
-    nothing = spark.createDataFrame([], stored.drop(*parts).schema)
+    # Known to be empty when planned, which makes each write several times faster than an empty local table.
+    nothing = spark.range(1).where("false").select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in stored.drop(*parts).schema))
+
+    plainly = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
     def empty(row) -> None:
         # Dynamic overwrite only replaces partitions that get rows.
         steps = [f"{c}={'__HIVE_DEFAULT_PARTITION__' if row[c] is None else row[c]}" for c in parts]
-        nothing.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet("/".join([path, *steps]))
+        nothing.write.mode("overwrite").options(**plainly).parquet("/".join([path, *steps]))
 
     with ThreadPoolExecutor(WRITERS) as writers:
         list(writers.map(empty, [r for r in touched if not r["_kept"]]))

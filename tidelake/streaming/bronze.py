@@ -103,6 +103,14 @@ def bronze_commits(spark: SparkSession, lake: Lake, spec: TableSpec) -> DataFram
                  .option("recursiveFileLookup", "true").parquet(lake.commits(spec)))
 
 
+def last_commit(spark: SparkSession, lake: Lake, spec: TableSpec) -> int | None:
+    """The number of the last micro-batch that a bronze table holds; None if no stream wrote it."""
+    if not table_exists(spark, lake.commits(spec)):
+        return None
+    commits = spark.read.schema(f"{BATCH_PARTITION} bigint").option("recursiveFileLookup", "true").parquet(lake.commits(spec))
+    return commits.agg(F.max(BATCH_PARTITION)).first()[0]
+
+
 def bronze_batches(spark: SparkSession, lake: Lake, spec: TableSpec, batches: list[int]) -> DataFrame:
     """The rows that the given micro-batches brought to a bronze table; no other folder is read."""
     stored = spark.read.schema(f"{spec.ddl()}, {BATCH_PARTITION} bigint").parquet(lake.table_path(spec))
