@@ -73,11 +73,11 @@ def start_bronze_writers(events: DataFrame, lake: Lake, trigger: dict = AVAILABL
     def append(batch: DataFrame, batch_id: int) -> None:
         if len(tables) > 1:
             batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+            # One pass parses the bodies; the tables, whose cost is in their many files, are then written at once.
+            batch.count()
         try:
-            # The first table fills the cache for the others.
-            append_bronze_batch(batch, lake, tables[0], batch_id)
             with ThreadPoolExecutor(len(tables)) as writers:
-                list(writers.map(lambda spec: append_bronze_batch(batch, lake, spec, batch_id), tables[1:]))
+                list(writers.map(lambda spec: append_bronze_batch(batch, lake, spec, batch_id), tables))
         finally:
             batch.unpersist()
 
