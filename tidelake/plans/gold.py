@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelake.layout import Lake
-from tidelake.operators.gold import gold_join
+from tidelake.operators.gold import gold_join, gold_join_in_slices, heavy_windows
 from tidelake.operators.gold import join_transactions_logs as _join_tx_logs
 from tidelake.operators.rollups import customer_any_value as _any_value
 from tidelake.operators.rollups import customer_rollup as _rollup
@@ -21,10 +21,13 @@ from tidelake.operators.rollups import customer_rollup_no_fanout as _rollup_no_f
 from tidelake.plans.ingest import DEFAULT_HIGH_DATE, DEFAULT_LOW_DATE
 from tidelake.plans.inputs import new_lake, read_input
 from tidelake.schema import GOLD, SERVING_COLUMNS, SILVER_LOGS, SILVER_POSTS, SILVER_TRANSACTIONS
+from tidelake.session import new_run_folder
 from tidelake.sources.export import export_json_records
 from tidelake.sources.tables import read_table, write_table
 
 DEFAULT_CUSTOMER = 29
+# Gold rows of one customer-window that one task writes.
+MOST_WINDOW_ROWS = 10_000_000
 
 
 def stored_windows(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -41,11 +44,25 @@ def join_transactions_logs(spark: SparkSession, folder: str) -> DataFrame:
     return _join_tx_logs(tx, logs)
 
 
+def balanced_gold_join(tx: DataFrame, logs: DataFrame, posts: DataFrame, most_rows: int = MOST_WINDOW_ROWS) -> DataFrame:
+    """The gold join, after a count that finds customer-windows too large for one task.
+
+    Adaptive execution judges a join by the bytes it reads, so it never sees that
+    a window of a thousand rows on each side makes a billion.
+    """
+    spark = tx.sparkSession
+    folder = new_run_folder(spark, "heavy-windows")
+    found = heavy_windows(tx, logs, posts, most_rows)
+    found.write.parquet(folder)
+    heavy = spark.read.schema(found.schema).parquet(folder)
+    return gold_join(tx, logs, posts) if heavy.isEmpty() else gold_join_in_slices(tx, logs, posts, heavy)
+
+
 def build_gold(tx: DataFrame, logs: DataFrame, posts: DataFrame, lake: Lake) -> DataFrame:
     """Write the gold table of the three silver inputs and read it back."""
     spark = tx.sparkSession
     gold = lake.spec(GOLD)
-    write_table(gold_join(tx, logs, posts), lake.table_path(gold), gold)
+    write_table(balanced_gold_join(tx, logs, posts), lake.table_path(gold), gold)
     return read_table(spark, lake.table_path(gold), gold)
 
 

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelake.layout import Lake
-from tidelake.operators.gold import gold_join
 from tidelake.operators.upsert import DuplicateKeyError, latest_per_key
-from tidelake.plans.gold import build_gold, stored_windows
+from tidelake.plans.gold import balanced_gold_join, build_gold, stored_windows
 from tidelake.plans.ingest import ingest_messages
 from tidelake.plans.inputs import input_path, new_lake, read_input
 from tidelake.schema import BRONZE_TRANSACTIONS, CUSTOMER_WINDOW, GOLD, SILVER_TRANSACTIONS, TableSpec
@@ -90,7 +89,7 @@ def refresh_gold(changed: DataFrame, tx: DataFrame, logs: DataFrame, posts: Data
         return restrict_to(df, groups, CUSTOMER_WINDOW)
 
     try:
-        fresh = gold_join(pruned(tx), pruned(logs), pruned(posts))
+        fresh = balanced_gold_join(pruned(tx), pruned(logs), pruned(posts))
         replace_groups(fresh, groups, lake.table_path(gold), gold, CUSTOMER_WINDOW)
     finally:
         groups.unpersist()
