@@ -3,7 +3,10 @@
 import random
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tidelake.llm import line_dedup
@@ -50,24 +53,53 @@ def test_windows_that_start_earlier_are_removed(spark):
     assert len(found) == len(rows) and any(n for _, n, _ in want.values())
 
 
+def word_set(line):
+    """The words of a line, repeated ones numbered."""
+    words = line.lower().split()
+    return {(w, words[:k].count(w)) for k, w in enumerate(words)}
+
+
 @pytest.mark.parametrize("block", [7, 2000])
 def test_lines_that_match_an_earlier_one_are_removed(spark, monkeypatch, block):
     monkeypatch.setattr(line_dedup, "BLOCK", block)
-    short = [(906, "all rights reserved.\n\nw1\nall rights\nw1 w2 w3 w4"), (907, "All  rights reserved.\n\nrights all\n w1\nw1 w2 w3 w4 w5"), (908, "w1 w2 w3 w4")]
+    short = [(906, "all rights reserved.\n\nw1\nall rights\nw1 w2 w3 w4"), (907, "All  rights reserved.\n\nall right\n w1\nw1 w2 w3 w4 w5"), (908, "w1 w2 w3 w4")]
     rows, earlier, want = near_copies(2) + short, [], {}
     for i, text in rows:
         kept = []
         for line in (text or "").split("\n"):
-            words = line.lower().split()
-            runs = {tuple(words[k: k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
-            if not any(len(runs & x) >= 0.8 * len(runs | x) for x in earlier if runs):
+            words = word_set(line)
+            if not any(len(words & x) >= 0.8 * len(words | x) for x in earlier if words):
                 kept.append(line)
-            if runs:
-                earlier.append(runs)
+            if words:
+                earlier.append(words)
         want[i] = None if text is None else "\n".join(kept)
-    found = line_dedup.remove_repeated_lines(frame(spark, rows))
-    assert found.columns == ["doc_id", "text", "id", "mark", "n_dropped_lines"]
-    assert {r.doc_id: r.text for r in found.collect()} == want
+    found = line_dedup.remove_repeated_lines(frame(spark, rows).withColumn("dropped", F.lit(7)).withColumn("a.b", F.lit(8)))
+    assert found.columns == ["doc_id", "text", "id", "mark", "dropped", "a.b", "n_dropped_lines"]
+    found = found.collect()
+    assert {r.doc_id: r.text for r in found} == want
+    assert {(r.dropped, r["a.b"]) for r in found} == {(7, 8)}
+
+
+@pytest.mark.parametrize("needed", [1, 40])
+def test_matching_lines_share_a_key(needed):
+    draw, texts = random.Random(4), []
+    for size in [*range(4, 70), 150, 400]:
+        line = draw.choices(WORDS, k=size)
+        changed, longer = list(line), list(line)
+        for k in draw.sample(range(size), size // 9):
+            changed[k] = "other"
+        for _ in range(size // 4):
+            longer.insert(draw.randrange(size), draw.choice(WORDS))
+        texts += [" ".join(line), " ".join(changed), " ".join(longer)]
+    lines = line_dedup.read_lines(pa.array(texts), np.full(1 << line_dedup.COUNT_BITS, 8.0))
+    keys = defaultdict(set)
+    for line, key in zip(*line_dedup.line_keys(lines, 0.8, needed), strict=True):
+        keys[line].add(key)
+    for k in range(0, len(texts), 3):
+        for other in (k + 1, k + 2):
+            a, b = word_set(texts[k]), word_set(texts[other])
+            assert len(a & b) >= 0.8 * len(a | b)
+            assert a == b or keys[k] & keys[other]
 
 
 def test_near_duplicates_are_all_linked(spark):
