@@ -3,8 +3,6 @@
 import random
 from collections import defaultdict
 
-import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -62,6 +60,7 @@ def word_set(line):
 @pytest.mark.parametrize("block", [7, 2000])
 def test_lines_that_match_an_earlier_one_are_removed(spark, monkeypatch, block):
     monkeypatch.setattr(line_dedup, "BLOCK", block)
+    monkeypatch.setattr(line_dedup, "MOST_PAIRED", 16)
     short = [(906, "all rights reserved.\n\nw1\nall rights\nw1 w2 w3 w4"), (907, "All  rights reserved.\n\nall right\n w1\nw1 w2 w3 w4 w5"), (908, "w1 w2 w3 w4")]
     rows, earlier, want = near_copies(2) + short, [], {}
     for i, text in rows:
@@ -80,28 +79,6 @@ def test_lines_that_match_an_earlier_one_are_removed(spark, monkeypatch, block):
     assert {(r.dropped, r["a.b"]) for r in found} == {(7, 8)}
 
 
-@pytest.mark.parametrize("needed", [1, 40])
-def test_matching_lines_share_a_key(needed):
-    draw, texts = random.Random(4), []
-    for size in [*range(4, 70), 150, 400]:
-        line = draw.choices(WORDS, k=size)
-        changed, longer = list(line), list(line)
-        for k in draw.sample(range(size), size // 9):
-            changed[k] = "other"
-        for _ in range(size // 4):
-            longer.insert(draw.randrange(size), draw.choice(WORDS))
-        texts += [" ".join(line), " ".join(changed), " ".join(longer)]
-    lines = line_dedup.read_lines(pa.array(texts), np.full(1 << line_dedup.COUNT_BITS, 8.0))
-    keys = defaultdict(set)
-    for line, key in zip(*line_dedup.line_keys(lines, 0.8, needed), strict=True):
-        keys[line].add(key)
-    for k in range(0, len(texts), 3):
-        for other in (k + 1, k + 2):
-            a, b = word_set(texts[k]), word_set(texts[other])
-            assert len(a & b) >= 0.8 * len(a | b)
-            assert a == b or keys[k] & keys[other]
-
-
 def test_near_duplicates_are_all_linked(spark):
     draw, rows = random.Random(3), near_copies(3)
     long = draw.choices(WORDS, k=900)

@@ -2,12 +2,8 @@
 
 A line is the set of its words, where a repeated word counts as a word of its
 own.  Two lines match when their sets have a Jaccard similarity of 0.8 or more.
-
-Such lines differ in few words, so with all words dealt into one part more than
-that, the lines agree in a whole part.  The words of each part make a key, and
-lines that share a key are compared.  How many parts there are depends on the
-size of the line; parts that many lines share because they hold only common
-words, or none, are told apart by dealing the line's words once more.
+With the words of every line in one common order, rare ones first, matching
+lines share a word among the first few, so only those few are indexed.
 """
 
 from __future__ import annotations
@@ -18,71 +14,61 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidelake.llm.tables import stored
 from tidelake.llm.words import hash_words, mix, pieces
 
 # Word counts are kept by this many bits of the word's hash, so the table has one size for any corpus.
-COUNT_BITS = 16
-# Keys are compared in buckets of about as many as this number of words gives.
-BUCKET_WORDS = 2_000_000
-# Lines sharing one key are compared pair by pair up to this number, and beyond it as whole blocks.
-MOST_PAIRED, BLOCK = 16, 2000
+COUNT_BITS = 19
+# Lines sharing one word are compared pair by pair up to this number, and beyond it as whole blocks.
+MOST_PAIRED, BLOCK = 1000, 2000
 
 
 @dataclass
 class Lines:
-    """The lines of a piece that have words.
+    """The lines of a piece that have words, and their words in common order.
 
-    Line ``k`` is line ``number[k]`` of text ``text[k]`` and has ``words[bounds[k]:bounds[k + 1]]``,
-    distinct values of which ``rarity`` gives the bits of information.
+    Line ``k`` is line ``number[k]`` of text ``text[k]`` and has ``words[bounds[k]:bounds[k + 1]]``.
     """
 
     text: np.ndarray
     number: np.ndarray
     bounds: np.ndarray
     words: np.ndarray
-    rarity: np.ndarray
-
-    def sizes(self) -> np.ndarray:
-        return np.diff(self.bounds)
-
-    def sets(self) -> np.ndarray:
-        """A hash of each line's set."""
-        if not len(self.text):
-            return np.zeros(0, np.int64)
-        return mix(np.add.reduceat(mix(self.words), self.bounds[:-1]) + self.sizes().astype(np.uint64)).view(np.int64)
 
 
-def read_lines(texts: pa.Array, rarity: np.ndarray | None = None) -> Lines:
+def read_lines(texts: pa.Array, levels: np.ndarray) -> Lines:
+    """``levels`` says how common the words of each hash prefix are, from 0 to 255."""
     words = hash_words(texts, lower=True)
     if not len(words.starts):
         none = np.zeros(0, np.int64)
-        return Lines(none, none, np.zeros(1, np.int64), none.astype(np.uint64), none.astype(float))
+        return Lines(none, none, np.zeros(1, np.int64), none.astype(np.uint64))
     text = words.text_of()
     breaks = np.flatnonzero(words.data == 10)
     line = np.searchsorted(breaks, words.starts)
     opens = np.append(True, (np.diff(line) > 0) | (np.diff(text) > 0))
     first = np.flatnonzero(opens)
-    of_line = np.cumsum(opens)
-    order = np.lexsort((words.hashes, of_line))
-    values = words.hashes[order]
-    new = opens | np.append(True, values[1:] != values[:-1])
+    level = levels[(words.hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int64)].astype(np.uint64)
+    values = (level << np.uint64(56)) | (mix(words.hashes) >> np.uint64(8))
+    values = values[np.lexsort((values, np.cumsum(opens)))]
+    # A word that the line holds again is numbered, in the bits below its level.
     place = np.arange(len(values))
-    repeat = place - np.maximum.accumulate(np.where(new, place, 0))
-    bits = np.zeros(len(values)) if rarity is None else rarity[(values >> np.uint64(64 - COUNT_BITS)).astype(np.int64)]
+    again = place - np.maximum.accumulate(np.where(opens | np.append(True, values[1:] != values[:-1]), place, 0))
+    low = np.uint64((1 << 56) - 1)
+    values = np.where(again > 0, (values & ~low) | (mix(values + again.astype(np.uint64)) & low), values)
     before = np.searchsorted(breaks, _text_offsets(texts)[text[first]])
-    return Lines(text[first], line[first] - before, np.append(first, len(values)), mix(values + repeat.astype(np.uint64)), bits)
+    values = values[np.lexsort((values, np.cumsum(opens)))] if again.any() else values
+    return Lines(text[first], line[first] - before, np.append(first, len(values)), values)
 
 
 def _text_offsets(texts: pa.Array) -> np.ndarray:
     return np.append(0, np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64))
 
 
-def count_words(docs: DataFrame) -> np.ndarray:
-    """How often the words of each hash prefix occur in all texts."""
+def word_levels(docs: DataFrame) -> np.ndarray:
+    """How common the words of each hash prefix are in all texts, on a scale from 0 to 255."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << COUNT_BITS, np.int64)
         for piece in pieces(batches, "text"):
@@ -93,137 +79,59 @@ def count_words(docs: DataFrame) -> np.ndarray:
     found = docs.select("text").mapInArrow(run, "prefix bigint, n bigint").groupBy("prefix").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(1 << COUNT_BITS, np.int64)
     counts[found["prefix"].to_numpy(np.int64)] = found["n"]
-    return counts
-
-
-def _classes(least: float) -> tuple[np.ndarray, np.ndarray]:
-    """The largest size of each class of lines, and into how many parts the class deals its words.
-
-    Classes are so wide that the larger of two matching lines is in the
-    smaller one's class or the next.
-    """
-    largest = [4]
-    while largest[-1] < 1 << 40:
-        largest.append(int(np.ceil(largest[-1] / least ** 2)))
-    sizes = np.array(largest)
-    return sizes, np.floor((1 - least) / (1 + least) * 2 * sizes + 1e-6).astype(np.int64) + 1
-
-
-def _deal(words: np.ndarray, bits: np.ndarray, size: np.ndarray, parts: np.ndarray, seed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Deal the words of each line into its number of parts: (line, key, bits) of every part.
-
-    ``seed`` is a number of the line that goes into how its words are dealt and into its keys.
-    """
-    first = np.cumsum(parts) - parts
-    dealt = mix(words ^ np.repeat(seed, size)) >> np.uint64(32)
-    part = np.repeat(first, size) + ((dealt * np.repeat(parts, size).astype(np.uint64)) >> np.uint64(32)).astype(np.int64)
-    line = np.repeat(np.arange(len(parts)), parts)
-    total = np.zeros(len(line), np.uint64)
-    np.add.at(total, part, mix(words))
-    number = (np.arange(len(line)) - first[line]).astype(np.uint64)
-    return line, mix(total + mix(seed[line] + number)), np.bincount(part, bits, len(line))
-
+    return np.minimum(np.log2(counts + 1.0) * 4, 255).astype(np.uint8)
 
-def line_keys(lines: Lines, least: float, needed: float) -> tuple[np.ndarray, np.ndarray]:
-    """(line, key) such that any two matching lines of different sets share a key.
 
-    A key of fewer than ``needed`` bits is replaced by several longer ones.
-    """
-    largest, parts = _classes(least)
-    size = lines.sizes()
-    own, next_one = np.searchsorted(largest, size), np.searchsorted(largest, np.floor(size / least + 1e-6))
-    line = np.append(np.arange(len(size)), np.flatnonzero(next_one > own))
-    of_class = np.append(own, next_one[next_one > own])
-    # With a single part, only equal sets match.
-    line, of_class = line[parts[of_class] > 1], of_class[parts[of_class] > 1]
-
-    def words_of(line: np.ndarray) -> np.ndarray:
-        ends = np.cumsum(size[line])
-        return np.repeat(lines.bounds[line] - ends + size[line], size[line]) + np.arange(size[line].sum())
-
-    at = words_of(line)
-    row, keys, bits = _deal(lines.words[at], lines.rarity[at], size[line], parts[of_class], mix(of_class.astype(np.uint64) + np.uint64(1)))
-    weak = bits < needed
-    again, of_class = line[row[weak]], of_class[row[weak]]
-    at = words_of(again)
-    more, longer, _ = _deal(lines.words[at], lines.rarity[at], size[again], parts[of_class], keys[weak])
-    return np.append(line[row[~weak]], again[more]), np.append(keys[~weak], longer)
-
-
-def _list_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every line with words, and its set's hash and size."""
-    for piece in pieces(batches, "text"):
-        lines = read_lines(piece.column("text"))
-        of_text = pa.array(lines.text)
-        yield pa.RecordBatch.from_arrays(
-            [piece.column("id").take(of_text), piece.column("mark").take(of_text), pa.array(lines.number.astype(np.int32)),
-             pa.array(lines.sets()), pa.array(lines.sizes().astype(np.int32))], ["id", "mark", "line", "set", "size"])
-
-
-def _index(rarity: np.ndarray, least: float, needed: float, buckets: int):
-    """The keys of all lines and the sets they belong to, packed by bucket."""
+def _index(levels: np.ndarray, least: float):
+    """Per line its set's hash and size, and the first words, of which a matching line has one among its own."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, "text", 16 << 20):
-            lines = read_lines(piece.column("text"), rarity)
-            line, keys = line_keys(lines, least, needed)
-            sets = lines.sets()
-            # One line of each set in the piece stands for the others.
-            alone = np.zeros(len(sets), bool)
+        for piece in pieces(batches, "text"):
+            lines = read_lines(piece.column("text"), levels)
+            size = np.diff(lines.bounds)
+            if not len(size):
+                continue
+            sets = mix(np.add.reduceat(mix(lines.words), lines.bounds[:-1]) + size.astype(np.uint64))
+            prefix = size - np.ceil(least * size - 1e-9).astype(np.int64) + 1
+            # Adding or taking one word changes a small set too much, so only equal sets match it.
+            prefix[size < least * (size + 1) - 1e-6] = 0
+            # One line of each set in the piece stands for the others in the index.
+            alone = np.zeros(len(size), bool)
             alone[np.unique(sets, return_index=True)[1]] = True
-            line, keys = line[alone[line]], keys[alone[line]]
-            bucket = ((keys >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
-            order = np.argsort(bucket, kind="stable")
-            bucket = bucket[order]
-            first = np.flatnonzero(np.append(True, np.diff(bucket) > 0))[: len(bucket)]
-            ends = np.append(first, len(bucket))
-            packed = [pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer((ends * values.itemsize).astype(np.int32)), pa.py_buffer(values)])
-                      for values in (keys[order].astype(np.uint32), sets[line[order]])]
-            yield pa.RecordBatch.from_arrays([pa.array(bucket[first]), *packed], ["bucket", "keys", "sets"])
+            prefix[~alone] = 0
+            ends = np.cumsum(prefix)
+            taken = np.repeat(lines.bounds[:-1] - ends + prefix, prefix) + np.arange(prefix.sum())
+            of_text = pa.array(lines.text)
+            yield pa.RecordBatch.from_arrays(
+                [piece.column("id").take(of_text), piece.column("mark").take(of_text), pa.array(lines.number.astype(np.int32)), pa.array(sets.view(np.int64)),
+                 pa.array(size.astype(np.int32)), pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(lines.words[taken].view(np.int64)))],
+                ["id", "mark", "line", "set", "size", "first_words"])
 
     return run
 
 
-def _shared_keys(key: tuple, tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The keys of a bucket that belong to several sets."""
-    keys, sets = [], []
-    for table in tables:
-        keys += [np.frombuffer(value.as_buffer(), np.uint32) for value in table.column("keys")]
-        sets += [np.frombuffer(value.as_buffer(), np.int64) for value in table.column("sets")]
-    keys, sets = np.concatenate(keys), np.concatenate(sets)
-    order = np.argsort(keys, kind="stable")
-    keys, sets = keys[order], sets[order]
-    same = keys[1:] == keys[:-1]
-    several = np.append(same, False) | np.append(False, same)
-    keys, sets = keys[several], sets[several]
-    order = np.lexsort((sets, keys))
-    keys, sets = keys[order], sets[order]
-    new = np.append(True, (keys[1:] != keys[:-1]) | (sets[1:] != sets[:-1]))[: len(keys)]
-    keys, sets = keys[new], sets[new]
-    _, group, count = np.unique(keys, return_inverse=True, return_counts=True)
-    n = count[group]
-    run = key[0].as_py() << 32 | keys.astype(np.int64)
-    yield pa.RecordBatch.from_arrays([pa.array(run[n > 1]), pa.array(sets[n > 1]), pa.array(n[n > 1])], ["run", "set", "n"])
-
-
-def _words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _words_of(levels: np.ndarray):
     """All words of the given lines."""
-    for piece in pieces(batches, "text"):
-        lines = read_lines(piece.column("text"))
-        wanted = piece.column("lines")
-        text = np.repeat(np.arange(piece.num_rows), wanted.value_lengths().to_numpy())
-        key = text << 32 | wanted.flatten().to_numpy().astype(np.int64)
-        at = np.searchsorted(lines.text << 32 | lines.number, key)
-        size = lines.sizes()[at]
-        ends = np.cumsum(size)
-        taken = np.repeat(lines.bounds[at] - ends + size, size) + np.arange(size.sum())
-        yield pa.RecordBatch.from_arrays(
-            [piece.column("sets").flatten(), pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(lines.words[taken].view(np.int64)))],
-            ["set", "words"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches, "text"):
+            lines = read_lines(piece.column("text"), levels)
+            wanted = piece.column("lines")
+            text = np.repeat(np.arange(piece.num_rows), wanted.value_lengths().to_numpy())
+            key = text << 32 | wanted.flatten().to_numpy().astype(np.int64)
+            at = np.searchsorted(lines.text << 32 | lines.number, key)
+            size = np.diff(lines.bounds)[at]
+            ends = np.cumsum(size)
+            taken = np.repeat(lines.bounds[at] - ends + size, size) + np.arange(size.sum())
+            yield pa.RecordBatch.from_arrays(
+                [piece.column("sets").flatten(), pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(lines.words[taken].view(np.int64)))],
+                ["set", "words"])
+
+    return run
 
 
 def _compare_block(least: float):
-    """The sets of a block that match an earlier one, found by counting common runs for all pairs at once."""
+    """The sets of a block that match an earlier one, found by counting common words for all pairs at once."""
 
     def run(table: pa.Table) -> pa.Table:
         # Repeated rows of a document repeat its sets.
@@ -250,27 +158,25 @@ def _compare_block(least: float):
     return run
 
 
-def _later_matches(lines: DataFrame, given: DataFrame, least: float) -> DataFrame:
+def _later_matches(lines: DataFrame, given: DataFrame, levels: np.ndarray, least: float) -> DataFrame:
     """The sets that match a set which occurs earlier."""
-    counts = count_words(given)
-    total = int(counts.sum())
-    rarity = np.log2(max(total, 1) / np.maximum(counts, 1))
-    # The more text there is, the more lines share a key of the same bits.
-    needed = max(1.0, np.log2(max(total, 1)) - 22)
-    index = given.select("text").mapInArrow(_index(rarity, least, needed, total // BUCKET_WORDS + 1), "bucket int, keys binary, sets binary")
-    members = stored(index.groupBy("bucket").applyInArrow(_shared_keys, "run bigint, set bigint, n bigint"), "shared-keys")
-    first = lines.groupBy("set").agg(F.min(F.struct("id", "mark", "line")).alias("at"), F.max("size").alias("size"))
-    wanted = stored(members.select("set").distinct().join(first, "set").select("set", "at.*", "size"), "compared-lines")
-    of_text = wanted.groupBy(F.col("id").alias("of_id"), F.col("mark").alias("of_mark")).agg(
+    first = stored(lines.groupBy("set").agg(F.min(F.struct("id", "mark", "line")).alias("at"), F.max("size").alias("size")), "line-sets")
+    index = lines.select("size", F.posexplode("first_words").alias("place", "word"), "set").select("size", "place", "word", "set")
+    by_word = Window.partitionBy("word")
+    shared = index.withColumn("n", F.count("*").over(by_word)).where("n > 1").groupBy("word", "set").agg(F.min("size").alias("size"), F.min("place").alias("place"))
+    members = stored(shared.withColumn("n", F.count("*").over(by_word)).where("n > 1"), "shared-words")
+    wanted = members.select("set").distinct().join(first, "set").select("set", "at.*").groupBy(F.col("id").alias("of_id"), F.col("mark").alias("of_mark")).agg(
         F.collect_list("line").alias("lines"), F.collect_list("set").alias("sets"))
     words = stored(
-        given.join(of_text, F.col("id").eqNullSafe(F.col("of_id")) & (F.col("mark") == F.col("of_mark"))).select("text", "lines", "sets")
-        .mapInArrow(_words_of, "set bigint, words array<bigint>").join(wanted, "set"), "line-words")
-
-    few = members.where(F.col("n") <= MOST_PAIRED).join(wanted.select("set", "size"), "set").select("run", "set", "size")
-    other = few.select("run", *(F.col(c).alias(f"{c}2") for c in ("set", "size")))
-    pairs = (few.join(other, "run").where("set < set2").where(F.expr(f"least(size, size2) >= {least} * greatest(size, size2) - 1e-6"))
-             .select("set", "set2").distinct())
+        given.join(wanted, F.col("id").eqNullSafe(F.col("of_id")) & (F.col("mark") == F.col("of_mark"))).select("text", "lines", "sets")
+        .mapInArrow(_words_of(levels), "set bigint, words array<bigint>").join(first.select("set", "at.*"), "set"), "line-words")
+
+    few = members.where(F.col("n") <= MOST_PAIRED)
+    other = few.select("word", *(F.col(c).alias(f"{c}2") for c in ("set", "size", "place")))
+    # The sizes bound the similarity, and so does what is left of both lines after the shared word.
+    most_common = F.expr("1 + least(place, place2) + least(size - place, size2 - place2) - 1")
+    pairs = (few.join(other, "word").where("set < set2").where(F.expr(f"least(size, size2) >= {least} * greatest(size, size2) - 1e-6"))
+             .where(most_common >= F.expr(f"{least} / {1 + least} * (size + size2) - 1e-6")).select("set", "set2").distinct())
     left = words.select("set", F.struct("id", "mark", "line").alias("at"), "words")
     right = left.select(*(F.col(c).alias(f"{c}2") for c in left.columns))
     common = F.size(F.array_intersect("words", "words2"))
@@ -280,9 +186,9 @@ def _later_matches(lines: DataFrame, given: DataFrame, least: float) -> DataFram
 
     blocks = F.expr(f"cast(ceil(n / {BLOCK}) as int)")
     many = members.where(F.col("n") > MOST_PAIRED).withColumn("blocks", blocks).withColumn("own", F.expr("cast(pmod(set, blocks) as int)"))
-    many = many.select("run", "set", "own", F.explode(F.expr("sequence(0, blocks - 1)")).alias("with"))
-    of_blocks = (many.join(words, "set").select("run", F.least("own", "with").alias("low"), F.greatest("own", "with").alias("high"), "set", "id", "mark", "line", "words")
-                 .groupBy("run", "low", "high").applyInArrow(_compare_block(least), "set bigint"))
+    many = many.select("word", "set", "own", F.explode(F.expr("sequence(0, blocks - 1)")).alias("with"))
+    of_blocks = (many.join(words, "set").select("word", F.least("own", "with").alias("low"), F.greatest("own", "with").alias("high"), "set", "id", "mark", "line", "words")
+                 .groupBy("word", "low", "high").applyInArrow(_compare_block(least), "set bigint"))
     return of_pairs.unionByName(of_blocks).distinct()
 
 
@@ -300,8 +206,9 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.hash(F.col(text_col)).alias("mark"), F.col(text_col).alias("text"), row)
     given = rows.select("id", "mark", "text")
-    lines = stored(given.mapInArrow(_list_lines, "id bigint, mark int, line int, set bigint, size int"), "lines")
-    matched = stored(_later_matches(lines, given, least), "matched-lines")
+    levels = word_levels(given)
+    lines = stored(given.mapInArrow(_index(levels, least), "id bigint, mark int, line int, set bigint, size int, first_words array<bigint>"), "lines")
+    matched = stored(_later_matches(lines, given, levels, least), "matched-lines")
     first = lines.groupBy("set").agg(F.min(F.struct("id", "mark", "line")).alias("first"), F.count("*").alias("n"))
     judged = first.join(matched.withColumn("matched", F.lit(True)), "set", "left").where("matched or n > 1")
     dropped = (lines.select("id", "mark", "line", "set").join(judged, "set").where(F.coalesce("matched", F.lit(False)) | (F.struct("id", "mark", "line") > F.col("first")))
