@@ -24,6 +24,8 @@ from tidelake.llm.words import hash_words, mix, pieces
 COUNT_BITS = 19
 # Lines sharing one word are compared pair by pair up to this number, and beyond it as whole blocks.
 MOST_PAIRED, BLOCK = 1000, 2000
+# Lines of up to this many words are sketched in 64 bits, longer ones in 256.
+NARROW = 64
 
 
 @dataclass
@@ -92,6 +94,13 @@ def _index(levels: np.ndarray, least: float):
             if not len(size):
                 continue
             sets = mix(np.add.reduceat(mix(lines.words), lines.bounds[:-1]) + size.astype(np.uint64))
+            # One bit per word, by parity: two lines differ in at least as many words as in bits.
+            width = np.where(size > NARROW, 4, 1)
+            slots = np.append(0, np.cumsum(width))
+            bits = mix(lines.words)
+            sketch = np.zeros(slots[-1], np.uint64)
+            slot = np.repeat(slots[:-1], size) + ((bits >> np.uint64(6)) % np.repeat(width, size).astype(np.uint64)).astype(np.int64)
+            np.bitwise_xor.at(sketch, slot, np.uint64(1) << (bits & np.uint64(63)))
             prefix = size - np.ceil(least * size - 1e-9).astype(np.int64) + 1
             # Adding or taking one word changes a small set too much, so only equal sets match it.
             prefix[size < least * (size + 1) - 1e-6] = 0
@@ -104,8 +113,8 @@ def _index(levels: np.ndarray, least: float):
             of_text = pa.array(lines.text)
             yield pa.RecordBatch.from_arrays(
                 [piece.column("id").take(of_text), piece.column("mark").take(of_text), pa.array(lines.number.astype(np.int32)), pa.array(sets.view(np.int64)),
-                 pa.array(size.astype(np.int32)), pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(lines.words[taken].view(np.int64)))],
-                ["id", "mark", "line", "set", "size", "first_words"])
+                 pa.array(size.astype(np.int32)), pa.ListArray.from_arrays(pa.array(slots.astype(np.int32)), pa.array(sketch.view(np.int64))), pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(lines.words[taken].view(np.int64)))],
+                ["id", "mark", "line", "set", "size", "sketch", "first_words"])
 
     return run
 
@@ -161,22 +170,27 @@ def _compare_block(least: float):
 def _later_matches(lines: DataFrame, given: DataFrame, levels: np.ndarray, least: float) -> DataFrame:
     """The sets that match a set which occurs earlier."""
     first = stored(lines.groupBy("set").agg(F.min(F.struct("id", "mark", "line")).alias("at"), F.max("size").alias("size")), "line-sets")
-    index = lines.select("size", F.posexplode("first_words").alias("place", "word"), "set").select("size", "place", "word", "set")
+    index = lines.select("size", "sketch", "set", F.posexplode("first_words").alias("place", "word"))
     by_word = Window.partitionBy("word")
-    shared = index.withColumn("n", F.count("*").over(by_word)).where("n > 1").groupBy("word", "set").agg(F.min("size").alias("size"), F.min("place").alias("place"))
+    shared = index.withColumn("n", F.count("*").over(by_word)).where("n > 1").groupBy("word", "set").agg(F.min("size").alias("size"), F.min("sketch").alias("sketch"), F.min("place").alias("place"))
     members = stored(shared.withColumn("n", F.count("*").over(by_word)).where("n > 1"), "shared-words")
-    wanted = members.select("set").distinct().join(first, "set").select("set", "at.*").groupBy(F.col("id").alias("of_id"), F.col("mark").alias("of_mark")).agg(
+    few = members.where(F.col("n") <= MOST_PAIRED)
+    other = few.select("word", *(F.col(c).alias(f"{c}2") for c in ("set", "size", "sketch", "place")))
+    # The sizes bound the similarity, and so does what is left of both lines after the shared word.
+    most_common = F.expr("1 + least(place, place2) + least(size - place, size2 - place2) - 1")
+    bits = " + ".join(f"coalesce(bit_count(get(sketch, {k}) ^ get(sketch2, {k})), 0)" for k in range(4))
+    # Folding a wide sketch gives the narrow one.
+    folded = " ^ ".join(f"coalesce(get({side}, {k}), 0L)" for side in ("sketch", "sketch2") for k in range(4))
+    differ = F.expr(f"if(size(sketch) = size(sketch2), {bits}, bit_count({folded})) <= {(1 - least) / (1 + least)} * (size + size2) + 1e-6")
+    pairs = stored(few.join(other, "word").where("set < set2").where(F.expr(f"least(size, size2) >= {least} * greatest(size, size2) - 1e-6"))
+                   .where(most_common >= F.expr(f"{least} / {1 + least} * (size + size2) - 1e-6")).where(differ).select("set", "set2").distinct(), "likely-pairs")
+    compared = pairs.select(F.explode(F.array("set", "set2")).alias("set")).unionByName(members.where(F.col("n") > MOST_PAIRED).select("set"))
+    wanted = compared.distinct().join(first, "set").select("set", "at.*").groupBy(F.col("id").alias("of_id"), F.col("mark").alias("of_mark")).agg(
         F.collect_list("line").alias("lines"), F.collect_list("set").alias("sets"))
     words = stored(
         given.join(wanted, F.col("id").eqNullSafe(F.col("of_id")) & (F.col("mark") == F.col("of_mark"))).select("text", "lines", "sets")
         .mapInArrow(_words_of(levels), "set bigint, words array<bigint>").join(first.select("set", "at.*"), "set"), "line-words")
 
-    few = members.where(F.col("n") <= MOST_PAIRED)
-    other = few.select("word", *(F.col(c).alias(f"{c}2") for c in ("set", "size", "place")))
-    # The sizes bound the similarity, and so does what is left of both lines after the shared word.
-    most_common = F.expr("1 + least(place, place2) + least(size - place, size2 - place2) - 1")
-    pairs = (few.join(other, "word").where("set < set2").where(F.expr(f"least(size, size2) >= {least} * greatest(size, size2) - 1e-6"))
-             .where(most_common >= F.expr(f"{least} / {1 + least} * (size + size2) - 1e-6")).select("set", "set2").distinct())
     left = words.select("set", F.struct("id", "mark", "line").alias("at"), "words")
     right = left.select(*(F.col(c).alias(f"{c}2") for c in left.columns))
     common = F.size(F.array_intersect("words", "words2"))
@@ -207,7 +221,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.hash(F.col(text_col)).alias("mark"), F.col(text_col).alias("text"), row)
     given = rows.select("id", "mark", "text")
     levels = word_levels(given)
-    lines = stored(given.mapInArrow(_index(levels, least), "id bigint, mark int, line int, set bigint, size int, first_words array<bigint>"), "lines")
+    lines = stored(given.mapInArrow(_index(levels, least), "id bigint, mark int, line int, set bigint, size int, sketch array<bigint>, first_words array<bigint>"), "lines")
     matched = stored(_later_matches(lines, given, levels, least), "matched-lines")
     first = lines.groupBy("set").agg(F.min(F.struct("id", "mark", "line")).alias("first"), F.count("*").alias("n"))
     judged = first.join(matched.withColumn("matched", F.lit(True)), "set", "left").where("matched or n > 1")
