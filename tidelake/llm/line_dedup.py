@@ -173,18 +173,23 @@ def _later_matches(lines: DataFrame, given: DataFrame, levels: np.ndarray, least
     index = lines.select("size", "sketch", "set", F.posexplode("first_words").alias("place", "word"))
     by_word = Window.partitionBy("word")
     shared = index.withColumn("n", F.count("*").over(by_word)).where("n > 1").groupBy("word", "set").agg(F.min("size").alias("size"), F.min("sketch").alias("sketch"), F.min("place").alias("place"))
-    members = stored(shared.withColumn("n", F.count("*").over(by_word)).where("n > 1"), "shared-words")
-    few = members.where(F.col("n") <= MOST_PAIRED)
-    other = few.select("word", *(F.col(c).alias(f"{c}2") for c in ("set", "size", "sketch", "place")))
+    # Up to a bounded number, the lines of a word are stored side by side, so that pairing them shuffles nothing.
+    alone = F.when(F.col("n") > MOST_PAIRED, F.col("set")).alias("alone")
+    members = stored(shared.withColumn("n", F.count("*").over(by_word)).where("n > 1").groupBy("word", "n", alone)
+                     .agg(F.collect_list(F.struct("set", "size", "sketch", "place")).alias("lines")), "shared-words")
+    crowded = members.where(F.col("n") > MOST_PAIRED).select("word", "n", F.col("lines")[0]["set"].alias("set"))
+    names = ("set", "size", "sketch", "place")
+    both = (members.where(F.col("n") <= MOST_PAIRED).select(F.explode("lines").alias("a"), "lines").select("a", F.explode("lines").alias("b"))
+            .select(*(F.col("a")[c].alias(c) for c in names), *(F.col("b")[c].alias(f"{c}2") for c in names)))
     # The sizes bound the similarity, and so does what is left of both lines after the shared word.
     most_common = F.expr("1 + least(place, place2) + least(size - place, size2 - place2) - 1")
     bits = " + ".join(f"coalesce(bit_count(get(sketch, {k}) ^ get(sketch2, {k})), 0)" for k in range(4))
     # Folding a wide sketch gives the narrow one.
     folded = " ^ ".join(f"coalesce(get({side}, {k}), 0L)" for side in ("sketch", "sketch2") for k in range(4))
     differ = F.expr(f"if(size(sketch) = size(sketch2), {bits}, bit_count({folded})) <= {(1 - least) / (1 + least)} * (size + size2) + 1e-6")
-    pairs = stored(few.join(other, "word").where("set < set2").where(F.expr(f"least(size, size2) >= {least} * greatest(size, size2) - 1e-6"))
+    pairs = stored(both.where("set < set2").where(F.expr(f"least(size, size2) >= {least} * greatest(size, size2) - 1e-6"))
                    .where(most_common >= F.expr(f"{least} / {1 + least} * (size + size2) - 1e-6")).where(differ).select("set", "set2").distinct(), "likely-pairs")
-    compared = pairs.select(F.explode(F.array("set", "set2")).alias("set")).unionByName(members.where(F.col("n") > MOST_PAIRED).select("set"))
+    compared = pairs.select(F.explode(F.array("set", "set2")).alias("set")).unionByName(crowded.select("set"))
     wanted = compared.distinct().join(first, "set").select("set", "at.*").groupBy(F.col("id").alias("of_id"), F.col("mark").alias("of_mark")).agg(
         F.collect_list("line").alias("lines"), F.collect_list("set").alias("sets"))
     words = stored(
@@ -199,7 +204,7 @@ def _later_matches(lines: DataFrame, given: DataFrame, levels: np.ndarray, least
                 .select(F.when(F.col("at") < F.col("at2"), F.col("set2")).otherwise(F.col("set")).alias("set")))
 
     blocks = F.expr(f"cast(ceil(n / {BLOCK}) as int)")
-    many = members.where(F.col("n") > MOST_PAIRED).withColumn("blocks", blocks).withColumn("own", F.expr("cast(pmod(set, blocks) as int)"))
+    many = crowded.withColumn("blocks", blocks).withColumn("own", F.expr("cast(pmod(set, blocks) as int)"))
     many = many.select("word", "set", "own", F.explode(F.expr("sequence(0, blocks - 1)")).alias("with"))
     of_blocks = (many.join(words, "set").select("word", F.least("own", "with").alias("low"), F.greatest("own", "with").alias("high"), "set", "id", "mark", "line", "words")
                  .groupBy("word", "low", "high").applyInArrow(_compare_block(least), "set bigint"))
