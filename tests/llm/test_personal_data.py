@@ -7,6 +7,7 @@ import numpy as np
 
 from tidelake.llm import personal_data
 from tidelake.llm.personal_data import find_personal_data, plain_spans, tagged_spans, train
+from tidelake.llm.sequence_tagger import Tagger, input_numbers
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -67,6 +68,46 @@ def test_tagger_adds_forms_that_the_rules_miss(spark, monkeypatch):
     assert all(set(r.plain_spans) <= set(r.spans) for r in rows)
 
 
+def test_tagger_reads_whole_texts():
+    """An address without digits, @ or "dot", made up for the test, is read wherever it stands."""
+    class Recorder:
+        def __init__(self):
+            self.read = []
+
+        def find(self, inputs):
+            self.read += [row[row > 0] for row in inputs]
+            return np.zeros(0, np.int64), np.zeros((0, 0), np.int64), np.zeros((0, 0))
+
+    texts = ["", "x", "write to jane [at] example.org " + "a b " * 200, "é" * 48, "é" * 241, "word " * 48]
+    seen = Recorder()
+    assert tagged_spans(texts, seen) == [[] for _ in texts] and tagged_spans([], seen) == []
+    shared, pieces = personal_data.SHARED, iter(seen.read)
+    for text in texts[1:]:
+        whole = next(pieces)
+        while len(whole) < len(text):
+            more = next(pieces)
+            assert (whole[-shared:] == more[:shared]).all()
+            whole = np.concatenate([whole, more[shared:]])
+        assert (whole == input_numbers(text)).all()
+    assert next(pieces, None) is None
+
+
+def test_search_skips_no_labels():
+    """Windows that are left out of the search have no label in their best path."""
+    draw = np.random.default_rng(3)
+    tagger = Tagger.new(5, seed=3)
+    tagger.weights["out"] *= 20
+    tagger.weights["out_bias"][0] = 4
+    tagger.weights["follow"] = draw.normal(0, 1, (5, 5)).astype(np.float32)
+    inputs = draw.integers(0, 90, (400, 12))
+    plain = tagger._run(inputs)[0] @ tagger.weights["out"] + tagger.weights["out_bias"]
+    assert np.allclose(tagger.scores(inputs).transpose(2, 1, 0), plain, atol=1e-4)
+    paths, chances = tagger._best_paths(plain)
+    rows, found, sure = tagger.find(inputs)
+    assert 0 < len(rows) < 400 and (rows == np.flatnonzero(paths.any(axis=1))).all()
+    assert (found == paths[rows]).all() and np.allclose(sure, chances[rows], atol=1e-3)
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(None,), ("no data here",)], "text string")
     assert train(docs) is None and train(docs.limit(0)) is None

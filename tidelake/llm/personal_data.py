@@ -17,15 +17,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidelake.llm.sequence_tagger import Tagger, encode
+from tidelake.llm.sequence_tagger import Tagger, encode, input_numbers
 from tidelake.llm.words import pieces
 
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[str, int, int]
 
-# Windows of this many characters are tagged, each half covered by the next.
+# The tagger learns from windows of this many characters.
 WINDOW = 96
-# Context that is tagged around whatever may belong to a span.
+# It reads whole texts in pieces of this many characters, each sharing so many with the next.
+PIECE, SHARED = 240, 48
+# Context before a span in the windows that the tagger learns from.
 AROUND = 40
 # Windows with spans and windows without that the tagger is fitted on, and its steps.
 MOST_WINDOWS, STEPS = 3000, 350
@@ -38,11 +40,10 @@ _EMAIL_HOST = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-# Every span has a digit or an @, or else the words "at" and "dot".
+# Every span that the rules find has a digit or an @.
 _MARK = re.compile("[0-9@]+")
 _AT = r"[\x20]?[\x20(\[{]at[\x20)\]}][\x20]?"
 _DOT = r"[\x20]?[\x20(\[{]dot[\x20)\]}][\x20]?"
-_SPELLED = re.compile(rf"{_AT}(?=[^\s@]{{1,60}}{_DOT})")
 
 
 def _digits(text: str) -> str:
@@ -177,36 +178,27 @@ def train(docs: DataFrame, text_col: str = "text", seed: int = 42) -> Tagger | N
     return tagger
 
 
-def _windows(text: str) -> list[int]:
-    """Where windows begin that together cover all marks and what is around them."""
-    places = [m.span() for m in _MARK.finditer(text)]
-    if "dot" in text:
-        places = sorted(places + [m.span() for m in _SPELLED.finditer(text)])
-    starts: list[int] = []
-    for a, b in places:
-        at = max(0, a - AROUND, starts[-1] + WINDOW // 2 if starts else 0)
-        while at < b + AROUND - WINDOW // 2 or not starts:
-            starts.append(at)
-            at += WINDOW // 2
-    return starts
+def tagged_spans(texts: list[str], tagger: Tagger, batch: int = 512) -> list[list[Span]]:
+    """What the tagger finds in each text, all of which it reads.
 
-
-def tagged_spans(texts: list[str], tagger: Tagger, batch: int = 2048) -> list[list[Span]]:
-    """What the tagger finds in each text.
-
-    Where windows overlap, the same span may be found twice, or in part at an
-    edge; of spans that overlap, the one furthest from the edges of its window
-    stays, whichever window found it.
+    Where pieces overlap, the same span may be found twice, or in part at an
+    edge; of spans that overlap, the one furthest from the edges of its piece
+    stays, whichever piece found it.
     """
-    where = [(k, at) for k, text in enumerate(texts) for at in _windows(text)]
+    step = PIECE - SHARED
+    # All texts in a row, each followed by zeros, and where the pieces of each begin.
+    gap = np.zeros(PIECE, np.uint8)
+    row = np.concatenate([gap, *(part for text in texts for part in (input_numbers(text).astype(np.uint8), gap))])
+    sizes = np.array([len(text) for text in texts], np.int64)
+    counts = np.where(sizes > 0, np.maximum(-(-(sizes - SHARED) // step), 1), 0)
+    owner = np.repeat(np.arange(len(texts)), counts)
+    places = step * (np.arange(len(owner)) - np.repeat(counts.cumsum() - counts, counts))
+    begins = places + (sizes + PIECE).cumsum()[owner] - sizes[owner]
     found: list[list[tuple[int, str, int, int]]] = [[] for _ in texts]
-    for low in range(0, len(where), batch):
-        part = where[low: low + batch]
-        paths, chances = tagger.decode(encode([texts[k][at: at + WINDOW] for k, at in part], WINDOW))
-        for (k, at), path, chance in zip(part, paths, chances, strict=True):
-            if not path.any():
-                continue
-            size, a = min(WINDOW, len(texts[k]) - at), 0
+    for low in range(0, len(owner), batch):
+        tagged, paths, chances = tagger.find(row[begins[low: low + batch, None] + np.arange(PIECE)])
+        for k, at, path, chance in zip(owner[low + tagged].tolist(), places[low + tagged].tolist(), paths, chances, strict=True):
+            size, a = min(PIECE, len(texts[k]) - at), 0
             while a < size:
                 kind = (path[a] - 1) // 2
                 b = a + 1
@@ -214,7 +206,7 @@ def tagged_spans(texts: list[str], tagger: Tagger, batch: int = 2048) -> list[li
                     while b < size and path[b] == 2 * kind + 2:
                         b += 1
                     if chance[a:b].mean() >= LEAST_CHANCE:
-                        inner = min(a if at else WINDOW, WINDOW - b if at + size < len(texts[k]) else WINDOW)
+                        inner = min(a if at else PIECE, PIECE - b if at + size < len(texts[k]) else PIECE)
                         found[k].append((inner, KINDS[kind], at + a, at + b))
                 a = b
     out = []

@@ -12,12 +12,17 @@ _TABLE = np.full(0x250, _INPUTS - 2, np.int64)
 _TABLE[:0x20], _TABLE[0x20:0x7F], _TABLE[0x7F:0xC0] = 1, np.arange(2, 97), _INPUTS - 1
 
 
+def input_numbers(text: str) -> np.ndarray:
+    """One number from 1 up for each character."""
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    return np.where(codes < len(_TABLE), _TABLE[np.minimum(codes, len(_TABLE) - 1)], _INPUTS - 1)
+
+
 def encode(texts: list[str], width: int) -> np.ndarray:
     """Input numbers of each text, 0 where it is shorter than ``width``."""
     out = np.zeros((len(texts), width), np.int64)
     for row, text in zip(out, texts, strict=True):
-        codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-        row[: len(codes)] = np.where(codes < len(_TABLE), _TABLE[np.minimum(codes, len(_TABLE) - 1)], _INPUTS - 1)
+        row[: len(text)] = input_numbers(text)
     return out
 
 
@@ -137,9 +142,57 @@ class Tagger:
                 change = mean[name] / (1 - 0.9 ** step) / (np.sqrt(square[name] / (1 - 0.99 ** step)) + 1e-7)
                 self.weights[name] = (self.weights[name] - rate * (1 - 0.9 * step / steps) * change).astype(np.float32)
 
-    def decode(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def scores(self, inputs: np.ndarray) -> np.ndarray:
+        """Each label's score at each character, as (labels, characters, windows).
+
+        Computes what :meth:`_run` does without keeping anything for training.  A
+        sigmoid is a tanh of half its input, so one pass covers all four gates,
+        and every gate has its values side by side in memory.
+        """
+        w = self.weights
+        hidden, (n, width) = w["keep"].shape[1], inputs.shape
+        half = np.repeat(np.array([0.5, 0.5, 0.5, 1], np.float32), hidden)
+        read, keep = (np.ascontiguousarray((x * half).reshape(2, -1, 4, hidden).transpose(0, 2, 1, 3)) for x in (w["read"] + w["bias"], w["keep"]))
+        both = np.ascontiguousarray(np.stack([inputs.T, inputs[:, ::-1].T]), np.intp)
+        out = np.empty((2, width, n, hidden), np.float32)
+        gates, given = np.empty((2, 4, n, hidden), np.float32), np.empty((2, 4, n, hidden), np.float32)
+        h, c, shown = (np.zeros((2, n, hidden), np.float32) for _ in range(3))
+        for t in range(width):
+            for d in (0, 1):
+                for gate in range(4):
+                    np.take(read[d, gate], both[d, t], axis=0, out=given[d, gate], mode="clip")
+            np.matmul(h[:, None], keep, out=gates)
+            gates += given
+            np.tanh(gates, out=gates)
+            gates[:, :3] += 1
+            let_in, kept, let_out, new = (gates[:, gate] for gate in range(4))
+            c *= kept
+            let_in *= new
+            c += let_in
+            c *= 0.5
+            np.tanh(c, out=shown)
+            np.multiply(shown, let_out, out=h)
+            h *= 0.5
+            out[0, t], out[1, width - 1 - t] = h[0], h[1]
+        ahead, behind = (w["out"][k: k + hidden].T @ out[d].reshape(-1, hidden).T for d, k in ((0, 0), (1, hidden)))
+        return (ahead + behind + w["out_bias"][:, None]).reshape(-1, width, n)
+
+    def find(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The windows whose best path has a label other than 0, these paths, and the chance of each of their labels.
+
+        A path gains nothing by leaving label 0 where every other label is behind
+        by more than any transitions can add, so only the other windows need a search.
+        """
+        scores, follow = self.scores(inputs), self.weights["follow"] - self.weights["follow"][0, 0]
+        enter, leave = follow[0, 1:].max(), follow[1:, 0].max()
+        most = max(0, enter, leave, enter + leave, follow[1:, 1:].max())
+        rows = np.flatnonzero((scores[1:].max(axis=0) - scores[0] + most >= 0).any(axis=0))
+        path, chances = self._best_paths(np.ascontiguousarray(scores[:, :, rows].transpose(2, 1, 0)))
+        tagged = path.any(axis=1)
+        return rows[tagged], path[tagged], chances[tagged]
+
+    def _best_paths(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The best label path of each window, and the chance of each of its labels."""
-        scores = self._run(inputs)[0] @ self.weights["out"] + self.weights["out_bias"]
         (n, width, labels), follow = scores.shape, self.weights["follow"]
         came, best = np.empty((n, width, labels), np.int64), scores[:, 0]
         for t in range(1, width):
