@@ -15,6 +15,9 @@ from tidelake.schema import BRONZE_TRANSACTIONS, CUSTOMER_WINDOW, EVENT_FIELDS,
 from tidelake.sources.messages import read_messages
 from tidelake.sources.tables import read_table
 
+# What the history of gold needs of each event.
+HISTORY_COLUMNS = tuple(dict.fromkeys((*TX_GROUP, *LOG_GROUP, *POST_GROUP, "transactionID", "amount", "logID", "postID", "timestamp", "enqueued_at")))
+
 
 def event_field_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How often each field name is missing, null, rejected or accepted in message bodies.
@@ -162,7 +165,12 @@ def window_history(arrivals: DataFrame) -> DataFrame:
 def gold_window_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of each customer-window's served totals, written as a table of its own."""
     messages = read_messages(spark, input_path(folder, "messages"))
-    history = window_history(decode_messages(messages, keep=("enqueued_at",)))
-    path = new_lake(spark, "history").table_path("gold_window_history", "gold")
+    lake = new_lake(spark, "history")
+    # Stored once, because each of the three sides would parse every body again.
+    events = decode_messages(messages, keep=("enqueued_at",)).select(*HISTORY_COLUMNS)
+    arrived = lake.scratch("arrived")
+    events.write.parquet(arrived)
+    history = window_history(spark.read.schema(events.schema).parquet(arrived))
+    path = lake.table_path("gold_window_history", "gold")
     history.write.parquet(path)
     return spark.read.schema(history.schema).parquet(path)
