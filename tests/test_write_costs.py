@@ -15,6 +15,30 @@ from tidelake.streaming import bronze
 from tidelake.streaming.gold import assert_gold_current
 
 
+def posts(spark, tasks):
+    date = F.when(F.col("id") % 3 > 0, F.date_add(F.lit("2024-01-01").cast("date"), (F.col("id") % 3).cast("int")))
+    values = {"customerID": F.col("id").cast("int"), "postDate": date}
+    return spark.range(0, 1200, 1, tasks).select(
+        *(values.get(c, F.lit(None).cast(t)).alias(c) for c, t in (column.strip().replace("`", "").split(" ") for column in BRONZE_POSTS.ddl().split(","))))
+
+
+@pytest.mark.parametrize("large,most", [(1_000_000, 1), (100, 3)])
+def test_dates_get_one_file_however_many_tasks_read_them(spark, scratch_dir, monkeypatch, large, most):
+    monkeypatch.setattr(bronze, "LARGE_DATE", large)
+    lake, events = Lake(scratch_dir), posts(spark, 40)
+    # As in a stream's session, which has no adaptive execution.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        bronze.append_bronze_batch(events, lake, BRONZE_POSTS, 0)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    folders = list(Path(lake.table_path(BRONZE_POSTS)).glob("batch_id=0/postDate=*"))
+    files = [len(list(f.glob("*.parquet"))) for f in folders]
+    assert len(folders) == 3 and max(files) <= most and (most == 1 or max(files) > 1)
+    stored = read_table(spark, lake.table_path(BRONZE_POSTS), BRONZE_POSTS)
+    assert stored.exceptAll(events).isEmpty() and stored.count() == 1200
+
+
 def test_history_parses_bodies_once(spark, small, monkeypatch):
     plans, build = [], audit.window_history
 

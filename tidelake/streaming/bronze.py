@@ -23,8 +23,8 @@ from tidelake.sources.messages import stream_messages
 from tidelake.sources.tables import MAX_RECORDS_PER_FILE, ensure_folder, table_exists
 from tidelake.streaming.triggers import AVAILABLE_NOW
 
-# Source tasks whose rows of one date may share a write task.
-TASKS_PER_FILE = 16
+# Rows of one date that a single task writes, and how many source tasks share a write task where a date has more.
+LARGE_DATE, TASKS_PER_FILE = 1_000_000, 16
 
 
 def decoded_stream(spark: SparkSession, source: str, glob: str | None = None,
@@ -43,16 +43,20 @@ def decoded_stream(spark: SparkSession, source: str, glob: str | None = None,
 def append_bronze_batch(events: DataFrame, lake: Lake, spec: TableSpec, batch_id: int) -> None:
     """Store the spec's view of one micro-batch, unless the table already holds it.
 
-    Rows are shuffled by the partition date first, so a date gets one file for
-    every ``TASKS_PER_FILE`` tasks that read the batch instead of one per task;
-    that also bounds what a hot date sends to one task.
+    Rows are shuffled by the partition date first, so a date gets one file
+    however many tasks read the batch.  Creating files takes most of the time of
+    such a write.  Only a date of more than ``LARGE_DATE`` rows is spread over
+    several tasks, one for every ``TASKS_PER_FILE`` that read it.
     """
     spark, part = events.sparkSession, spec.partition_column
     commit = f"{lake.commits(spec)}/batch={batch_id}"
     if table_exists(spark, commit):
         return
-    view = (bronze_view(events, spec)
-            .withColumn("_readers", F.floor(F.spark_partition_id() / TASKS_PER_FILE))
+    view = bronze_view(events, spec)
+    # At most one date for every LARGE_DATE rows.
+    large = [r[0] for r in view.groupBy(part).count().where(F.col("count") > LARGE_DATE).collect()]
+    is_large = F.coalesce(F.col(part).isin([d for d in large if d is not None]), F.lit(None in large))
+    view = (view.withColumn("_readers", F.when(is_large, F.floor(F.spark_partition_id() / TASKS_PER_FILE)))
             .repartition(part, "_readers").drop("_readers"))
     (view.write.mode("overwrite").option("partitionOverwriteMode", "static")
          .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(part)
@@ -71,10 +75,9 @@ def start_bronze_writers(events: DataFrame, lake: Lake, trigger: dict = AVAILABL
         ensure_folder(events.sparkSession, lake.commits(spec))
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        if len(tables) > 1:
-            batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-            # One pass parses the bodies; the tables, whose cost is in their many files, are then written at once.
-            batch.count()
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        # One pass parses the bodies; the tables, whose cost is in their many files, are then written at once.
+        batch.count()
         try:
             with ThreadPoolExecutor(len(tables)) as writers:
                 list(writers.map(lambda spec: append_bronze_batch(batch, lake, spec, batch_id), tables))
