@@ -39,6 +39,18 @@ def test_dates_get_one_file_however_many_tasks_read_them(spark, scratch_dir, mon
     assert stored.exceptAll(events).isEmpty() and stored.count() == 1200
 
 
+def test_landing_moves_no_rows_between_files(spark, scratch_dir):
+    start = dt.datetime(2025, 3, 3, tzinfo=dt.timezone.utc)
+    messages = spark.range(0, 100, 1, 1).select(
+        F.col("id").alias("sequence_number"), F.lit("0").alias("partition_id"), (F.lit(start) + F.make_dt_interval(F.lit(0), F.lit(0), "id")).alias("enqueued_at"))
+    landing = f"{scratch_dir}/landing"
+    assert not land_messages(messages, landing, end=start)
+    assert land_messages(messages, landing, start=start + dt.timedelta(minutes=10))
+    files = spark.read.parquet(landing).groupBy(F.input_file_name()).agg(F.min("sequence_number"), F.max("sequence_number"), F.count("*")).collect()
+    assert len(files) > 1 and sum(f[3] for f in files) == 90
+    assert all(last - first + 1 == rows for _, first, last, rows in files)
+
+
 def test_history_parses_bodies_once(spark, small, monkeypatch):
     plans, build = [], audit.window_history
 

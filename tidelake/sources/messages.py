@@ -54,16 +54,18 @@ def land_messages(messages: DataFrame, landing: str, start: dt.datetime | None =
     """Replay recorded messages: append those enqueued from ``start`` up to,
     not including, ``end`` to a landing folder, as several files.
 
-    Returns False, and writes nothing, when there are none.
+    Returns False, and writes nothing, when there are none.  The rows stay where
+    they are read; only the length of a file is set, so nothing is shuffled.
     """
     if start is not None:
         messages = messages.where(F.col("enqueued_at") >= F.lit(start))
     if end is not None:
         messages = messages.where(F.col("enqueued_at") < F.lit(end))
-    if messages.isEmpty():
+    rows = messages.count()
+    if not rows:
         return False
     files = messages.sparkSession.sparkContext.defaultParallelism
-    messages.repartition(files).write.mode("append").parquet(landing)
+    messages.write.mode("append").option("maxRecordsPerFile", -(-rows // files)).option("compression", "zstd").parquet(landing)
     return True
 
 
