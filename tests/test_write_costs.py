@@ -61,3 +61,24 @@ def test_history_parses_bodies_once(spark, small, monkeypatch):
     monkeypatch.setattr(audit, "window_history", watched)
     audit.gold_window_history(spark, small)
     assert len(plans) == 1 and "from_json" not in plans[0]
+
+
+def test_gold_check_sees_repeats_and_moved_nulls(spark, scratch_dir, monkeypatch):
+    lake, start = Lake(scratch_dir), dt.datetime(2025, 3, 3, tzinfo=dt.timezone.utc)
+    window = (start, start + dt.timedelta(minutes=30))
+    for spec, row in ((SILVER_TRANSACTIONS, (1, "a", None, "b", None, *window, 1.5, 1)), (SILVER_LOGS, (1, "a", None, *window, 2)), (SILVER_POSTS, (1, "a", *window, 3))):
+        columns = spark.createDataFrame([row], ", ".join(lake.spec(spec).ddl().split(", ")[: len(row)]))
+        write_table(columns, lake.table_path(spec), lake.spec(spec))
+    gold = lake.spec(GOLD)
+
+    def store(*rows):
+        write_table(spark.createDataFrame(rows, ", ".join(gold.ddl().split(", ")[:11])), lake.table_path(GOLD), gold)
+
+    right = (1, "a", None, "b", None, 1.5, 1, 2, 3, *window)
+    store(right)
+    monkeypatch.setattr("pyspark.sql.DataFrame.exceptAll", None)
+    assert_gold_current(spark, lake)
+    for wrong in ([right, right], [(1, "a", "b", None, *right[4:])], [(*right[:5], 1.25, *right[6:])]):
+        store(*wrong)
+        with pytest.raises(ValueError, match="differs"):
+            assert_gold_current(spark, lake)

@@ -5,9 +5,11 @@ from __future__ import annotations
 from contextlib import ExitStack
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidelake.functions.windows import utc_date
 from tidelake.layout import Lake
 from tidelake.operators.gold import gold_join
 from tidelake.plans.maintenance import refresh_gold
@@ -45,14 +47,25 @@ def refresh_gold_batch(changes: DataFrame, lake: Lake) -> None:
         refresh_gold(changes, tx, logs, posts, lake)
 
 
+def _digests(rows: DataFrame) -> set[Row]:
+    """The number of rows of each day and the sums of two hashes of them, which are the same in any order."""
+    # A hash passes over nulls, so it is told where they are.
+    values = [*rows.columns, *(F.col(c).isNull() for c in rows.columns)]
+    sums = [F.sum(F.xxhash64(F.lit(seed), *values).cast("decimal(38,0)")).alias(f"sum{seed}") for seed in (1, 2)]
+    return set(rows.groupBy(utc_date(F.col("window_start")).alias("day")).agg(F.count(F.lit(1)).alias("n"), *sums).collect())
+
+
 def assert_gold_current(spark: SparkSession, lake: Lake) -> None:
-    """Raise an error unless stored gold equals the join of current silver, row for row."""
+    """Raise an error unless stored gold equals the join of current silver, as a multiset of rows.
+
+    Both are compared by digests of each day, so neither has to be shuffled whole.
+    """
     gold = lake.spec(GOLD)
     path = lake.table_path(gold)
     stored = read_or_empty(spark, path, gold)
     joined = gold_join(*[current_silver(spark, lake, s)
                          for s in (SILVER_TRANSACTIONS, SILVER_LOGS, SILVER_POSTS)])
-    if not (stored.exceptAll(joined).isEmpty() and joined.exceptAll(stored).isEmpty()):
+    if _digests(stored) != _digests(joined):
         raise ValueError(f"gold at {path} differs from the join of current silver")
 
 
