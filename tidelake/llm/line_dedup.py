@@ -60,7 +60,7 @@ def read_lines(texts: pa.Array, counts: np.ndarray) -> Lines:
     level = np.minimum(np.log2(rarest + 1.0) * 4, 255).astype(np.uint64)
     runs = (level << np.uint64(56)) | (range_hashes(words.hashes, starts, ends) >> np.uint64(8))
     of_line = stop[starts]
-    order = np.lexsort((runs, of_line))
+    order = _order(np.cumsum(opens)[starts], runs)
     runs, of_line, starts = runs[order], of_line[order], starts[order]
     once = np.append(True, (runs[1:] != runs[:-1]) | (of_line[1:] != of_line[:-1]))
     runs, of_line, starts = runs[once], of_line[once], starts[once]
@@ -70,6 +70,15 @@ def read_lines(texts: pa.Array, counts: np.ndarray) -> Lines:
     return Lines(text[at], line[at] - before, np.append(first, len(runs)), runs)
 
 
+def _order(lines: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """The order by line and, within a line, by run."""
+    order = np.argsort(runs)
+    # A stable sort of 16-bit numbers takes a single pass.
+    for shift in range(0, int(lines[-1]).bit_length(), 16):
+        order = order[np.argsort((lines[order] >> shift).astype(np.uint16), kind="stable")]
+    return order
+
+
 def _text_offsets(texts: pa.Array) -> np.ndarray:
     return np.append(0, np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64))
 
