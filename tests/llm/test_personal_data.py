@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tidelake.llm import personal_data
 from tidelake.llm.personal_data import find_personal_data, plain_spans, tagged_spans, train
@@ -112,3 +113,16 @@ def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(None,), ("no data here",)], "text string")
     assert train(docs) is None and train(docs.limit(0)) is None
     assert [r.spans for r in find_personal_data(docs, None).collect()] == [[], []]
+
+
+def test_choosing_windows_reads_the_texts_once(spark):
+    """The addresses are made up for the test."""
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(text):
+        read.add(1)
+        return text
+
+    docs = spark.range(40).select(F.udf(seen)(F.format_string("mail to user%d@example.org or room %d", "id", "id")).alias("text"))
+    found, others = personal_data._sampled(docs)
+    assert len(found) == 40 and others == [] and read.value == 40

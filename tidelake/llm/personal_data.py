@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidelake.llm.sequence_tagger import Tagger, encode, input_numbers
+from tidelake.llm.tables import stored
 from tidelake.llm.words import pieces
 
 KINDS = ("email", "ip", "card", "phone")
@@ -137,7 +138,8 @@ def _sampled(docs: DataFrame) -> tuple[list[str], list[str]]:
                     rows.append((False, text[max(0, other - AROUND): other + WINDOW - AROUND]))
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.bool_()), pa.array([r[1] for r in rows], pa.string())], ["found", "text"])
 
-    windows = docs.mapInArrow(run, "found boolean, text string").distinct()
+    # Stored, so that both choices share one reading of the texts.
+    windows = stored(docs.mapInArrow(run, "found boolean, text string").distinct(), "tagger-windows")
     return tuple([r.text for r in windows.where(F.col("found") == found).orderBy(F.xxhash64("text"), "text").limit(MOST_WINDOWS).collect()] for found in (True, False))
 
 

@@ -26,8 +26,26 @@ def encode(texts: list[str], width: int) -> np.ndarray:
     return out
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * (np.tanh(0.5 * x) + 1)
+def _bounded(x: np.ndarray, out: np.ndarray | None = None, spare: np.ndarray | None = None) -> np.ndarray:
+    """Values between -1 and 1 on a curve like tanh's, ``x / sqrt(1 + x * x)``, which takes a fraction of its time.
+
+    ``spare`` is memory of the same shape to work in.
+    """
+    root = np.multiply(x, x, out=spare)
+    root += 1
+    np.sqrt(root, out=root)
+    return np.divide(x, root, out=out)
+
+
+def _slope(y: np.ndarray) -> np.ndarray:
+    """How steep :func:`_bounded` is where its value is ``y``."""
+    room = 1 - y * y
+    return room * np.sqrt(room)
+
+
+def _gate(x: np.ndarray) -> np.ndarray:
+    """Values between 0 and 1, from shut to open."""
+    return 0.5 * (_bounded(x) + 1)
 
 
 def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
@@ -61,11 +79,11 @@ class Tagger:
         out = np.empty((width, 2, n, hidden), np.float32)
         for t in range(width):
             gates = np.stack([w["read"][d][both[d, :, t]] for d in (0, 1)]) + h @ w["keep"] + w["bias"]
-            open_ = _sigmoid(gates[..., : 3 * hidden])
-            new = np.tanh(gates[..., 3 * hidden:])
+            open_ = _gate(gates[..., : 3 * hidden])
+            new = _bounded(gates[..., 3 * hidden:])
             before, last = c, h
             c = open_[..., hidden: 2 * hidden] * c + open_[..., :hidden] * new
-            shown = np.tanh(c)
+            shown = _bounded(c)
             h = open_[..., 2 * hidden:] * shown
             out[t] = h
             steps.append((open_, new, before, shown, last))
@@ -114,10 +132,10 @@ class Tagger:
             open_, new, before, shown, last = steps[t]
             let_in, kept, let_out = open_[..., :hidden], open_[..., hidden: 2 * hidden], open_[..., 2 * hidden:]
             dh = dh + given[:, :, t]
-            dc = dc + dh * let_out * (1 - shown ** 2)
+            dc = dc + dh * let_out * _slope(shown)
             gates = np.concatenate([dc * new, dc * before, dh * shown, dc * let_in], axis=2)
-            gates[..., : 3 * hidden] *= open_ * (1 - open_)
-            gates[..., 3 * hidden:] *= 1 - new ** 2
+            gates[..., : 3 * hidden] *= 0.5 * _slope(2 * open_ - 1)
+            gates[..., 3 * hidden:] *= _slope(new)
             by_step[:, t] = gates
             grads["keep"] += last.transpose(0, 2, 1) @ gates
             grads["bias"] += gates.sum(axis=1, keepdims=True)
@@ -145,14 +163,12 @@ class Tagger:
     def scores(self, inputs: np.ndarray) -> np.ndarray:
         """Each label's score at each character, as (labels, characters, windows).
 
-        Computes what :meth:`_run` does without keeping anything for training.  A
-        sigmoid is a tanh of half its input, so one pass covers all four gates,
-        and every gate has its values side by side in memory.
+        Computes what :meth:`_run` does without keeping anything for training.  One
+        pass bounds all four gates, and every gate has its values side by side in memory.
         """
         w = self.weights
         hidden, (n, width) = w["keep"].shape[1], inputs.shape
-        half = np.repeat(np.array([0.5, 0.5, 0.5, 1], np.float32), hidden)
-        read, keep = (np.ascontiguousarray((x * half).reshape(2, -1, 4, hidden).transpose(0, 2, 1, 3)) for x in (w["read"] + w["bias"], w["keep"]))
+        read, keep = (np.ascontiguousarray(x.reshape(2, -1, 4, hidden).transpose(0, 2, 1, 3)) for x in (w["read"] + w["bias"], w["keep"]))
         both = np.ascontiguousarray(np.stack([inputs.T, inputs[:, ::-1].T]), np.intp)
         out = np.empty((2, width, n, hidden), np.float32)
         gates, given = np.empty((2, 4, n, hidden), np.float32), np.empty((2, 4, n, hidden), np.float32)
@@ -163,14 +179,14 @@ class Tagger:
                     np.take(read[d, gate], both[d, t], axis=0, out=given[d, gate], mode="clip")
             np.matmul(h[:, None], keep, out=gates)
             gates += given
-            np.tanh(gates, out=gates)
+            _bounded(gates, gates, given)
             gates[:, :3] += 1
             let_in, kept, let_out, new = (gates[:, gate] for gate in range(4))
             c *= kept
             let_in *= new
             c += let_in
             c *= 0.5
-            np.tanh(c, out=shown)
+            _bounded(c, shown, h)
             np.multiply(shown, let_out, out=h)
             h *= 0.5
             out[0, t], out[1, width - 1 - t] = h[0], h[1]
